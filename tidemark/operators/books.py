@@ -388,3 +388,34 @@ def cumulative_depth(books: DataFrame) -> DataFrame:
 
 # Worker-side functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# DuckDB reference for top of book over the stored books.
+TOP_OF_BOOK_SQL = """
+WITH s AS (
+  SELECT exchange, symbol, ts,
+         list_sort(list_filter(list_transform(bid, lambda x: {'price': TRY_CAST(x.price AS DOUBLE), 'size': x.size}),
+                               lambda x: x.price IS NOT NULL AND NOT isnan(x.price)), 'DESC') AS bids,
+         list_sort(list_filter(list_transform(ask, lambda x: {'price': TRY_CAST(x.price AS DOUBLE), 'size': x.size}),
+                               lambda x: x.price IS NOT NULL AND NOT isnan(x.price)), 'ASC') AS asks
+  FROM book_snaps)
+SELECT exchange, symbol, ts, bids[1].price AS bid, asks[1].price AS ask,
+       bids[1].size AS bid_size, asks[1].size AS ask_size,
+       (bids[1].price + asks[1].price) / 2 AS mid, asks[1].price - bids[1].price AS spread,
+       CASE WHEN (bids[1].price + asks[1].price) / 2 = 0 THEN NULL
+            ELSE (asks[1].price - bids[1].price) / ((bids[1].price + asks[1].price) / 2) * 10000 END AS spread_bps
+FROM s
+"""
+
+# DuckDB reference for the first five levels per side as arrays.
+BOOK_LEVELS_SQL = """
+WITH s AS (
+  SELECT exchange, symbol, ts,
+         list_sort(list_filter(list_transform(bid, lambda x: {'price': TRY_CAST(x.price AS DOUBLE), 'size': x.size}),
+                               lambda x: x.price IS NOT NULL AND NOT isnan(x.price)), 'DESC')[1:5] AS b,
+         list_sort(list_filter(list_transform(ask, lambda x: {'price': TRY_CAST(x.price AS DOUBLE), 'size': x.size}),
+                               lambda x: x.price IS NOT NULL AND NOT isnan(x.price)), 'ASC')[1:5] AS a
+  FROM book_snaps)
+SELECT exchange, symbol, ts, list_transform(b, lambda x: x.price) AS bid_prices, list_transform(b, lambda x: x.size) AS bid_sizes,
+       list_transform(a, lambda x: x.price) AS ask_prices, list_transform(a, lambda x: x.size) AS ask_sizes
+FROM s
+"""

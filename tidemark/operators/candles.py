@@ -221,3 +221,23 @@ SELECT symbol,
 FROM trade_ticks
 GROUP BY symbol, ts_bin
 """
+
+# DuckDB reference for close-to-close returns of five-minute candles.
+CANDLE_RETURNS_SQL = """
+WITH c AS (
+  SELECT symbol,
+         to_timestamp((epoch_us(ts) - (epoch_us(ts) % 300000000)) / 1000000.0) AS candle_st,
+         arg_max(price, (ts_ns, trade_id, kafka_offset)) AS closep
+  FROM trade_ticks GROUP BY ALL)
+SELECT symbol, candle_st, closep, prev_closep,
+       CASE WHEN prev_closep = 0 THEN NULL ELSE closep / prev_closep - 1 END AS ret_c2c
+FROM (SELECT *, lag(closep) OVER (PARTITION BY symbol ORDER BY candle_st) AS prev_closep FROM c)
+"""
+
+# DuckDB reference for the newest 100 five-minute candles of two symbols, oldest first.
+LATEST_CANDLES_SQL = """
+WITH c AS (""" + CANDLES_5MIN_SQL + """),
+taken AS (SELECT * FROM c WHERE symbol IN ('KOZEL-USD', 'RUPAX-USD')
+          ORDER BY candle_st DESC, symbol ASC LIMIT 100)
+SELECT *, (row_number() OVER (ORDER BY candle_st ASC, symbol DESC) - 1)::BIGINT AS pos FROM taken
+"""

@@ -145,3 +145,75 @@ def unique_lookup(right: DataFrame, key: str, columns: Sequence[str]) -> DataFra
 def trade_instrument_lookup(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     lookup = unique_lookup(instruments, "product_id", ["status", "quote_increment"])
     return trades.join(lookup, trades["symbol"] == lookup["product_id"], "left").drop("product_id")
+
+
+# DuckDB references over the stored trades, one per job.
+TICK_COUNTS_SQL = "SELECT symbol, exchange, count(*)::BIGINT AS num_ticks FROM trade_ticks GROUP BY ALL"
+
+SELL_COUNTS_BY_EXCHANGE_SQL = """
+SELECT exchange, count(*)::BIGINT AS num_sells FROM trade_ticks
+WHERE symbol = 'KOZEL-USD' AND side = 'sell' GROUP BY exchange
+"""
+
+VOLUME_BY_EXCHANGE_SIDE_SQL = "SELECT exchange, side, sum(size) AS volume FROM trade_ticks GROUP BY ALL"
+
+TRADE_EXTREMES_SQL = "SELECT min(ts) AS first_ts, max(size) AS max_size, max(price) AS max_price FROM trade_ticks"
+
+TRADE_ROLLUP_SQL = """
+SELECT symbol, exchange, (2 - grouping(symbol) - grouping(exchange))::INT AS depth,
+       avg(size) AS avg_size, avg(price) AS avg_price, avg(price * size) AS avg_dollars
+FROM trade_ticks GROUP BY ROLLUP (symbol, exchange)
+"""
+
+RECENT_AVG_PRICE_SQL = """
+WITH t AS (SELECT * FROM trade_ticks WHERE symbol = 'KOZEL-USD' AND side = 'sell'
+           ORDER BY ts_ns DESC, trade_id DESC, kafka_offset DESC LIMIT 100)
+SELECT count(*)::BIGINT AS num_rows,
+       CASE WHEN sum(size) = 0 THEN NULL ELSE sum(price * size) / sum(size) END AS average FROM t
+"""
+
+LATEST_TICKS_SQL = """
+WITH t AS (SELECT * FROM trade_ticks WHERE symbol IN ('KOZEL-USD', 'RUPAX-USD')
+           ORDER BY ts_ns DESC, trade_id DESC, kafka_offset DESC LIMIT 10000)
+SELECT *, (row_number() OVER (ORDER BY ts_ns, trade_id, kafka_offset) - 1)::BIGINT AS pos FROM t
+"""
+
+LAST_TRADES_PER_SYMBOL_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts_ns DESC, trade_id DESC, kafka_offset DESC)::INT AS rank
+  FROM trade_ticks) WHERE rank <= 5000
+"""
+
+LAST_TRADE_PER_SYMBOL_SQL = """
+WITH l AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts_ns DESC, trade_id DESC, kafka_offset DESC) AS r
+  FROM trade_ticks) WHERE r = 1)
+SELECT symbol, ts, ts_ns, exchange, side, size, price, trade_id, kafka_offset,
+       (row_number() OVER (ORDER BY symbol) - 1)::BIGINT AS pos FROM l
+"""
+
+TRADE_ROW_NUMBERS_SQL = """
+SELECT *, (row_number() OVER (PARTITION BY symbol ORDER BY ts_ns, trade_id, kafka_offset) - 1)::BIGINT AS pos
+FROM trade_ticks
+"""
+
+SYMBOL_HIGHLIGHT_FLAGS_SQL = "SELECT *, coalesce(symbol = 'KOZEL-USD', false) AS flagged FROM trade_ticks"
+
+DISTINCT_SYMBOLS_SQL = """
+SELECT symbol, (row_number() OVER (ORDER BY symbol) - 1)::BIGINT AS pos FROM (SELECT DISTINCT symbol FROM trade_ticks)
+"""
+
+TRADE_FILTER_SQL = """
+SELECT * FROM trade_ticks
+WHERE symbol = upper('kozel-usd') AND exchange IN ('NORVEX', 'KALDERA') AND price BETWEEN 61000 AND 61500
+"""
+
+TRAILING_HOUR_TRADES_SQL = """
+SELECT *, (row_number() OVER (ORDER BY ts_ns, trade_id, kafka_offset) - 1)::BIGINT AS pos FROM trade_ticks
+WHERE symbol = upper('kozel-usd')
+  AND ts >= TIMESTAMPTZ '2026-04-01 02:00:00+00' AND ts <= TIMESTAMPTZ '2026-04-01 03:00:00+00'
+"""
+
+TRADE_INSTRUMENT_LOOKUP_SQL = """
+SELECT t.*, i.status, i.quote_increment FROM trade_ticks t LEFT JOIN instruments i ON t.symbol = i.product_id
+"""

@@ -76,3 +76,12 @@ def trade_quote_asof(spark: SparkSession, root: str) -> DataFrame:
     )
     joined = asof_join(trades, quotes, ["symbol"], value, ts="ts")
     return joined.select(*trades.columns, *[F.col(f"q.{c}").alias(c) for c in QUOTE_FIELDS])
+
+
+# DuckDB reference: each stored trade with the latest quote of its symbol at or before it.
+TRADE_QUOTE_ASOF_SQL = """
+WITH q AS (""" + B.TOP_OF_BOOK_SQL + """)
+SELECT t.*, q.ts AS quote_ts, q.exchange AS quote_exchange, q.bid, q.ask, q.bid_size, q.ask_size,
+       q.mid, q.spread, q.spread_bps
+FROM trade_ticks t ASOF LEFT JOIN q ON t.symbol = q.symbol AND t.ts >= q.ts
+"""
