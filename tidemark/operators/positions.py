@@ -55,3 +55,38 @@ def top_n_per_key(df: DataFrame, keys: Sequence[str], order_desc: Sequence[Colum
     """
     w = Window.partitionBy(*keys).orderBy(*order_desc)
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= n)
+
+
+def running(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column,
+    bucket: Column,
+    how: str = "sum",
+    inclusive: bool = True,
+    name: str = "running",
+) -> DataFrame:
+    """Running sum or max of ``value`` per ``keys`` in ``order``, split by ``bucket``.
+
+    Equivalent to ``agg(value).over(partitionBy(keys).orderBy(order))`` but
+    each (key, bucket) is its own window partition; the part from earlier
+    buckets comes from a small per-bucket table. ``bucket`` must never
+    decrease along ``order``. With ``inclusive`` false the current row is left out.
+    """
+    if how not in ("sum", "max"):
+        raise ValueError("how must be 'sum' or 'max'")
+    agg = F.sum if how == "sum" else F.max
+    keys = list(keys)
+    b = df.withColumn("_bucket", bucket).withColumn("_val", value)
+    per = b.groupBy(*keys, "_bucket").agg(agg("_val").alias("_v"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.select(*keys, "_bucket", agg("_v").over(before).alias("_off"))
+    end = Window.currentRow if inclusive else -1
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    joined = b.join(offsets, [*keys, "_bucket"]).withColumn("_in", agg("_val").over(inner))
+    if how == "sum":
+        total = F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
+    else:
+        total = F.greatest(F.col("_off"), F.col("_in"))
+    return joined.withColumn(name, total).drop("_bucket", "_val", "_off", "_in")
