@@ -76,3 +76,13 @@ def assert_same(spark_df, con, sql: str, rel: float = 1e-9) -> None:
     assert list(spark_df.columns) == list(cols), f"columns {spark_df.columns} != {cols}"
     for g, w in zip(got, want):
         assert _close(g, w, rel), f"row differs:\n spark {g}\n duck  {w}"
+
+
+def assert_frames_equal(got_df, want_df, rel: float = 1e-9) -> None:
+    """Same columns and the same multiset of rows (floats compared with a tolerance)."""
+    assert list(got_df.columns) == list(want_df.columns), f"{got_df.columns} != {want_df.columns}"
+    got = sorted(spark_rows(got_df), key=_key)
+    want = sorted(spark_rows(want_df), key=_key)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for g, w in zip(got, want):
+        assert _close(g, w, rel), f"row differs:\n got  {g}\n want {w}"

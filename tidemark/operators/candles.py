@@ -115,18 +115,31 @@ def latest_candles(candle_rows: DataFrame, symbols: Sequence[str], n_rows: int =
     return taken.withColumn("pos", (F.row_number().over(w) - 1).cast("long"))
 
 
-def minute_partials(trades: DataFrame, order: Sequence[str] = HISTORY_ORDER, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Mergeable one-minute partial candles.
+def candle_partials(
+    trades: DataFrame,
+    order: Sequence[str] = HISTORY_ORDER,
+    width: float = 60.0,
+    sells: str = "sell",
+    bin_name: str = "ts_bin",
+) -> DataFrame:
+    """Mergeable partial candles per (symbol, bin) of ``width`` seconds.
 
     Each partial keeps the order keys of its first and last trade so that any
     split of the input merges back to the same candle: open from the least
     first key, close from the greatest last key, vwap from summed notional and
-    volume.
+    volume. ``sells`` is ``'sell'`` (side equal to 'sell') or ``'not_buy'``
+    (every side other than 'buy', NULL included).
     """
     key = _order_key(order)
+    is_buy = F.col("side") == "buy"
+    sell_size = (
+        F.when(F.col("side") == "sell", F.col("size")).otherwise(F.lit(0.0))
+        if sells == "sell"
+        else F.when(is_buy, F.lit(0.0)).otherwise(F.col("size"))
+    )
     return (
-        trades.withColumn("ts_bin", floor_ts("ts", 60))
-        .groupBy(*extra_keys, "symbol", "ts_bin")
+        trades.withColumn(bin_name, floor_ts("ts", width))
+        .groupBy("symbol", bin_name)
         .agg(
             F.min(key).alias("first_key"),
             F.max(key).alias("last_key"),
@@ -136,17 +149,18 @@ def minute_partials(trades: DataFrame, order: Sequence[str] = HISTORY_ORDER, ext
             F.min("price").alias("lowp"),
             F.sum(F.col("price") * F.col("size")).alias("notional"),
             F.sum("size").alias("volume"),
-            F.sum(F.when(F.col("side") == "buy", F.col("size")).otherwise(F.lit(0.0))).alias("volume_buys"),
-            F.sum(F.when(F.col("side") == "sell", F.col("size")).otherwise(F.lit(0.0))).alias("volume_sells"),
+            F.sum(F.when(is_buy, F.col("size")).otherwise(F.lit(0.0))).alias("volume_buys"),
+            F.sum(sell_size).alias("volume_sells"),
+            F.count(F.lit(1)).alias("num_ticks"),
             F.min("ts").alias("ts_first"),
             F.max("ts").alias("ts_last"),
         )
     )
 
 
-def merge_minute_partials(partials: DataFrame) -> DataFrame:
-    """Merge partial minute candles (from any split of the trades) into candles."""
-    merged = partials.groupBy("symbol", "ts_bin").agg(
+def merge_candle_partials(partials: DataFrame, bin_name: str = "ts_bin") -> DataFrame:
+    """Merge partial candles (from any split of the trades) into one row per (symbol, bin)."""
+    return partials.groupBy("symbol", bin_name).agg(
         F.min_by("openp", "first_key").alias("openp"),
         F.max("highp").alias("highp"),
         F.min("lowp").alias("lowp"),
@@ -155,13 +169,14 @@ def merge_minute_partials(partials: DataFrame) -> DataFrame:
         F.sum("volume").alias("volume"),
         F.sum("volume_buys").alias("volume_buys"),
         F.sum("volume_sells").alias("volume_sells"),
+        F.sum("num_ticks").alias("num_ticks"),
         F.min("ts_first").alias("ts_first"),
         F.max("ts_last").alias("ts_last"),
     )
-    return finish_minute(merged)
 
 
 def finish_minute(merged: DataFrame) -> DataFrame:
+    """Stored minute-candle shape: OHLC, vwap, volumes, first and last trade time."""
     return merged.select(
         "symbol",
         "ts_bin",
@@ -178,9 +193,28 @@ def finish_minute(merged: DataFrame) -> DataFrame:
     )
 
 
+def finish_candles(merged: DataFrame, bin_name: str = "candle_st") -> DataFrame:
+    """Report candle shape from merged partials: adds return, tick count and Parkinson figure."""
+    return merged.select(
+        "symbol",
+        F.col(bin_name).alias("candle_st"),
+        "openp",
+        "highp",
+        "lowp",
+        "closep",
+        F.try_divide(F.col("notional"), F.col("volume")).alias("vwap"),
+        (F.try_divide(F.col("closep"), F.col("openp")) - F.lit(1.0)).alias("ret_o2c"),
+        "volume",
+        "volume_buys",
+        "volume_sells",
+        F.col("num_ticks").cast("long").alias("num_ticks"),
+        parkinson_bps(F.col("highp"), F.col("lowp")).alias("vola_pk_bps"),
+    )
+
+
 def minute_candles(trades: DataFrame, order: Sequence[str] = HISTORY_ORDER) -> DataFrame:
     """One-minute mergeable candles computed directly (partials of one split)."""
-    return finish_minute(minute_partials(trades, order))
+    return finish_minute(candle_partials(trades, order, 60.0, "sell"))
 
 
 # DuckDB reference for five-minute candles over the stored trades.

@@ -20,10 +20,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the table ``<root>/<name>.parquet`` as a file source.
 
-    The file source watches ``root`` and picks up only files of that name,
-    so the other tables stored beside it are never read.
+    The file source watches ``root`` and picks up the files of that table
+    (``<name>.parquet`` and later drops named ``<name>-<part>.parquet``), so
+    other tables stored beside it are never read.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
