@@ -18,3 +18,12 @@ def drop_files(src_root: str, name: str, dest: str, parts: int, order_by: str, f
     for i in range(start, stop):
         pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), f"{dest}/{name}-{i:04d}.parquet")
     return stop
+
+
+def link_tables(src_root: str, dest: str, names: list[str]) -> None:
+    """Make stored tables visible beside the landing files (read-only links)."""
+    os.makedirs(dest, exist_ok=True)
+    for name in names:
+        target = f"{dest}/{name}.parquet"
+        if not os.path.exists(target):
+            os.symlink(f"{src_root}/{name}.parquet", target)

@@ -3,9 +3,10 @@
 import pytest
 
 from tests.compare import assert_frames_equal
-from tests.landing import drop_files
+from tests.landing import drop_files, link_tables
 from tidemark.operators import books as B
 from tidemark.operators import candles as C
+from tidemark.operators import stitch as ST
 from tidemark.plans import live, topics
 from tidemark.sources import wire as W
 from tidemark.streaming import books as SB
@@ -16,6 +17,7 @@ PARTS = 4
 def _run_with_restart(spark, job, src_root, name, order_by, tmp_path):
     landing = str(tmp_path / "landing")
     folder = str(tmp_path / "run")
+    link_tables(src_root, landing, ["trade_ticks", "instruments"])
     drop_files(src_root, name, landing, PARTS, order_by, first=2)
     job(spark, landing, folder=folder, max_files=1)
     drop_files(src_root, name, landing, PARTS, order_by, start=2)
@@ -72,3 +74,43 @@ def test_quarantine_and_history_partition_the_topic(spark, sf001):
     allk = {(r.kafka_partition, r.kafka_offset) for r in wire.select(*W.TOPIC_KEY).distinct().collect()}
     assert not good & bad
     assert good | bad == allk
+
+
+def test_ring_keeps_last_arrivals_and_logs_changes(spark, sf001, tmp_path):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "run")
+    drop_files(sf001, "trade_wire", landing, PARTS, "kafka_ts", first=2)
+    live.ring_change_feed(spark, landing, folder=folder, max_files=1, n=20)
+    drop_files(sf001, "trade_wire", landing, PARTS, "kafka_ts", start=2)
+    changes = live.ring_change_feed(spark, landing, folder=folder, max_files=1, n=20)
+    ring = live.live_trade_ring(spark, landing, folder=folder, max_files=1, n=20)
+    want = ST.live_ring(topics.good_trades(spark, sf001), 20).select(*ring.columns)
+    assert_frames_equal(ring, want)
+    key = ["kafka_partition", "kafka_offset"]
+    added = changes.filter("change = 'added'").select(*key)
+    removed = changes.filter("change = 'removed'").select(*key)
+    assert added.count() == topics.good_trades(spark, sf001).count()
+    assert added.exceptAll(removed).orderBy(*key).collect() == ring.select(*key).orderBy(*key).collect()
+    assert removed.count() > 0
+
+
+def test_live_stitch_equals_batch_stitch(spark, sf001, tmp_path):
+    got = _run_with_restart(spark, live.live_trade_stitch, sf001, "trade_wire", "kafka_ts", tmp_path)
+    assert_frames_equal(got, topics.trade_history_stitch(spark, sf001))
+
+
+def test_live_tick_counts_count_the_stitched_rows(spark, sf001, tmp_path):
+    got = _run_with_restart(spark, live.live_tick_counts, sf001, "trade_wire", "kafka_ts", tmp_path)
+    want = topics.trade_history_stitch(spark, sf001).groupBy("symbol", "exchange").count().withColumnRenamed("count", "num_ticks")
+    assert_frames_equal(got, want)
+
+
+def test_refreshed_recent_ticks_are_the_newest_of_one_symbol(spark, sf001, tmp_path):
+    got = _run_with_restart(spark, live.refreshed_recent_ticks, sf001, "trade_wire", "kafka_ts", tmp_path)
+    good = topics.good_trades(spark, sf001).filter("symbol = 'KOZEL-USD'")
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    taken = good.orderBy(F.desc("ts_ns"), F.desc("kafka_partition"), F.desc("kafka_offset")).limit(1000)
+    w = Window.orderBy("ts_ns", "kafka_partition", "kafka_offset")
+    want = taken.withColumn("pos", (F.row_number().over(w) - 1).cast("long")).select(*got.columns)
+    assert_frames_equal(got, want)

@@ -8,22 +8,28 @@ result table. A rerun on the same checkpoint resumes where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.operators import books as B
 from tidemark.operators import candles as C
+from tidemark.plans import defaults as D
+from tidemark.schemas import INGESTED_TRADE
 from tidemark.session import run_folder
-from tidemark.sources.tables import stream_table
+from tidemark.sources import wire as W
+from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming import books as SB
+from tidemark.streaming import ring as R
 from tidemark.streaming.ingest import (
     IngestPaths,
+    distinct_stream,
     read_book_history,
     read_trade_history,
     start_book_ingest,
     start_trade_ingest,
 )
-from tidemark.streaming.sinks import read_append, read_latest, run_until_drained, write_batch
+from tidemark.streaming.sinks import VersionedTable, read_append, read_latest, run_until_drained, write_batch
 
 
 def _paths(spark: SparkSession, job: str, folder: str | None = None) -> IngestPaths:
@@ -89,8 +95,6 @@ def _book_upserts(spark: SparkSession, job: str, root: str, shape, folder=None,
     arrived last; the sampler therefore needs no separate dedupe state.
     """
     paths = _paths(spark, job, folder)
-    from tidemark.sources import wire as W
-
     decoded = W.decode_books(_src(spark, root, "book_wire", max_files))
     good = decoded.filter(F.col("reason").isNull()).select(*W.BOOK_OUTPUT, "kafka_ts")
     sampled = shape(SB.sampled_stream(good))
@@ -124,9 +128,6 @@ def live_liquidity_table(spark: SparkSession, root: str, folder: str | None = No
 def live_side_arrays(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Derived stream: two side rows per arriving book, written through a file sink."""
     folder = folder or run_folder(spark, "live_side_arrays")
-    from tidemark.sources import wire as W
-    from tidemark.streaming.ingest import distinct_stream
-
     decoded = W.decode_books(distinct_stream(_src(spark, root, "book_wire", max_files)))
     good = decoded.filter(F.col("reason").isNull())
     rows = B.side_arrays(good, keep=("kafka_partition", "kafka_offset"))
@@ -139,3 +140,120 @@ def live_side_arrays(spark: SparkSession, root: str, folder: str | None = None,
     )
     run_until_drained(q)
     return spark.read.parquet(f"{folder}/out")
+
+
+# ---------------------------------------------------------------- trade ring and stitched table
+
+
+def _ring_run(spark: SparkSession, root: str, job: str, folder, max_files, on_ring=None, n: int = D.RING_SIZE):
+    paths = _paths(spark, job, folder)
+    ring = R.TradeRing(spark, f"{paths.root}/state", n)
+
+    def step(good: DataFrame, batch_id: int) -> None:
+        current = ring.apply(good.select(*R.RING_COLUMNS), batch_id)
+        if on_ring is not None:
+            on_ring(current, batch_id)
+
+    run_until_drained(start_trade_ingest(_src(spark, root, "trade_wire", max_files), paths, step))
+    return paths, ring
+
+
+def live_trade_ring(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
+                    n: int = D.RING_SIZE) -> DataFrame:
+    """The last 5,000 arrivals per symbol of the trade stream (arrival order, not event time)."""
+    _, ring = _ring_run(spark, root, "live_trade_ring", folder, max_files, n=n)
+    return ring.ring()
+
+
+def ring_change_feed(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
+                     n: int = D.RING_SIZE) -> DataFrame:
+    """Every record added to and evicted from the trade ring, tagged."""
+    _, ring = _ring_run(spark, root, "ring_change_feed", folder, max_files, n=n)
+    return ring.changes()
+
+
+def _backfill_once(spark: SparkSession, root: str, paths: IngestPaths, as_of) -> DataFrame:
+    """Write the trailing hour of stored history once per run folder, then read it back."""
+    target = f"{paths.root}/backfill"
+    table = VersionedTable(spark, target, read_table(spark, root, "trade_ticks").schema)
+    if not table._versions():
+        table.write(R.backfill(read_table(spark, root, "trade_ticks"), as_of), 0)
+    return table.version()
+
+
+def _stitch_run(spark, root, job, folder, max_files, on_stitched=None, as_of=D.AS_OF):
+    paths = _paths(spark, job, folder)
+    hist = _backfill_once(spark, root, paths, as_of)
+
+    def after(ring_now: DataFrame, batch_id: int) -> None:
+        if on_stitched is not None:
+            on_stitched(R.stitched(hist, ring_now), ring_now, batch_id)
+
+    _, ring = _ring_run(spark, root, job, paths.root, max_files, after)
+    return hist, ring
+
+
+def live_trade_stitch(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
+    """History backfilled once plus the live ring, meeting at the ring's earliest trade."""
+    hist, ring = _stitch_run(spark, root, "live_trade_stitch", folder, max_files)
+    return R.stitched(hist, ring.ring())
+
+
+def live_tick_counts(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Tick counts per symbol and venue of the stitched table, refreshed per batch (evictions lower them)."""
+    paths = _paths(spark, "live_tick_counts", folder)
+    counts = VersionedTable(
+        spark, f"{paths.root}/counts",
+        StructType([StructField("symbol", StringType()), StructField("exchange", StringType()), StructField("num_ticks", LongType())]),
+    )
+
+    def on_stitched(table: DataFrame, _ring: DataFrame, batch_id: int) -> None:
+        counts.write(table.groupBy("symbol", "exchange").agg(F.count(F.lit(1)).alias("num_ticks")), batch_id)
+
+    _stitch_run(spark, root, "live_tick_counts", paths.root, max_files, on_stitched)
+    return counts.version()
+
+
+def last_trade_of_stitch(table: DataFrame, ring: DataFrame) -> DataFrame:
+    """Per symbol: the last-arrived live row, else the history row last in (ts, trade_id)."""
+    live_last = ring.groupBy("symbol").agg(
+        F.max_by(F.struct("ts", "exchange", "side", "size", "price", "trade_id"),
+                 F.struct("kafka_ts", "kafka_partition", "kafka_offset")).alias("r")
+    ).select("symbol", "r.*", F.lit(0).cast("long").alias("is_db"))
+    hist_last = (
+        table.filter(F.col("is_db") == 1)
+        .groupBy("symbol")
+        .agg(F.max_by(F.struct("ts", "exchange", "side", "size", "price", "trade_id"), F.struct("ts", "trade_id")).alias("r"))
+        .join(live_last.select("symbol"), "symbol", "left_anti")
+        .select("symbol", "r.*", F.lit(1).cast("long").alias("is_db"))
+    )
+    both = live_last.unionByName(hist_last)
+    return both.withColumn("pos", (F.row_number().over(Window.orderBy("symbol")) - 1).cast("long"))
+
+
+def live_last_trade(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Latest trade per symbol of the stitched table: live when it has one, else history."""
+    hist, ring = _stitch_run(spark, root, "live_last_trade", folder, max_files)
+    r = ring.ring()
+    return last_trade_of_stitch(R.stitched(hist, r), r)
+
+
+def refreshed_recent_ticks(
+    spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
+    symbol: str = D.FOCUS_SYMBOL, n: int = 1_000,
+) -> DataFrame:
+    """One symbol's newest 1,000 trades, replaced every micro-batch (one-second trigger when live)."""
+    paths = _paths(spark, "refreshed_recent_ticks", folder)
+    cols = ["symbol", "ts", "exchange", "side", "size", "price", "trade_id", "kafka_partition", "kafka_offset", "ts_ns"]
+
+    table = VersionedTable(spark, f"{paths.root}/recent", StructType([INGESTED_TRADE[c] for c in cols]))
+    order = [F.col(c).desc() for c in ("ts_ns", "kafka_partition", "kafka_offset")]
+
+    def refresh(good: DataFrame, batch_id: int) -> None:
+        mine = good.filter(F.col("symbol") == F.lit(symbol)).select(*cols)
+        prev = table.version(before=batch_id)
+        table.write(prev.unionByName(mine).orderBy(*order).limit(n), batch_id)
+
+    run_until_drained(start_trade_ingest(_src(spark, root, "trade_wire", max_files), paths, refresh))
+    w = Window.orderBy(*[F.col(c).asc() for c in ("ts_ns", "kafka_partition", "kafka_offset")])
+    return table.version().withColumn("pos", (F.row_number().over(w) - 1).cast("long")).select(*cols[:-1], "pos")

@@ -75,3 +75,42 @@ def run_until_drained(query: StreamingQuery, timeout_s: float | None = None) ->
     err = query.exception()
     if err is not None:
         raise err
+
+
+class VersionedTable:
+    """A small state table kept as one full version per micro-batch.
+
+    Batch ``n`` reads the newest version written by an earlier batch and
+    writes version ``n``; a retried batch rewrites its own version, so the
+    state is exactly-once without a state store. Fit for bounded state
+    (rings, open bins), not for growing tables.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def _versions(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(f"{BATCH}="):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def version(self, before: int | None = None) -> DataFrame:
+        """The newest version (or the newest older than batch ``before``); empty if none."""
+        vs = [v for v in self._versions() if before is None or v < before]
+        if not vs:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH}={vs[-1]}")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
