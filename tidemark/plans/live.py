@@ -257,3 +257,73 @@ def refreshed_recent_ticks(
     run_until_drained(start_trade_ingest(_src(spark, root, "trade_wire", max_files), paths, refresh))
     w = Window.orderBy(*[F.col(c).asc() for c in ("ts_ns", "kafka_partition", "kafka_offset")])
     return table.version().withColumn("pos", (F.row_number().over(w) - 1).cast("long")).select(*cols[:-1], "pos")
+
+
+# ---------------------------------------------------------------- venue feed as a stream
+
+
+def _feed_query(spark, root, job, folder, max_files, build, sink: str = "versions"):
+    """Run a keyed-state feed job; ``build`` maps the parsed feed stream to output rows."""
+    from tidemark.sources.feed import parse_feed
+
+    paths = _paths(spark, job, folder)
+    out = build(parse_feed(_src(spark, root, "feed_msgs", max_files)))
+    if sink == "files":
+        writer = out.writeStream.format("parquet").option("path", paths.derived)
+    else:
+        writer = out.writeStream.foreachBatch(lambda b, i: write_batch(b, paths.derived, i))
+    q = writer.option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
+    run_until_drained(q)
+    return paths
+
+
+def live_sequence_check(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per-product sequence check of the feed stream; last sequence kept in the state store."""
+    from tidemark.streaming import feed_state as FS
+
+    paths = _feed_query(spark, root, "live_sequence_check", folder, max_files, FS.sequence_stream)
+    return read_append(spark, paths.derived, FS.SEQ_OUT).select("recv_id", "product_id", "type", "sequence", "status")
+
+
+def live_l2_rebuild_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Price-level books per product maintained in the state store; each second's book."""
+    from tidemark.streaming import feed_state as FS
+
+    paths = _feed_query(spark, root, "live_l2_rebuild_stream", folder, max_files, FS.l2_stream)
+    latest = read_latest(spark, paths.derived, ["product_id", "ts_bin"], FS.L2_OUT)
+    return latest.filter(F.col("level") > 0).select("product_id", "ts_bin", "side", "level", "price", "size")
+
+
+def live_l3_rebuild_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Order-by-order books per product maintained in the state store; resting orders at the end."""
+    from tidemark.streaming import feed_state as FS
+
+    paths = _feed_query(spark, root, "live_l3_rebuild_stream", folder, max_files, FS.l3_stream)
+    latest = read_latest(spark, paths.derived, ["product_id"], FS.L3_OUT)
+    return latest.filter(F.col("order_id").isNotNull())
+
+
+def feed_trade_publish(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
+                       venue: str = D.FEED_VENUE) -> DataFrame:
+    """Feed executions (status 'ok') as trade-topic messages written to a folder sink."""
+    from tidemark.operators import feed as FD
+    from tidemark.sources.feed import parse_feed
+    from tidemark.streaming import feed_state as FS
+
+    def build(parsed: DataFrame) -> DataFrame:
+        statuses = FS.sequence_stream(parsed).withColumn("source", F.lit("ws")).drop("product_id")
+        statuses = parse_feed(statuses)
+        return FD.trade_publish_messages(FD.feed_trades(statuses, venue))
+
+    paths = _feed_query(spark, root, "feed_trade_publish", folder, max_files, build, sink="files")
+    return spark.read.schema(FS.PUBLISH_OUT).parquet(paths.derived)
+
+
+def feed_book_publish(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
+                      venue: str = D.FEED_VENUE) -> DataFrame:
+    """The rebuilt L2 book after every level-two message, as book-topic messages in a folder sink."""
+    from tidemark.streaming import feed_state as FS
+
+    paths = _feed_query(spark, root, "feed_book_publish", folder, max_files,
+                        lambda p: FS.book_publish_stream(p, venue), sink="files")
+    return spark.read.schema(FS.PUBLISH_OUT).parquet(paths.derived)
