@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from tidemark.functions.books import (
     best_price,
@@ -35,6 +35,7 @@ from tidemark.functions.timebins import floor_ts, second_bin, second_of_day
 LIQUIDITY_TARGETS = {"1k": 1_000.0, "10k": 10_000.0, "100k": 100_000.0, "250k": 250_000.0}
 SLIPPAGE_TARGETS = [10_000.0, 100_000.0, 150_000.0, 250_000.0, 500_000.0, 750_000.0, 1_000_000.0, 2_000_000.0, 3_000_000.0]
 BASE_QUANTITIES = [1.0, 2.0, 3.0, 5.0, 20.0]
+LEVELS_TYPE = ArrayType(StructType([StructField("price", DoubleType()), StructField("size", DoubleType())]))
 
 
 def with_sorted_sides(books: DataFrame, bid: str = "bid", ask: str = "ask") -> DataFrame:
@@ -419,3 +420,18 @@ SELECT exchange, symbol, ts, list_transform(b, lambda x: x.price) AS bid_prices,
        list_transform(a, lambda x: x.price) AS ask_prices, list_transform(a, lambda x: x.size) AS ask_sizes
 FROM s
 """
+
+
+def latest_books(books: DataFrame, as_of: dt.datetime, seconds: float = 15.0) -> DataFrame:
+    """Per venue and symbol, the newest book of the last ``seconds`` before ``as_of``."""
+    recent = books.filter(F.col("ts") >= F.lit(as_of - dt.timedelta(seconds=seconds)))
+    key = F.struct("ts_ns", "kafka_ts", "kafka_partition", "kafka_offset")
+    picked = recent.groupBy("exchange", "symbol").agg(F.max_by(F.struct("ts_ns", "ts", "bids", "asks"), key).alias("b"))
+    return picked.select(
+        "exchange",
+        "symbol",
+        F.col("b.ts_ns").alias("ts_latest"),
+        (F.unix_micros(second_bin(F.col("b.ts"))) * F.lit(1000)).alias("ts_1sec"),
+        F.col("b.bids").alias("bids"),
+        F.col("b.asks").alias("asks"),
+    )

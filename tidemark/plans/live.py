@@ -327,3 +327,41 @@ def feed_book_publish(spark: SparkSession, root: str, folder: str | None = None,
     paths = _feed_query(spark, root, "feed_book_publish", folder, max_files,
                         lambda p: FS.book_publish_stream(p, venue), sink="files")
     return spark.read.schema(FS.PUBLISH_OUT).parquet(paths.derived)
+
+
+# ---------------------------------------------------------------- publishing and freezing
+
+
+LATEST_BOOK_SCHEMA = StructType(
+    [
+        StructField("exchange", StringType()),
+        StructField("symbol", StringType()),
+        StructField("ts_latest", LongType()),
+        StructField("ts_1sec", LongType()),
+        StructField("bids", B.LEVELS_TYPE),
+        StructField("asks", B.LEVELS_TYPE),
+    ]
+)
+
+
+def latest_book_publish(spark: SparkSession, root: str, folder: str | None = None, as_of=D.AS_OF) -> DataFrame:
+    """Newest book per venue and symbol of the last 15 seconds, published as JSON messages."""
+    out = f"{folder or run_folder(spark, 'latest_book_publish')}/messages"
+    rows = B.latest_books(topics_good_books(spark, root), as_of)
+    rows.select(F.to_json(F.struct(*rows.columns)).alias("value")).write.mode("overwrite").text(out)
+    return spark.read.text(out).select(F.from_json("value", LATEST_BOOK_SCHEMA).alias("m")).select("m.*")
+
+
+def topics_good_books(spark: SparkSession, root: str) -> DataFrame:
+    return W.good_books(read_table(spark, root, "book_wire"), keep_arrival=True)
+
+
+def history_snapshot_freeze(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
+                            cutoff=D.FREEZE_CUTOFF) -> DataFrame:
+    """Ingest the trade stream, then freeze what had arrived by ``cutoff`` as a static table."""
+    from tidemark.storage.history import freeze
+
+    paths = _paths(spark, "history_snapshot_freeze", folder)
+    run_until_drained(start_trade_ingest(_src(spark, root, "trade_wire", max_files), paths))
+    history = read_trade_history(spark, paths, keep_arrival=True).drop("yyyymm")
+    return freeze(history, cutoff, f"{paths.root}/snapshot")
