@@ -114,3 +114,28 @@ def test_refreshed_recent_ticks_are_the_newest_of_one_symbol(spark, sf001, tmp_p
     w = Window.orderBy("ts_ns", "kafka_partition", "kafka_offset")
     want = taken.withColumn("pos", (F.row_number().over(w) - 1).cast("long")).select(*got.columns)
     assert_frames_equal(got, want)
+
+
+def test_published_bins_stream_equals_binned_totals(spark, sf001, tmp_path):
+    got = _run_with_restart(spark, live.live_published_bins, sf001, "trade_wire", "kafka_ts", tmp_path)
+    assert_frames_equal(got, topics.binned_totals(spark, sf001))
+
+
+def test_published_bins_hold_back_the_last_bin_until_idle(spark, sf001, tmp_path):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "run")
+    drop_files(sf001, "trade_wire", landing, 1, "kafka_ts")
+    held = live.live_published_bins(spark, landing, folder=folder, max_files=1, final=False)
+    every = topics.binned_totals(spark, sf001)
+    assert held.count() < every.count()
+    assert_frames_equal(live.live_published_bins(spark, landing, folder=folder, max_files=1), every)
+
+
+def test_asof_stream_equals_batch_asof(spark, sf001, tmp_path):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "run")
+    drop_files(sf001, "trade_wire", landing, 2, "kafka_ts", first=1)
+    drop_files(sf001, "book_wire", landing, 2, "kafka_ts", first=1)
+    live.live_asof_stream(spark, landing, folder=folder, max_files=1, final=False)
+    drop_files(sf001, "trade_wire", landing, 2, "kafka_ts", start=1)
+    drop_files(sf001, "book_wire", landing, 2, "kafka_ts", start=1)
+    got = live.live_asof_stream(spark, landing, folder=folder, max_files=1)
+    assert_frames_equal(got, topics.trade_book_asof(spark, sf001))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tidemark.operators import books as B
 from tidemark.operators import candles as C
@@ -365,3 +365,81 @@ def history_snapshot_freeze(spark: SparkSession, root: str, folder: str | None =
     run_until_drained(start_trade_ingest(_src(spark, root, "trade_wire", max_files), paths))
     history = read_trade_history(spark, paths, keep_arrival=True).drop("yyyymm")
     return freeze(history, cutoff, f"{paths.root}/snapshot")
+
+
+# ---------------------------------------------------------------- complete bins and the streaming as-of join
+
+
+def _drain_then_beat(spark: SparkSession, start, beats_folder: str, final: bool = True) -> None:
+    """Consume all input; when it is ``final``, give the query a heartbeat so idle state is flushed.
+
+    The heartbeat carries the wall clock. For a live feed that is the feed's
+    own clock; for a replay it declares the recording finished, so only the
+    run that consumes the last file should send it.
+    """
+    from tidemark.streaming.heartbeat import beat
+
+    run_until_drained(start())
+    if final:
+        beat(spark, beats_folder)
+        run_until_drained(start())
+
+
+def live_published_bins(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
+                        final: bool = True) -> DataFrame:
+    """Five-second bins of the trade stream, published only when complete; idle feeds flush."""
+    from tidemark.streaming.bins import BinPublisher
+    from tidemark.streaming.heartbeat import heartbeat_stream
+
+    paths = _paths(spark, "live_published_bins", folder)
+    publisher = BinPublisher(spark, f"{paths.root}/bins")
+    beats_folder = f"{paths.root}/beats"
+    spark.createDataFrame([], "beat_ts timestamp").write.mode("ignore").parquet(f"{beats_folder}/init")
+
+    def start():
+        decoded = W.decode_trades(distinct_stream(_src(spark, root, "trade_wire", max_files)))
+        good = decoded.filter(F.col("reason").isNull()).select(
+            "kafka_ts", "kafka_partition", "kafka_offset", "ts", "size", F.lit(None).cast("timestamp").alias("beat_ts")
+        )
+        beats = heartbeat_stream(spark, beats_folder).select(
+            *[F.lit(None).cast(t).alias(c) for c, t in (("kafka_ts", "timestamp"), ("kafka_partition", "int"),
+                                                        ("kafka_offset", "bigint"), ("ts", "timestamp"), ("size", "double"))],
+            "beat_ts",
+        )
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            publisher.apply(batch.filter(F.col("beat_ts").isNull()), batch.filter(F.col("beat_ts").isNotNull()), batch_id)
+            batch.unpersist()
+
+        return (
+            good.unionByName(beats).writeStream.foreachBatch(handle)
+            .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
+        )
+
+    _drain_then_beat(spark, start, beats_folder, final)
+    return publisher.published()
+
+
+def live_asof_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
+                     delay: str = "15 minutes", final: bool = True) -> DataFrame:
+    """Trade stream joined as-of to the book stream per symbol, final once the watermark passes."""
+    from tidemark.streaming.asof import OUT, asof_stream
+    from tidemark.streaming.heartbeat import heartbeat_stream
+
+    paths = _paths(spark, "live_asof_stream", folder)
+    beats_folder = f"{paths.root}/beats"
+    spark.createDataFrame([], "beat_ts timestamp").write.mode("ignore").parquet(f"{beats_folder}/init")
+
+    def start():
+        trades = W.decode_trades(_src(spark, root, "trade_wire", max_files)).filter(F.col("reason").isNull())
+        books = W.decode_books(_src(spark, root, "book_wire", max_files)).filter(F.col("reason").isNull())
+        joined = asof_stream(trades, books, heartbeat_stream(spark, beats_folder), delay)
+        return (
+            joined.writeStream.foreachBatch(lambda b, i: write_batch(b, paths.derived, i))
+            .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
+        )
+
+    _drain_then_beat(spark, start, beats_folder, final)
+    schema = StructType(list(OUT.fields) + [StructField(c, DoubleType()) for c in ("mid", "spread", "spread_bps")])
+    return read_append(spark, paths.derived, schema).dropDuplicates(["kafka_partition", "kafka_offset"])

@@ -89,3 +89,26 @@ def history_sql_query(spark: SparkSession, root: str, text: str = HISTORY_SQL, a
     read_table(spark, root, "book_snaps").createOrReplaceTempView("book_snaps")
     params = args if args is not None else {"since": D.AS_OF.replace(hour=0), "until": D.AS_OF}
     return spark.sql(text, args=params)
+
+
+def trade_book_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Batch form of the live as-of join: good trades with the latest good book of their symbol."""
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.asof import asof_join
+
+    trades = good_trades(spark, root, keep_arrival=False)
+    books = good_books(spark, root)
+    quote = F.struct(
+        F.col("ts").alias("quote_ts"), F.col("exchange").alias("quote_exchange"),
+        F.get("bids", 0)["price"].alias("bid"), F.get("asks", 0)["price"].alias("ask"),
+        F.get("bids", 0)["size"].alias("bid_size"), F.get("asks", 0)["size"].alias("ask_size"),
+    )
+    j = asof_join(trades, books, ["symbol"], quote, "ts", ["kafka_ts", "kafka_partition", "kafka_offset"])
+    mid = (F.col("q.bid") + F.col("q.ask")) / F.lit(2.0)
+    spread = F.col("q.ask") - F.col("q.bid")
+    return j.select(
+        "kafka_partition", "kafka_offset", "symbol", "ts", "exchange", "price", "size",
+        "q.quote_ts", "q.quote_exchange", "q.bid", "q.ask", "q.bid_size", "q.ask_size",
+        mid.alias("mid"), spread.alias("spread"), (F.try_divide(spread, mid) * F.lit(10_000.0)).alias("spread_bps"),
+    )
