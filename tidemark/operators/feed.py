@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timebins import floor_ts, ns_from_ts, second_bin
 from tidemark.operators.positions import positions, running
+from tidemark.session import materialize
 from tidemark.sources.feed import decimal_text, iso_time, parse_feed, text
 from tidemark.sources.wire import trade_message
 
@@ -34,7 +35,7 @@ def _recv_bucket(width: int = RECV_BUCKET) -> Column:
 # ---------------------------------------------------------------- sequence check
 
 
-def with_sequence_status(parsed: DataFrame) -> DataFrame:
+def with_sequence_status(parsed: DataFrame, reuse: bool = False) -> DataFrame:
     """Checked rows (REST books and sequenced WebSocket messages) with ``status`` and ``epoch``.
 
     Per product in recv_id order: a REST book sets ``last`` ('snapshot'); a
@@ -74,7 +75,8 @@ def with_sequence_status(parsed: DataFrame) -> DataFrame:
         ~F.col("is_rest") & F.col("_first_gap").isNotNull() & (F.col("recv_id") > F.col("_first_gap")),
         F.lit("before_snapshot"),
     ).otherwise(F.col("_raw"))
-    return out.withColumn("status", status).drop("_raw", "_first_gap", "last")
+    out = out.withColumn("status", status).drop("_raw", "_first_gap", "last")
+    return materialize(out) if reuse else out
 
 
 def sequence_check(parsed: DataFrame) -> DataFrame:
@@ -225,7 +227,8 @@ def _visible_levels(msgs: DataFrame, unit: Column, unit_name: str) -> DataFrame:
     staged = msgs.withColumn(unit_name, unit)
     units = staged.select("product_id", unit_name).distinct()
     ranked = positions(units, ["product_id"], [F.col(unit_name)], _unit_bucket(unit_name), "k")
-    staged = staged.join(ranked, ["product_id", unit_name])
+    ranked = materialize(ranked)
+    staged = materialize(staged.join(ranked, ["product_id", unit_name]))
     max_k = ranked.groupBy("product_id").agg((F.max("k") + 1).alias("_end_all"))
     snap_k = staged.filter(F.col("kind") == "snapshot").groupBy("product_id", "epoch").agg(F.min("k").alias("_k"))
     epoch_end = snap_k.select("product_id", (F.col("epoch") - 1).alias("epoch"), F.col("_k").alias("_end_epoch"))
@@ -322,53 +325,46 @@ def l3_book_rebuild(statuses: DataFrame) -> DataFrame:
     at <= 0), change with a price (set size), done with a price (remove).
     """
     g = F.col("_f")
-    last = statuses.groupBy("product_id").agg(F.max("epoch").alias("_last_epoch"))
-    gap_epochs = statuses.filter(F.col("status") == "gap").select("product_id", F.col("epoch").alias("_gap_epoch")).distinct()
+    # Per product: its last REST epoch, and whether a gap emptied that epoch.
+    epochs = statuses.groupBy("product_id", "epoch").agg(F.max((F.col("status") == "gap").cast("int")).alias("_gap"))
+    final_epoch = epochs.groupBy("product_id").agg(
+        F.max("epoch").alias("_last_epoch"), F.max_by("_gap", "epoch").alias("_last_gap")
+    )
     cur = (
-        statuses.join(last, "product_id")
-        .filter((F.col("epoch") == F.col("_last_epoch")) & (F.col("epoch") > 0))
-        .join(gap_epochs, (statuses["product_id"] == gap_epochs["product_id"]) & (F.col("epoch") == F.col("_gap_epoch")), "left_anti")
+        statuses.join(final_epoch, "product_id")
+        .filter((F.col("epoch") == F.col("_last_epoch")) & (F.col("epoch") > 0) & (F.col("_last_gap") == 0))
     )
     triples = "array<array<string>>"
+    dec = "decimal(38,18)"
+
+    def ev(order_id: Column, op_name: str, side: Column, price: Column, size: Column, idx: Column) -> Column:
+        return F.struct(
+            order_id.alias("order_id"), F.lit(op_name).alias("op"), side.alias("side"),
+            price.cast(dec).alias("price"), size.cast(dec).alias("size"), idx.cast("int").alias("idx"),
+        )
 
     def rest_side(field: str, side: str) -> Column:
         arr = F.coalesce(F.try_variant_get(g[field], "$", triples), F.array().cast(triples))
         return F.transform(
             arr,
-            lambda x, i: F.struct(
-                F.get(x, 2).alias("order_id"),
-                F.lit("add").alias("op"),
-                F.lit(side).alias("side"),
-                F.get(x, 0).try_cast("decimal(38,18)").alias("price"),
-                F.get(x, 1).try_cast("decimal(38,18)").alias("size"),
-                i.alias("idx"),
-            ),
+            lambda x, i: ev(F.get(x, 2), "add", F.lit(side), F.get(x, 0).try_cast(dec), F.get(x, 1).try_cast(dec), i),
         )
 
-    rest = cur.filter(F.col("kind") == "rest_book").select(
-        "product_id", "recv_id", F.inline(F.concat(rest_side("bids", "bid"), rest_side("asks", "ask")))
-    )
-    ok = cur.filter(F.col("status") == "ok")
+    ok = F.col("status") == "ok"
+    kind = F.col("kind")
     has_price = text(g["price"]).isNotNull()
-
-    def op(kind: str, order_col: str, op_name: str, size: Column, cond: Column = F.lit(True)) -> DataFrame:
-        return ok.filter((F.col("kind") == kind) & cond).select(
-            "product_id",
-            "recv_id",
-            text(g[order_col]).alias("order_id"),
-            F.lit(op_name).alias("op"),
-            F.when(text(g["side"]) == "buy", F.lit("bid")).otherwise(F.lit("ask")).alias("side"),
-            decimal_text(g["price"]).alias("price"),
-            size.alias("size"),
-            F.lit(0).alias("idx"),
-        )
-
-    events = (
-        rest.unionByName(op("open", "order_id", "add", decimal_text(g["remaining_size"])))
-        .unionByName(op("match", "maker_order_id", "match", decimal_text(g["size"])))
-        .unionByName(op("change", "order_id", "change", decimal_text(g["new_size"]), has_price))
-        .unionByName(op("done", "order_id", "done", F.lit(None).cast("decimal(38,18)"), has_price))
-    ).filter(F.col("order_id").isNotNull())
+    taker_side = F.when(text(g["side"]) == "buy", F.lit("bid")).otherwise(F.lit("ask"))
+    none = F.lit(None).cast(dec)
+    events_of_row = (
+        F.when(kind == "rest_book", F.concat(rest_side("bids", "bid"), rest_side("asks", "ask")))
+        .when(ok & (kind == "open"), F.array(ev(text(g["order_id"]), "add", taker_side, decimal_text(g["price"]), decimal_text(g["remaining_size"]), F.lit(0))))
+        .when(ok & (kind == "match"), F.array(ev(text(g["maker_order_id"]), "match", taker_side, none, decimal_text(g["size"]), F.lit(0))))
+        .when(ok & (kind == "change") & has_price, F.array(ev(text(g["order_id"]), "change", taker_side, none, decimal_text(g["new_size"]), F.lit(0))))
+        .when(ok & (kind == "done") & has_price, F.array(ev(text(g["order_id"]), "done", taker_side, none, none, F.lit(0))))
+    )
+    events = cur.select("product_id", "recv_id", F.inline(F.coalesce(events_of_row, F.array().cast(
+        "array<struct<order_id:string,op:string,side:string,price:decimal(38,18),size:decimal(38,18),idx:int>>"
+    )))).filter(F.col("order_id").isNotNull())
 
     per_order = events.groupBy("product_id", "order_id").agg(
         F.array_sort(F.collect_list(F.struct("recv_id", "idx", "op", "side", "price", "size"))).alias("ev")

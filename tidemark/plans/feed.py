@@ -39,7 +39,7 @@ def l2_book_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 
 def l3_book_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    return FD.l3_book_rebuild(FD.with_sequence_status(_parsed(spark, root)))
+    return FD.l3_book_rebuild(FD.with_sequence_status(_parsed(spark, root), reuse=True))
 
 
 def l3_level_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def l3_level_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_order_type(spark: SparkSession, root: str, venue: str = D.FEED_VENUE) -> DataFrame:
-    statuses = FD.with_sequence_status(_parsed(spark, root))
+    statuses = FD.with_sequence_status(_parsed(spark, root), reuse=True)
     return FD.trade_order_type(statuses, FD.feed_trades(statuses, venue))
 
 

@@ -64,3 +64,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Write an intermediate once to the shared checkpoint folder and cut its lineage.
+
+    Used where one derived table feeds several branches of a plan, so it is
+    computed once and survives lost executors.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
