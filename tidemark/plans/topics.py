@@ -112,3 +112,13 @@ def trade_book_asof(spark: SparkSession, root: str) -> DataFrame:
         "q.quote_ts", "q.quote_exchange", "q.bid", "q.ask", "q.bid_size", "q.ask_size",
         mid.alias("mid"), spread.alias("spread"), (F.try_divide(spread, mid) * F.lit(10_000.0)).alias("spread_bps"),
     )
+
+
+def book_sampler_by_symbol(spark: SparkSession, root: str) -> DataFrame:
+    """Last-arrived book per symbol and second, venues pooled."""
+    return book_sampler(spark, root, keys=("symbol",))
+
+
+def book_sampler_cyclic(spark: SparkSession, root: str) -> DataFrame:
+    """Last-arrived book per venue, symbol and second of the UTC day."""
+    return book_sampler(spark, root, cyclic=True)
