@@ -184,43 +184,50 @@ def depth_ladder(sampled: DataFrame, depth: int = 5) -> DataFrame:
     return sampled.select("ts", "ts_bin", "exchange", "symbol", F.inline(tagged))
 
 
-def _fill_rows(side_name: str, levels: Column, targets: Sequence[float], weight: str, sign: float = 1.0) -> Column:
-    fills = fill_prices(levels, targets, weight)
-    best = best_price(levels)
-    return F.array(
-        *[
-            F.struct(
-                F.lit(side_name).alias("side"),
-                F.lit(float(q) * sign).alias("target"),
-                best.alias("best_price"),
-                fills[f"f{i}"].alias("fill_price"),
-            )
-            for i, q in enumerate(targets)
-        ]
+def _with_fills(sorted_books: DataFrame, keep: Sequence[str], bids: Column, asks: Column,
+                targets: Sequence[float], weight: str) -> DataFrame:
+    """Project each side's fills once (one fold per side), so later columns only read fields."""
+    return sorted_books.select(
+        *keep,
+        best_price(bids).alias("_bb"),
+        best_price(asks).alias("_ba"),
+        fill_prices(bids, targets, weight).alias("_bf"),
+        fill_prices(asks, targets, weight).alias("_af"),
     )
 
 
+def _fill_rows(targets: Sequence[float], bid_sign: float = 1.0) -> Column:
+    """One struct per side and target from the projected fills."""
+    rows = []
+    for side, best, fills, sign in (("bid", "_bb", "_bf", bid_sign), ("ask", "_ba", "_af", 1.0)):
+        for i, q in enumerate(targets):
+            rows.append(
+                F.struct(
+                    F.lit(side).alias("side"),
+                    F.lit(float(q) * sign).alias("target"),
+                    F.col(best).alias("best_price"),
+                    F.col(f"{fills}.f{i}").alias("fill_price"),
+                )
+            )
+    return F.array(*rows)
+
+
 def fill_price_notional(books: DataFrame, targets: Sequence[float] = tuple(LIQUIDITY_TARGETS.values())) -> DataFrame:
     """Notional-weighted fill price per book, side and quote amount, with slippage."""
-    s = with_sorted_sides(books)
-    rows = F.concat(
-        _fill_rows("bid", F.col("bids"), targets, "notional"),
-        _fill_rows("ask", F.col("asks"), targets, "notional"),
-    )
-    return s.select("exchange", "symbol", "ts", F.inline(rows)).withColumn(
+    s = _with_fills(with_sorted_sides(books), ["exchange", "symbol", "ts"], F.col("bids"), F.col("asks"), targets, "notional")
+    return s.select("exchange", "symbol", "ts", F.inline(_fill_rows(targets))).withColumn(
         "slippage_bps", slippage_bps(F.col("fill_price"), F.col("best_price"))
     )
 
 
 def slippage_curve(books: DataFrame, targets: Sequence[float] = SLIPPAGE_TARGETS, max_levels: int = 200) -> DataFrame:
     """Rows per book, side and fillable target over the best ``max_levels`` levels."""
-    s = with_sorted_sides(books)
-    rows = F.concat(
-        _fill_rows("bid", cap_levels("bids", max_levels), targets, "notional", -1.0),
-        _fill_rows("ask", cap_levels("asks", max_levels), targets, "notional", 1.0),
+    s = _with_fills(
+        with_sorted_sides(books), ["ts", "exchange", "symbol"],
+        cap_levels("bids", max_levels), cap_levels("asks", max_levels), targets, "notional",
     )
     return (
-        s.select("ts", second_bin("ts").alias("ts_bin"), "exchange", "symbol", F.inline(rows))
+        s.select("ts", second_bin("ts").alias("ts_bin"), "exchange", "symbol", F.inline(_fill_rows(targets, -1.0)))
         .filter(F.col("fill_price").isNotNull())
         .select(
             "ts", "ts_bin", "exchange", "symbol", "side",
@@ -234,16 +241,14 @@ def slippage_curve(books: DataFrame, targets: Sequence[float] = SLIPPAGE_TARGETS
 
 def fill_price_quantity(books: DataFrame, quantities: Sequence[float] = BASE_QUANTITIES, depth: int = 5) -> DataFrame:
     """Average price for selling base quantities into the best ``depth`` bid levels."""
-    s = with_sorted_sides(books)
-    top = cap_levels("bids", depth)
-    fills = fill_prices(top, quantities, "quantity")
-    rows = F.array(*[F.struct(F.lit(float(q)).alias("base_qty"), fills[f"f{i}"].alias("fill_price")) for i, q in enumerate(quantities)])
-    return s.select(
+    s = with_sorted_sides(books).select(
         "exchange", "symbol", "ts",
         best_price("bids").alias("best_bid"),
         best_size("bids").alias("best_bid_size"),
-        F.inline(rows),
+        fill_prices(cap_levels("bids", depth), quantities, "quantity").alias("_f"),
     )
+    rows = F.array(*[F.struct(F.lit(float(q)).alias("base_qty"), F.col(f"_f.f{i}").alias("fill_price")) for i, q in enumerate(quantities)])
+    return s.select("exchange", "symbol", "ts", "best_bid", "best_bid_size", F.inline(rows))
 
 
 LIQUIDITY_COLUMNS = (

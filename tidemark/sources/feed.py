@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.once import with_once
 from tidemark.sources.wire import is_json_integer
 
 FEED_FIELDS = [
@@ -46,7 +47,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     f = F.try_variant_get(F.try_parse_json(F.col("value")), "$", f"struct<{spec}>")
     rest = F.col("source").startswith("rest:")
     rest_product = F.regexp_extract(F.col("source"), r"/products/([^/?]+)", 1)
-    parsed = feed.withColumn("_f", f)
+    parsed = with_once(feed, "_f", f)
     g = F.col("_f")
     kind = (
         F.when(g.isNull(), F.lit("malformed"))

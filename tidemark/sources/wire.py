@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.books import side_from_map
+from tidemark.functions.once import with_once
 from tidemark.functions.timebins import ts_from_ns, yyyymm
 
 TRADE_FIELDS = ["exchange", "symbol", "side", "price", "size", "ts", "trade_id"]
@@ -54,7 +55,7 @@ def _fields(value: Column, names: list[str]) -> Column:
 
 def decode_trades(wire: DataFrame) -> DataFrame:
     """Trade topic records to typed trades plus a ``reason`` for rejects."""
-    f = wire.withColumn("_f", _fields(F.col("value"), TRADE_FIELDS))
+    f = with_once(wire, "_f", _fields(F.col("value"), TRADE_FIELDS))
     g = F.col("_f")
     good_fields = (
         is_json_string(g["exchange"])
@@ -93,7 +94,7 @@ def _side_ok(v: Column) -> Column:
 
 def decode_books(wire: DataFrame) -> DataFrame:
     """Book topic records to typed snapshots with numerically sorted sides."""
-    f = wire.withColumn("_f", _fields(F.col("value"), BOOK_FIELDS))
+    f = with_once(wire, "_f", _fields(F.col("value"), BOOK_FIELDS))
     g = F.col("_f")
     good_fields = (
         is_json_string(g["exchange"])
