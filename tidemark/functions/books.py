@@ -30,6 +30,24 @@ def parse_stored_side(levels: Column | str, descending: bool) -> Column:
     return F.sort_array(kept, asc=not descending)
 
 
+def numeric_levels(levels: Column | str) -> Column:
+    """Stored levels with numeric prices, unsorted; non-numeric prices left out."""
+    parsed = F.transform(
+        _c(levels),
+        lambda lv: F.struct(lv["price"].try_cast("double").alias("price"), lv["size"].alias("size")),
+    )
+    return F.filter(parsed, lambda lv: lv["price"].isNotNull() & ~F.isnan(lv["price"]))
+
+
+def best_level(levels: Column | str, bid: bool) -> Column:
+    """Best level of an unsorted numeric side in one linear pass (highest bid, lowest ask).
+
+    Equal prices resolve exactly as sorting the side would: the larger size
+    first for bids, the smaller for asks.
+    """
+    return F.array_max(_c(levels)) if bid else F.array_min(_c(levels))
+
+
 def side_from_map(m: Column | str, descending: bool) -> Column:
     """A topic side ``map<price text, size>`` to numeric levels sorted best first."""
     entries = F.transform(

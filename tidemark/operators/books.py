@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from tidemark.functions.books import (
+    best_level,
     best_price,
     best_size,
     bps,
     cap_levels,
     fill_prices,
+    numeric_levels,
     parse_stored_side,
     slippage_bps,
 )
@@ -76,10 +78,33 @@ def quote_columns(bids: Column, asks: Column) -> list[Column]:
     ]
 
 
+def top_quote_columns(best_bid: Column, best_ask: Column) -> list[Column]:
+    """Quote columns from the best bid and ask level structs."""
+    bid, ask = best_bid["price"], best_ask["price"]
+    mid = (bid + ask) / F.lit(2.0)
+    spread = ask - bid
+    return [
+        bid.alias("bid"),
+        ask.alias("ask"),
+        best_bid["size"].alias("bid_size"),
+        best_ask["size"].alias("ask_size"),
+        mid.alias("mid"),
+        spread.alias("spread"),
+        bps(spread, mid).alias("spread_bps"),
+    ]
+
+
 def top_of_book(books: DataFrame) -> DataFrame:
-    """Best bid and ask with sizes, mid, spread and spread in bps for every book."""
-    s = with_sorted_sides(books)
-    return s.select("exchange", "symbol", "ts", *quote_columns(F.col("bids"), F.col("asks")))
+    """Best bid and ask with sizes, mid, spread and spread in bps for every book.
+
+    Only the best level is needed, so each side is scanned once (no sort).
+    """
+    s = books.select(
+        "exchange", "symbol", "ts",
+        best_level(numeric_levels("bid"), True).alias("_b"),
+        best_level(numeric_levels("ask"), False).alias("_a"),
+    )
+    return s.select("exchange", "symbol", "ts", *top_quote_columns(F.col("_b"), F.col("_a")))
 
 
 def side_arrays(sorted_books: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
