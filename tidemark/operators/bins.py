@@ -39,3 +39,12 @@ def published_bins(trades: DataFrame, as_of: dt.datetime, width: float = 5.0, id
         .filter((F.col("ts_bin") < F.col("last_bin")) | (F.col("last_bin") < F.lit(limit)))
         .select("ts_bin", "ts_last", "total_size", "last_bin", F.lit(as_of).cast("timestamp").alias("as_of"))
     )
+
+
+# DuckDB reference: five-second bins over the good trades of the topic.
+BINNED_TOTALS_SQL_TEMPLATE = """
+WITH g AS ({good})
+SELECT to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 5000000) AS ts_bin,
+       max(ts) AS ts_last, sum(size) AS total_size
+FROM g GROUP BY 1
+"""

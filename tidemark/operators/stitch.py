@@ -34,3 +34,18 @@ def stitch(history: DataFrame, ring: DataFrame, as_of: dt.datetime, minutes: flo
     )
     live = ring.select(*STITCH_COLUMNS[:-1], F.lit(0).cast("long").alias("is_db"))
     return hist.unionByName(live)
+
+
+# DuckDB reference: trailing hour of history before the ring's earliest trade, plus the ring.
+STITCH_SQL_TEMPLATE = """
+WITH g AS ({good}),
+ring AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+  FROM g) WHERE rn <= 5000),
+cut AS (SELECT min(ts) AS c FROM ring)
+SELECT symbol, ts, exchange, side, size, price, trade_id, 1::BIGINT AS is_db
+FROM trade_ticks, cut
+WHERE ts >= TIMESTAMPTZ '2026-04-01 02:00:00+00' AND (c IS NULL OR ts < c)
+UNION ALL
+SELECT symbol, ts, exchange, side, size, price, trade_id, 0::BIGINT AS is_db FROM ring
+"""

@@ -169,3 +169,50 @@ def trade_message(
             trade_id.cast("string").alias("trade_id"),
         )
     )
+
+
+# DuckDB reference: each distinct trade record, classified by the same typing rules.
+TRADE_RECORDS_SQL = """
+WITH d AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM trade_wire),
+v AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS jv FROM d),
+c AS (SELECT *, CASE WHEN jv IS NULL THEN NULL WHEN json_type(jv) = 'OBJECT' THEN jv END AS j FROM v),
+t AS (
+  SELECT *,
+         CASE WHEN j IS NULL THEN 'malformed'
+              WHEN coalesce(json_type(j, '$.exchange') = 'VARCHAR', false)
+               AND coalesce(json_type(j, '$.symbol') = 'VARCHAR', false)
+               AND coalesce(json_type(j, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), false)
+               AND coalesce(json_type(j, '$.size') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), false)
+               AND coalesce(json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT'), false) THEN NULL
+              ELSE 'bad_field' END AS reason
+  FROM c)
+SELECT * EXCLUDE (jv) FROM t
+"""
+
+# DuckDB reference: the good trades of the topic, as the ingest appends them.
+GOOD_TRADES_SQL = """
+WITH r AS (""" + TRADE_RECORDS_SQL + """)
+SELECT json_extract_string(j, '$.symbol') AS symbol,
+       to_timestamp(0) + to_microseconds(CAST(json_extract(j, '$.ts') AS BIGINT) // 1000) AS ts,
+       CAST(json_extract(j, '$.ts') AS BIGINT) AS ts_ns,
+       json_extract_string(j, '$.exchange') AS exchange,
+       json_extract_string(j, '$.side') AS side,
+       CAST(json_extract(j, '$.size') AS DOUBLE) AS size,
+       CAST(json_extract(j, '$.price') AS DOUBLE) AS price,
+       TRY_CAST(json_extract_string(j, '$.trade_id') AS BIGINT) AS trade_id,
+       kafka_partition, kafka_offset,
+       CAST(year(to_timestamp(0) + to_microseconds(CAST(json_extract(j, '$.ts') AS BIGINT) // 1000)) * 100
+          + month(to_timestamp(0) + to_microseconds(CAST(json_extract(j, '$.ts') AS BIGINT) // 1000)) AS INTEGER) AS yyyymm,
+       kafka_ts
+FROM r WHERE reason IS NULL
+"""
+
+# DuckDB reference: rejected trade records with their reason.
+TRADE_QUARANTINE_SQL = """
+SELECT kafka_partition, kafka_offset, kafka_ts, value, reason FROM (""" + TRADE_RECORDS_SQL + """) WHERE reason IS NOT NULL
+"""
+
+# DuckDB reference: the ingested trade history (good trades without arrival time).
+TRADE_INGEST_SQL = """
+SELECT * EXCLUDE (kafka_ts) FROM (""" + GOOD_TRADES_SQL + """)
+"""

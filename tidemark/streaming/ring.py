@@ -85,3 +85,62 @@ def stitched(history_window: DataFrame, ring: DataFrame) -> DataFrame:
 def backfill(history: DataFrame, as_of: dt.datetime, minutes: float = 60) -> DataFrame:
     """History rows of the trailing window, read once when the stream starts."""
     return history.filter(F.col("ts") >= F.lit(as_of - dt.timedelta(minutes=minutes)))
+
+
+# DuckDB reference: the final ring, the last 5,000 arrivals per symbol of the good trades.
+RING_SQL_TEMPLATE = """
+WITH g AS ({good})
+SELECT symbol, ts, ts_ns, exchange, side, size, price, trade_id, kafka_partition, kafka_offset, kafka_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+  FROM g) WHERE rn <= 5000
+"""
+
+# DuckDB reference: tick counts of the stitched table.
+STITCH_COUNTS_SQL_TEMPLATE = """
+SELECT symbol, exchange, count(*)::BIGINT AS num_ticks FROM ({stitch}) GROUP BY ALL
+"""
+
+# DuckDB reference: the trade snapshot frozen at 02:40 arrival time.
+FREEZE_SQL_TEMPLATE = """
+SELECT symbol, ts, ts_ns, exchange, side, size, price, trade_id, kafka_partition, kafka_offset
+FROM ({good}) WHERE kafka_ts <= TIMESTAMPTZ '2026-04-01 02:40:00+00'
+"""
+
+# DuckDB reference: one-minute report candles over the good trades in topic order.
+LIVE_CANDLES_SQL_TEMPLATE = """
+WITH g AS ({good})
+SELECT symbol,
+       date_trunc('minute', ts) AS candle_st,
+       arg_min(price, (ts_ns, kafka_partition, kafka_offset)) AS openp,
+       max(price) AS highp,
+       min(price) AS lowp,
+       arg_max(price, (ts_ns, kafka_partition, kafka_offset)) AS closep,
+       CASE WHEN sum(size) = 0 THEN NULL ELSE sum(price * size) / sum(size) END AS vwap,
+       CASE WHEN arg_min(price, (ts_ns, kafka_partition, kafka_offset)) = 0 THEN NULL
+            ELSE arg_max(price, (ts_ns, kafka_partition, kafka_offset)) / arg_min(price, (ts_ns, kafka_partition, kafka_offset)) - 1 END AS ret_o2c,
+       sum(size) AS volume,
+       sum(CASE WHEN side = 'buy' THEN size ELSE 0.0 END) AS volume_buys,
+       sum(CASE WHEN side = 'buy' THEN 0.0 ELSE size END) AS volume_sells,
+       count(*)::BIGINT AS num_ticks,
+       CASE WHEN min(price) > 0 AND max(price) > 0
+            THEN pow(ln(max(price) / min(price)), 2) / (4 * ln(2)) * 10000 END AS vola_pk_bps
+FROM g GROUP BY ALL
+"""
+
+# DuckDB reference: mergeable one-minute candles over the good trades in topic order.
+MINUTE_CANDLES_SQL_TEMPLATE = """
+WITH g AS ({good})
+SELECT symbol,
+       date_trunc('minute', ts) AS ts_bin,
+       arg_min(price, (ts_ns, kafka_partition, kafka_offset)) AS openp,
+       max(price) AS highp,
+       min(price) AS lowp,
+       arg_max(price, (ts_ns, kafka_partition, kafka_offset)) AS closep,
+       CASE WHEN sum(size) = 0 THEN NULL ELSE sum(price * size) / sum(size) END AS vwap,
+       sum(size) AS volume,
+       sum(CASE WHEN side = 'buy' THEN size ELSE 0.0 END) AS volume_buys,
+       sum(CASE WHEN side = 'sell' THEN size ELSE 0.0 END) AS volume_sells,
+       min(ts) AS ts_first,
+       max(ts) AS ts_last
+FROM g GROUP BY ALL
+"""
