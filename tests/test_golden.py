@@ -239,3 +239,49 @@ def test_l3_edge_cases_match_the_model(spark):
 
 def test_parkinson_formula():
     assert C.FOUR_LN2 == pytest.approx(4 * math.log(2))
+
+
+def test_liquidity_series_keeps_null_metrics(spark):
+    liq = spark.createDataFrame(
+        [(T0, "NORVEX", "KOZEL-USD", None, 1.5), (T0, "OSTRAVA", "KOZEL-USD", 2.0, None), (T0, "NORVEX", "OTHER", 9.0, 9.0)],
+        "ts_bin timestamp, exchange string, symbol string, bid_slippage_100k double, ask_slippage_100k double",
+    )
+    rows = B.liquidity_series(liq, "KOZEL-USD", 100).collect()
+    assert len(rows) == 4
+    assert sorted((r.exchange, r.variable, r.value) for r in rows if r.value is None) == [
+        ("NORVEX", "bid_slippage_100k", None), ("OSTRAVA", "ask_slippage_100k", None)
+    ]
+
+
+def test_instrument_lookup_fails_on_repeated_product(spark):
+    from tidemark.operators.trades import trade_instrument_lookup
+    from tidemark.schemas import INSTRUMENTS
+
+    trades = _trades(spark, [(0, 1.0, 1.0, "buy", 1, 1)])
+    inst = spark.createDataFrame(
+        [("KOZEL-USD", "KOZEL", "USD", "0.01", "1", "online", "x", T0), ("KOZEL-USD", "KOZEL", "USD", "0.1", "1", "online", "y", T0)],
+        INSTRUMENTS,
+    )
+    with pytest.raises(Exception, match="repeated product_id"):
+        trade_instrument_lookup(trades, inst).collect()
+    ok = trade_instrument_lookup(trades, inst.limit(1)).collect()
+    assert len(ok) == 1 and ok[0].status == "online"
+
+
+def test_feed_trade_times_are_exact(spark):
+    # made-up execution messages: one with a time, one without (falls back to receipt time)
+    p = "ZED-USD"
+    rest = f"rest:/products/{p}/book?level=3"
+    msgs = [
+        (rest, json.dumps({"sequence": 1, "bids": [], "asks": []})),
+        ("ws", json.dumps({"type": "match", "product_id": p, "sequence": 2, "trade_id": 5, "maker_order_id": "m", "taker_order_id": "t",
+                           "side": "buy", "size": "0.10000000", "price": "101.50", "time": "2026-04-01T02:00:01.123456Z"})),
+        ("ws", json.dumps({"type": "match", "product_id": p, "sequence": 3, "trade_id": 6, "maker_order_id": "m", "taker_order_id": "t",
+                           "side": "sell", "size": "1", "price": "101", "time": ""})),
+    ]
+    df, rows = _feed(spark, msgs)
+    got = {r.trade_id: r for r in FD.feed_trades(FD.with_sequence_status(parse_feed(df)), "NORVEX").collect()}
+    assert got[5].ts.replace(tzinfo=None) == dt.datetime(2026, 4, 1, 2, 0, 1, 123456)
+    assert got[5].side == "sell" and got[5].size == 0.1 and got[5].price == 101.5
+    assert got[6].ts.replace(tzinfo=None) == rows[2]["receipt_ts"].replace(tzinfo=None)
+    assert got[6].side == "buy"
