@@ -83,19 +83,39 @@ def decode_trades(wire: DataFrame) -> DataFrame:
     return out.withColumn("ts", ts_from_ns("ts_ns")).withColumn("yyyymm", yyyymm("ts"))
 
 
-def _side_ok(v: Column) -> Column:
-    m = F.try_variant_get(v, "$", "map<string,variant>")
+BOOK_MESSAGE = (
+    "struct<exchange: variant, symbol: variant, ts: variant, "
+    "bid: map<string,double>, ask: map<string,double>, _corrupt: string>"
+)
+
+
+def _side_ok(m: Column) -> Column:
+    """A side read strictly as ``map<price text, number>`` is good when every key reads as a number.
+
+    The typed JSON reader leaves a side NULL when it is missing, null, not an
+    object, or holds a value that is not a JSON number; a quoted ``"NaN"`` or
+    ``"Infinity"`` is the one text it lets through, so non-finite sizes are
+    rejected here too.
+    """
     levels_ok = F.forall(
         F.map_entries(m),
-        lambda e: e["key"].try_cast("double").isNotNull() & is_json_number(e["value"]),
+        lambda e: e["key"].try_cast("double").isNotNull() & ~F.isnan(e["value"]) & (F.abs(e["value"]) < F.lit(float("inf"))),
     )
     return m.isNotNull() & F.coalesce(levels_ok, F.lit(False))
 
 
 def decode_books(wire: DataFrame) -> DataFrame:
-    """Book topic records to typed snapshots with numerically sorted sides."""
-    f = with_once(wire, "_f", _fields(F.col("value"), BOOK_FIELDS))
+    """Book topic records to typed snapshots with numerically sorted sides.
+
+    One typed JSON read per message: scalar fields arrive as VARIANT (so their
+    JSON type can be checked), sides as strict numeric maps. Only records the
+    reader flags as corrupt are parsed again, to tell text that is not a JSON
+    object ('malformed') from an object with a bad field.
+    """
+    f = with_once(wire, "_f", F.from_json(F.col("value"), BOOK_MESSAGE, {"columnNameOfCorruptRecord": "_corrupt"}))
     g = F.col("_f")
+    corrupt = g.isNull() | g["_corrupt"].isNotNull()
+    is_object = F.try_variant_get(F.try_parse_json(F.col("value")), "$", "struct<ts: variant>").isNotNull()
     good_fields = (
         is_json_string(g["exchange"])
         & is_json_string(g["symbol"])
@@ -103,17 +123,21 @@ def decode_books(wire: DataFrame) -> DataFrame:
         & _side_ok(g["bid"])
         & _side_ok(g["ask"])
     )
+    reason = (
+        F.when(corrupt, F.when(is_object, F.lit("bad_field")).otherwise(F.lit("malformed")))
+        .when(~good_fields, F.lit("bad_field"))
+    )
     out = f.select(
         "kafka_partition",
         "kafka_offset",
         "kafka_ts",
         "value",
-        F.when(g.isNull(), F.lit("malformed")).when(~good_fields, F.lit("bad_field")).alias("reason"),
+        reason.alias("reason"),
         F.try_variant_get(g["exchange"], "$", "string").alias("exchange"),
         F.try_variant_get(g["symbol"], "$", "string").alias("symbol"),
         F.try_variant_get(g["ts"], "$", "bigint").alias("ts_ns"),
-        F.try_variant_get(g["bid"], "$", "map<string,double>").alias("_bid"),
-        F.try_variant_get(g["ask"], "$", "map<string,double>").alias("_ask"),
+        g["bid"].alias("_bid"),
+        g["ask"].alias("_ask"),
     )
     return (
         out.withColumn("ts", ts_from_ns("ts_ns"))
