@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from tidemark.plans import books, history, topics
@@ -52,3 +54,33 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_candles_aggregate_partially_before_the_shuffle(spark, sf001):
     plan = _plan(history.candles(spark, sf001))
     assert plan.count("partial_") >= 1 and plan.count("Exchange") == 1
+
+
+def test_time_window_prunes_month_partitions(spark, tmp_path):
+    import datetime as dt
+
+    from tidemark.functions.timebins import time_window
+
+    utc = dt.timezone.utc
+    rows = [(dt.datetime(2026, m, 15, tzinfo=utc), 1.0) for m in (1, 2, 3, 4)]
+    df = spark.createDataFrame(rows, "ts timestamp, size double").withColumn("yyyymm", (F.year("ts") * 100 + F.month("ts")).cast("int"))
+    path = str(tmp_path / "hist")
+    df.write.partitionBy("yyyymm").parquet(path)
+    hist = spark.read.parquet(path)
+    picked = time_window(hist, dt.datetime(2026, 3, 1, tzinfo=utc), dt.datetime(2026, 4, 30, tzinfo=utc))
+    assert picked.count() == 2
+    assert re.search(r"PartitionFilters: \[yyyymm#\d+ IN \(202603,202604\)\]", _formatted(picked))
+
+
+def test_user_function_helpers(spark):
+    import pandas as pd
+
+    from tidemark.functions.user import per_key, per_key_pair, vectorized
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0)], "k string, v double")
+    double = vectorized(lambda s: s * 2, "double")
+    assert sorted(r[0] for r in df.select(double("v")).collect()) == [2.0, 6.0, 10.0]
+    means = per_key(df, ["k"], lambda p: pd.DataFrame({"k": [p.k.iloc[0]], "m": [p.v.mean()]}), "k string, m double")
+    assert sorted(map(tuple, means.collect())) == [("a", 2.0), ("b", 5.0)]
+    pairs = per_key_pair(df, df, ["k"], lambda l, r: pd.DataFrame({"n": [len(l) * len(r)]}), "n long")
+    assert sorted(r.n for r in pairs.collect()) == [1, 4]

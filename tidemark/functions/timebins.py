@@ -65,3 +65,30 @@ def parse_interval_seconds(freq: str | int | float) -> float:
     if not num or unit not in units:
         raise ValueError(f"unsupported interval {freq!r}")
     return float(num) * units[unit]
+
+
+def month_keys_between(lo, hi) -> list[int]:
+    """``yyyymm`` values of every UTC month from ``lo`` to ``hi`` inclusive."""
+    y, m = lo.year, lo.month
+    out = []
+    while (y, m) <= (hi.year, hi.month):
+        out.append(y * 100 + m)
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def time_window(df, lo, hi=None, ts: str = "ts", month: str = "yyyymm"):
+    """Rows with ``lo <= ts`` (and ``ts <= hi``), pruning month partitions when the table has them.
+
+    Spark cannot derive the month partition from a ``ts`` predicate, so the
+    month keys of the window are added as a partition filter.
+    """
+    cond = F.col(ts) >= F.lit(lo)
+    if hi is not None:
+        cond = cond & (F.col(ts) <= F.lit(hi))
+    if month in df.columns:
+        if hi is not None:
+            cond = cond & F.col(month).isin(month_keys_between(lo, hi))
+        else:
+            cond = cond & (F.col(month) >= F.lit(lo.year * 100 + lo.month))
+    return df.filter(cond)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.timebins import time_window
 from tidemark.operators.positions import top_n_per_key
 
 STITCH_COLUMNS = ["symbol", "ts", "exchange", "side", "size", "price", "trade_id", "is_db"]
@@ -27,7 +28,7 @@ def stitch(history: DataFrame, ring: DataFrame, as_of: dt.datetime, minutes: flo
     lo = as_of - dt.timedelta(minutes=minutes)
     cutoff = ring.agg(F.min("ts").alias("_cutoff"))
     hist = (
-        history.filter(F.col("ts") >= F.lit(lo))
+        time_window(history, lo)
         .crossJoin(F.broadcast(cutoff))
         .filter(F.col("_cutoff").isNull() | (F.col("ts") < F.col("_cutoff")))
         .select(*STITCH_COLUMNS[:-1], F.lit(1).cast("long").alias("is_db"))

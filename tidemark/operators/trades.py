@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.timebins import time_window
 from tidemark.operators.positions import ns_bucket, positions, top_n_per_key
 
 HISTORY_ORDER = ("ts_ns", "trade_id", "kafka_offset")
@@ -122,11 +123,7 @@ def trade_filter(trades: DataFrame, symbol_text: str, exchanges: Sequence[str],
 def trailing_trades(trades: DataFrame, symbol_text: str, as_of: dt.datetime, minutes: float = 60) -> DataFrame:
     """One symbol's trades in ``[as_of - minutes, as_of]``, numbered in trade order."""
     lo = as_of - dt.timedelta(minutes=minutes)
-    rows = trades.filter(
-        (F.col("symbol") == F.lit(symbol_text.upper()))
-        & (F.col("ts") >= F.lit(lo))
-        & (F.col("ts") <= F.lit(as_of))
-    )
+    rows = time_window(trades, lo, as_of).filter(F.col("symbol") == F.lit(symbol_text.upper()))
     return positions(rows, [], _asc(HISTORY_ORDER), ns_bucket("ts_ns"))
 
 

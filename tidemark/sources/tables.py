@@ -38,3 +38,10 @@ def stream_folder(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A CSV export with a header; types are inferred unless a schema is declared."""
+    reader = spark.read.option("header", "true")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from tidemark.functions.timebins import time_window
 from tidemark.operators import stitch as ST
 from tidemark.operators.positions import top_n_per_key
 from tidemark.schemas import INGESTED_TRADE
@@ -84,7 +85,7 @@ def stitched(history_window: DataFrame, ring: DataFrame) -> DataFrame:
 
 def backfill(history: DataFrame, as_of: dt.datetime, minutes: float = 60) -> DataFrame:
     """History rows of the trailing window, read once when the stream starts."""
-    return history.filter(F.col("ts") >= F.lit(as_of - dt.timedelta(minutes=minutes)))
+    return time_window(history, as_of - dt.timedelta(minutes=minutes))
 
 
 # DuckDB reference: the final ring, the last 5,000 arrivals per symbol of the good trades.
