@@ -139,3 +139,12 @@ def test_asof_stream_equals_batch_asof(spark, sf001, tmp_path):
     drop_files(sf001, "book_wire", landing, 2, "kafka_ts", start=1)
     got = live.live_asof_stream(spark, landing, folder=folder, max_files=1)
     assert_frames_equal(got, topics.trade_book_asof(spark, sf001))
+
+
+def test_refreshed_ticks_keep_refreshing_while_idle(spark, sf001, tmp_path):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "run")
+    drop_files(sf001, "trade_wire", landing, 1, "kafka_ts")
+    out = live.refreshed_recent_ticks(spark, landing, folder=folder, live_seconds=6)
+    versions = [p.name for p in (tmp_path / "run" / "recent").iterdir() if p.name.startswith("batch_id=")]
+    assert len(versions) >= 3
+    assert out.count() == min(1000, topics.good_trades(spark, sf001).filter("symbol = 'KOZEL-USD'").count())

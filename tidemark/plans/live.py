@@ -240,21 +240,43 @@ def live_last_trade(spark: SparkSession, root: str, folder: str | None = None, m
 
 def refreshed_recent_ticks(
     spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
-    symbol: str = D.FOCUS_SYMBOL, n: int = 1_000,
+    symbol: str = D.FOCUS_SYMBOL, n: int = 1_000, live_seconds: float | None = None,
 ) -> DataFrame:
-    """One symbol's newest 1,000 trades, replaced every micro-batch (one-second trigger when live)."""
+    """One symbol's newest 1,000 trades, replaced every micro-batch.
+
+    A replay runs until the recording is consumed. With ``live_seconds`` the
+    query runs on a one-second trigger for that long, unioned with a rate
+    source so that the table is still replaced every second while no trade
+    arrives.
+    """
     paths = _paths(spark, "refreshed_recent_ticks", folder)
     cols = ["symbol", "ts", "exchange", "side", "size", "price", "trade_id", "kafka_partition", "kafka_offset", "ts_ns"]
-
     table = VersionedTable(spark, f"{paths.root}/recent", StructType([INGESTED_TRADE[c] for c in cols]))
     order = [F.col(c).desc() for c in ("ts_ns", "kafka_partition", "kafka_offset")]
 
-    def refresh(good: DataFrame, batch_id: int) -> None:
-        mine = good.filter(F.col("symbol") == F.lit(symbol)).select(*cols)
+    decoded = W.decode_trades(distinct_stream(_src(spark, root, "trade_wire", max_files)))
+    mine = decoded.filter(F.col("reason").isNull() & (F.col("symbol") == F.lit(symbol))).select(
+        *cols, F.lit(False).alias("_tick")
+    )
+    if live_seconds:
+        ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load().select(
+            *[F.lit(None).cast(INGESTED_TRADE[c].dataType).alias(c) for c in cols], F.lit(True).alias("_tick")
+        )
+        mine = mine.unionByName(ticks)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
         prev = table.version(before=batch_id)
-        table.write(prev.unionByName(mine).orderBy(*order).limit(n), batch_id)
+        new = batch.filter(~F.col("_tick")).select(*cols)
+        table.write(prev.unionByName(new).orderBy(*order).limit(n), batch_id)
+
+    writer = mine.writeStream.foreachBatch(refresh).option("checkpointLocation", paths.checkpoint)
+    if live_seconds:
+        q = writer.trigger(processingTime="1 second").start()
+        q.awaitTermination(live_seconds)
+        q.stop()
+    else:
+        run_until_drained(writer.trigger(availableNow=True).start())
 
-    run_until_drained(start_trade_ingest(_src(spark, root, "trade_wire", max_files), paths, refresh))
     w = Window.orderBy(*[F.col(c).asc() for c in ("ts_ns", "kafka_partition", "kafka_offset")])
     return table.version().withColumn("pos", (F.row_number().over(w) - 1).cast("long")).select(*cols[:-1], "pos")
 

@@ -101,12 +101,17 @@ class VersionedTable:
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(f"{BATCH}="):
+            committed = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if st.isDirectory() and name.startswith(f"{BATCH}=") and fs.exists(committed):
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
     def version(self, before: int | None = None) -> DataFrame:
-        """The newest version (or the newest older than batch ``before``); empty if none."""
+        """The newest committed version (or the newest older than batch ``before``); empty if none.
+
+        A version counts once its write committed (Spark's ``_SUCCESS``
+        marker), so a batch interrupted mid-write is never read.
+        """
         vs = [v for v in self._versions() if before is None or v < before]
         if not vs:
             return self.spark.createDataFrame([], self.schema)
