@@ -285,3 +285,18 @@ def test_feed_trade_times_are_exact(spark):
     assert got[5].side == "sell" and got[5].size == 0.1 and got[5].price == 101.5
     assert got[6].ts.replace(tzinfo=None) == rows[2]["receipt_ts"].replace(tzinfo=None)
     assert got[6].side == "buy"
+
+
+def test_sequence_check_types_and_untyped_messages(spark):
+    # made-up sequenced messages, one without a type field
+    p = "ZED-USD"
+    msgs = [
+        (f"rest:/products/{p}/book?level=3", json.dumps({"sequence": 5, "bids": [], "asks": []})),
+        ("ws", json.dumps({"product_id": p, "sequence": 6})),
+        ("ws", json.dumps({"type": "open", "product_id": p, "sequence": 6})),
+        ("ws", json.dumps({"type": "open", "product_id": p, "sequence": 9})),
+        ("ws", json.dumps({"type": "open", "product_id": p, "sequence": 10})),
+    ]
+    df, _rows = _feed(spark, msgs)
+    got = [(r.type, r.status) for r in FD.sequence_check(parse_feed(df)).orderBy("recv_id").collect()]
+    assert got == [(None, "snapshot"), (None, "ok"), ("open", "stale"), ("open", "gap"), ("open", "before_snapshot")]

@@ -84,7 +84,7 @@ def sequence_check(parsed: DataFrame) -> DataFrame:
     return s.select(
         "recv_id",
         "product_id",
-        F.when(~F.col("is_rest"), F.col("kind")).alias("type"),
+        F.when(~F.col("is_rest"), text(F.col("_f")["type"])).alias("type"),
         "sequence",
         "status",
     )

@@ -94,7 +94,7 @@ def _sequence_step(key, pdfs, state):
         {
             "recv_id": pdf["recv_id"].astype("int64"),
             "product_id": pdf["product_id"],
-            "type": [None if r else k for r, k in zip(pdf["is_rest"], pdf["kind"])],
+            "type": [None if r else t for r, t in zip(pdf["is_rest"], pdf["type_text"])],
             "sequence": pdf["sequence"].astype("int64"),
             "status": statuses,
             "value": pdf["value"],
@@ -112,7 +112,8 @@ def sequence_stream(parsed: DataFrame) -> DataFrame:
         & F.col("sequence").isNotNull()
         & ((F.col("kind") == "rest_book") | (F.col("source") == "ws"))
     ).select(
-        "recv_id", "product_id", "kind", (F.col("kind") == "rest_book").alias("is_rest"), "sequence", "value", "receipt_ts"
+        "recv_id", "product_id", "kind", (F.col("kind") == "rest_book").alias("is_rest"), "sequence", "value", "receipt_ts",
+        F.try_variant_get(F.col("_f")["type"], "$", "string").alias("type_text"),
     )
     return checked.groupBy("product_id").applyInPandasWithState(
         _sequence_step, SEQ_OUT, SEQ_STATE, "append", GroupStateTimeout.NoTimeout
