@@ -465,3 +465,78 @@ def latest_books(books: DataFrame, as_of: dt.datetime, seconds: float = 15.0) ->
         F.col("b.bids").alias("bids"),
         F.col("b.asks").alias("asks"),
     )
+
+
+# DuckDB reference pieces: numeric sides of stored books, best level first.
+_SORTED_SIDES_SQL = """
+SELECT exchange, symbol, ts,
+       list_sort(list_filter(list_transform(bid, lambda x: {'price': TRY_CAST(x.price AS DOUBLE), 'size': x.size}),
+                             lambda x: x.price IS NOT NULL AND NOT isnan(x.price)), 'DESC') AS bids,
+       list_sort(list_filter(list_transform(ask, lambda x: {'price': TRY_CAST(x.price AS DOUBLE), 'size': x.size}),
+                             lambda x: x.price IS NOT NULL AND NOT isnan(x.price)), 'ASC') AS asks
+FROM book_snaps
+"""
+
+_SIDES_SQL = """
+SELECT exchange, symbol, ts, 'bid' AS side, bids AS lv FROM (""" + _SORTED_SIDES_SQL + """)
+UNION ALL
+SELECT exchange, symbol, ts, 'ask' AS side, asks AS lv FROM (""" + _SORTED_SIDES_SQL + """)
+"""
+
+# DuckDB reference: two side rows per stored book with parallel arrays.
+SIDE_ARRAYS_SQL = """
+SELECT ts, exchange, symbol, side, list_transform(lv, lambda x: x.price) AS price, list_transform(lv, lambda x: x.size) AS qty
+FROM (""" + _SIDES_SQL + """)
+"""
+
+# DuckDB reference: the best 2,000 levels per side.
+BOOK_DEPTH_CAP_SQL = """
+SELECT exchange, symbol, ts, bids[1:2000] AS bids, asks[1:2000] AS asks FROM (""" + _SORTED_SIDES_SQL + """)
+"""
+
+# DuckDB reference: running size and notional per level.
+CUMULATIVE_DEPTH_SQL = """
+SELECT exchange, symbol, ts, side, level::INT AS level, lv.price AS price, lv.size AS size,
+       sum(lv.size) OVER w AS cum_size, sum(lv.price * lv.size) OVER w AS cum_notional
+FROM (SELECT exchange, symbol, ts, side, unnest(lv) AS lv, generate_subscripts(lv, 1) AS level, row_number() OVER () AS book
+      FROM (""" + _SIDES_SQL + """))
+WINDOW w AS (PARTITION BY book ORDER BY level ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def _fill_sql(levels: str, targets: list[float], weight: str) -> str:
+    w = "y.price * y.size" if weight == "notional" else "y.size"
+    values = ", ".join(f"({float(q)!r})" for q in targets)
+    return f"""
+WITH sides AS (SELECT exchange, symbol, ts, side, {levels} AS lv FROM ({_SIDES_SQL})),
+cum AS (SELECT *, list_transform(lv, lambda x, i: list_sum(list_transform(lv[1:i], lambda y: {w}))) AS c FROM sides),
+t AS (SELECT * FROM cum, (VALUES {values}) q(target))
+SELECT exchange, symbol, ts, side, target, lv[1].price AS best_price,
+       CASE WHEN coalesce(c[-1], 0) >= target
+            THEN list_sum(list_transform(lv, lambda x, i: x.price * (least(c[i], target) - least(coalesce(c[i - 1], 0), target)))) / target
+       END AS fill_price
+FROM t
+"""
+
+
+# DuckDB reference: notional-weighted fills for 1k, 10k, 100k and 250k with slippage.
+FILL_PRICE_NOTIONAL_SQL = """
+SELECT *, (fill_price / best_price - 1) * 10000 AS slippage_bps FROM (""" + _fill_sql("lv", list(LIQUIDITY_TARGETS.values()), "notional") + """)
+"""
+
+# DuckDB reference: the slippage curve over the best 200 levels, fillable sizes only.
+SLIPPAGE_CURVE_SQL = """
+SELECT ts, to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 1000000) AS ts_bin, exchange, symbol, side,
+       CASE WHEN side = 'bid' THEN -target ELSE target END AS order_size, best_price, fill_price,
+       (fill_price / best_price - 1) * 10000 AS slippage
+FROM (""" + _fill_sql("lv[1:200]", SLIPPAGE_TARGETS, "notional") + """) WHERE fill_price IS NOT NULL
+"""
+
+# DuckDB reference: selling base quantities into the best five bids.
+FILL_PRICE_QUANTITY_SQL = """
+SELECT exchange, symbol, ts, best_price AS best_bid, best_bid_size, target AS base_qty, fill_price FROM (
+  SELECT f.*, s.bids[1].size AS best_bid_size
+  FROM (""" + _fill_sql("lv[1:5]", BASE_QUANTITIES, "quantity") + """) f
+  JOIN (SELECT DISTINCT exchange, symbol, ts, bids FROM (""" + _SORTED_SIDES_SQL + """)) s USING (exchange, symbol, ts)
+  WHERE f.side = 'bid')
+"""
