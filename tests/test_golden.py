@@ -21,7 +21,7 @@ from tidemark.sources.feed import parse_feed
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 4, 1, 2, 0, 0, tzinfo=UTC)
 
-# The sample bid side from the original fill-price helper's documentation: ten levels, 42.91 down to 42.82.
+# A sample bid side: ten levels from 42.91 down to 42.82, total notional 121,884.494167.
 DOC_BIDS = [
     ("42.91", 153.69181091), ("42.9", 167.92181091), ("42.89", 202.69155819), ("42.88", 356.522461),
     ("42.87", 374.43279876), ("42.86", 1080.50800728), ("42.85", 165.1544641), ("42.84", 250.0),

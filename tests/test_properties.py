@@ -10,7 +10,11 @@ from tests.compare import assert_frames_equal
 from tidemark.functions.books import fill_prices
 from tidemark.operators import candles as C
 from tidemark.operators.asof import asof_join
-from tidemark.schemas import TRADE_TICKS
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tidemark.schemas import TRADE_TICKS as _TICKS
+
+TRADE_TICKS = StructType(list(_TICKS.fields))
 
 T0 = dt.datetime(2026, 4, 1, 0, 0, tzinfo=dt.timezone.utc)
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -29,20 +33,19 @@ trade_rows = st.lists(
 )
 
 
-def _frame(spark, rows):
+def _frame(spark, rows, with_label: bool = False):
     out = []
-    for i, (sec, price, size, side, tid, _label) in enumerate(rows):
+    for i, (sec, price, size, side, tid, label) in enumerate(rows):
         ts = T0 + dt.timedelta(seconds=sec)
-        out.append(("S", ts, sec * 1_000_000_000, "V", side, size, price, tid, i))
-    return spark.createDataFrame(out, TRADE_TICKS)
+        out.append(("S", ts, sec * 1_000_000_000, "V", side, size, price, tid, i) + ((label,) if with_label else ()))
+    schema = StructType(list(TRADE_TICKS.fields) + [StructField("lab", IntegerType())]) if with_label else TRADE_TICKS
+    return spark.createDataFrame(out, schema)
 
 
 @SETTINGS
 @given(rows=trade_rows)
 def test_minute_partials_merge_for_any_split(spark, rows):
-    t = _frame(spark, rows).withColumn("label", F.lit(0))
-    labels = spark.createDataFrame([(i, lab) for i, (*_, lab) in enumerate(rows)], "kafka_offset long, lab int")
-    t = t.drop("label").join(labels, "kafka_offset")
+    t = _frame(spark, rows, with_label=True)
     parts = None
     for lab in range(3):
         p = C.candle_partials(t.filter(F.col("lab") == lab), C.HISTORY_ORDER, 60.0, "sell")

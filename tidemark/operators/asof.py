@@ -51,7 +51,7 @@ def asof_join(
     )
 
     # Inside a bucket: right rows sort before left rows at the same time.
-    tagged_r = r.select(*by, "_b", "_t", F.lit(0).alias("_kind"), "_k", "_v", *[F.lit(None).alias(c) for c in []])
+    tagged_r = r.select(*by, "_b", "_t", F.lit(0).alias("_kind"), "_k", "_v")
     left_struct = F.struct(*[F.col(c) for c in lcols]).alias("_row")
     tagged_l = l.select(*by, "_b", "_t", F.lit(1).alias("_kind"), F.lit(None).cast(r.schema["_k"].dataType).alias("_k"),
                         F.lit(None).cast(r.schema["_v"].dataType).alias("_v"), left_struct)

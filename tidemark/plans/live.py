@@ -14,13 +14,21 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tidemark.operators import books as B
 from tidemark.operators import candles as C
+from tidemark.operators import feed as FD
 from tidemark.plans import defaults as D
 from tidemark.schemas import INGESTED_TRADE
 from tidemark.session import run_folder
 from tidemark.sources import wire as W
+from tidemark.sources.feed import parse_feed
 from tidemark.sources.tables import read_table, stream_table
+from tidemark.storage.history import freeze
 from tidemark.streaming import books as SB
+from tidemark.streaming import feed_state as FS
 from tidemark.streaming import ring as R
+from tidemark.streaming.asof import OUT as ASOF_OUT
+from tidemark.streaming.asof import asof_stream
+from tidemark.streaming.bins import BinPublisher
+from tidemark.streaming.heartbeat import beat, heartbeat_stream
 from tidemark.streaming.ingest import (
     IngestPaths,
     distinct_stream,
@@ -286,7 +294,6 @@ def refreshed_recent_ticks(
 
 def _feed_query(spark, root, job, folder, max_files, build, sink: str = "versions"):
     """Run a keyed-state feed job; ``build`` maps the parsed feed stream to output rows."""
-    from tidemark.sources.feed import parse_feed
 
     paths = _paths(spark, job, folder)
     out = build(parse_feed(_src(spark, root, "feed_msgs", max_files)))
@@ -301,7 +308,6 @@ def _feed_query(spark, root, job, folder, max_files, build, sink: str = "version
 
 def live_sequence_check(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per-product sequence check of the feed stream; last sequence kept in the state store."""
-    from tidemark.streaming import feed_state as FS
 
     paths = _feed_query(spark, root, "live_sequence_check", folder, max_files, FS.sequence_stream)
     return read_append(spark, paths.derived, FS.SEQ_OUT).select("recv_id", "product_id", "type", "sequence", "status")
@@ -309,7 +315,6 @@ def live_sequence_check(spark: SparkSession, root: str, folder: str | None = Non
 
 def live_l2_rebuild_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Price-level books per product maintained in the state store; each second's book."""
-    from tidemark.streaming import feed_state as FS
 
     paths = _feed_query(spark, root, "live_l2_rebuild_stream", folder, max_files, FS.l2_stream)
     latest = read_latest(spark, paths.derived, ["product_id", "ts_bin"], FS.L2_OUT)
@@ -318,7 +323,6 @@ def live_l2_rebuild_stream(spark: SparkSession, root: str, folder: str | None =
 
 def live_l3_rebuild_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Order-by-order books per product maintained in the state store; resting orders at the end."""
-    from tidemark.streaming import feed_state as FS
 
     paths = _feed_query(spark, root, "live_l3_rebuild_stream", folder, max_files, FS.l3_stream)
     latest = read_latest(spark, paths.derived, ["product_id"], FS.L3_OUT)
@@ -328,9 +332,6 @@ def live_l3_rebuild_stream(spark: SparkSession, root: str, folder: str | None =
 def feed_trade_publish(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
                        venue: str = D.FEED_VENUE) -> DataFrame:
     """Feed executions (status 'ok') as trade-topic messages written to a folder sink."""
-    from tidemark.operators import feed as FD
-    from tidemark.sources.feed import parse_feed
-    from tidemark.streaming import feed_state as FS
 
     def build(parsed: DataFrame) -> DataFrame:
         statuses = FS.sequence_stream(parsed).withColumn("source", F.lit("ws")).drop("product_id")
@@ -344,7 +345,6 @@ def feed_trade_publish(spark: SparkSession, root: str, folder: str | None = None
 def feed_book_publish(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
                       venue: str = D.FEED_VENUE) -> DataFrame:
     """The rebuilt L2 book after every level-two message, as book-topic messages in a folder sink."""
-    from tidemark.streaming import feed_state as FS
 
     paths = _feed_query(spark, root, "feed_book_publish", folder, max_files,
                         lambda p: FS.book_publish_stream(p, venue), sink="files")
@@ -381,7 +381,6 @@ def topics_good_books(spark: SparkSession, root: str) -> DataFrame:
 def history_snapshot_freeze(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
                             cutoff=D.FREEZE_CUTOFF) -> DataFrame:
     """Ingest the trade stream, then freeze what had arrived by ``cutoff`` as a static table."""
-    from tidemark.storage.history import freeze
 
     paths = _paths(spark, "history_snapshot_freeze", folder)
     run_until_drained(start_trade_ingest(_src(spark, root, "trade_wire", max_files), paths))
@@ -399,7 +398,6 @@ def _drain_then_beat(spark: SparkSession, start, beats_folder: str, final: bool
     own clock; for a replay it declares the recording finished, so only the
     run that consumes the last file should send it.
     """
-    from tidemark.streaming.heartbeat import beat
 
     run_until_drained(start())
     if final:
@@ -410,8 +408,6 @@ def _drain_then_beat(spark: SparkSession, start, beats_folder: str, final: bool
 def live_published_bins(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
                         final: bool = True) -> DataFrame:
     """Five-second bins of the trade stream, published only when complete; idle feeds flush."""
-    from tidemark.streaming.bins import BinPublisher
-    from tidemark.streaming.heartbeat import heartbeat_stream
 
     paths = _paths(spark, "live_published_bins", folder)
     publisher = BinPublisher(spark, f"{paths.root}/bins")
@@ -446,8 +442,6 @@ def live_published_bins(spark: SparkSession, root: str, folder: str | None = Non
 def live_asof_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
                      delay: str = "15 minutes", final: bool = True) -> DataFrame:
     """Trade stream joined as-of to the book stream per symbol, final once the watermark passes."""
-    from tidemark.streaming.asof import OUT, asof_stream
-    from tidemark.streaming.heartbeat import heartbeat_stream
 
     paths = _paths(spark, "live_asof_stream", folder)
     beats_folder = f"{paths.root}/beats"
@@ -463,5 +457,5 @@ def live_asof_stream(spark: SparkSession, root: str, folder: str | None = None,
         )
 
     _drain_then_beat(spark, start, beats_folder, final)
-    schema = StructType(list(OUT.fields) + [StructField(c, DoubleType()) for c in ("mid", "spread", "spread_bps")])
+    schema = StructType(list(ASOF_OUT.fields) + [StructField(c, DoubleType()) for c in ("mid", "spread", "spread_bps")])
     return read_append(spark, paths.derived, schema).dropDuplicates(["kafka_partition", "kafka_offset"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,15 +56,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can address a local folder."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def materialize(df):
     """Write an intermediate once to the shared checkpoint folder and cut its lineage.
 
