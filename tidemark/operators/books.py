@@ -540,3 +540,113 @@ SELECT exchange, symbol, ts, best_price AS best_bid, best_bid_size, target AS ba
   JOIN (SELECT DISTINCT exchange, symbol, ts, bids FROM (""" + _SORTED_SIDES_SQL + """)) s USING (exchange, symbol, ts)
   WHERE f.side = 'bid')
 """
+
+
+# DuckDB reference: last-arrived good book per venue, symbol and second ({good} is the good-books query).
+SAMPLED_BOOKS_SQL_TEMPLATE = """
+WITH g AS ({good}),
+p AS (
+  SELECT exchange, symbol, to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 1000000) AS ts_bin,
+         arg_max({{'ts': ts, 'bids': bids, 'asks': asks}}, (kafka_ts, kafka_partition, kafka_offset)) AS r
+  FROM g GROUP BY ALL)
+SELECT exchange, symbol, ts_bin, r.ts AS ts, r.bids AS bids, r.asks AS asks FROM p
+"""
+
+# DuckDB reference: the depth ladder of sampled books, bid levels negative.
+DEPTH_LADDER_SQL_TEMPLATE = """
+WITH s AS ({sampled}),
+l AS (
+  SELECT ts, ts_bin, exchange, symbol, 'bid' AS side, bids[1:5] AS lv, -1 AS sign FROM s
+  UNION ALL
+  SELECT ts, ts_bin, exchange, symbol, 'ask' AS side, asks[1:5] AS lv, 1 AS sign FROM s)
+SELECT ts, ts_bin, exchange, symbol, side, (sign * generate_subscripts(lv, 1))::INT AS level,
+       unnest(lv).price AS price, unnest(lv).size AS size
+FROM l
+"""
+
+# DuckDB reference: the wide liquidity table of sampled books.
+LIQUIDITY_SQL_TEMPLATE = """
+WITH s AS ({sampled}),
+c AS (
+  SELECT *,
+         list_transform(bids, lambda x, i: list_sum(list_transform(bids[1:i], lambda y: y.price * y.size))) AS cb,
+         list_transform(asks, lambda x, i: list_sum(list_transform(asks[1:i], lambda y: y.price * y.size))) AS ca
+  FROM s),
+f AS (
+  SELECT ts_bin, exchange, symbol, bids[1].price AS best_bid, asks[1].price AS best_ask,
+         (bids[1].price + asks[1].price) / 2 AS mid,
+         {fills}
+  FROM c)
+SELECT ts_bin, exchange, symbol, best_bid, best_ask, mid,
+       {cols}
+FROM f
+"""
+
+
+def liquidity_sql(good_books_sql: str) -> str:
+    """DuckDB reference for the liquidity table over sampled good books."""
+    fills = []
+    for side, lv, cum in (("bid", "bids", "cb"), ("ask", "asks", "ca")):
+        for x, q in LIQUIDITY_TARGETS.items():
+            fills.append(
+                f"CASE WHEN coalesce({cum}[-1], 0) >= {q!r} THEN list_sum(list_transform({lv}, lambda x, i: x.price * "
+                f"(least({cum}[i], {q!r}) - least(coalesce({cum}[i - 1], 0), {q!r})))) / {q!r} END AS {side}_{x}"
+            )
+    cols = (
+        [f"bid_{x}" for x in LIQUIDITY_TARGETS]
+        + [f"(bid_{x} / best_bid - 1) * 10000 AS bid_slippage_{x}" for x in LIQUIDITY_TARGETS]
+        + [f"ask_{x}" for x in LIQUIDITY_TARGETS]
+        + [f"(ask_{x} / best_ask - 1) * 10000 AS ask_slippage_{x}" for x in LIQUIDITY_TARGETS]
+        + ["CASE WHEN mid = 0 THEN NULL ELSE (best_ask - best_bid) / mid * 10000 END AS spread_bps"]
+        + [f"CASE WHEN mid = 0 THEN NULL ELSE (ask_{x} - bid_{x}) / mid * 10000 END AS spread_{x}_bps" for x in LIQUIDITY_TARGETS]
+    )
+    sampled = SAMPLED_BOOKS_SQL_TEMPLATE.format(good=good_books_sql)
+    return LIQUIDITY_SQL_TEMPLATE.format(sampled=sampled, fills=",\n         ".join(fills), cols=",\n       ".join(cols))
+
+
+# DuckDB reference: one-second books with the latest event time (ties: latest arrival).
+SECOND_BOOKS_SQL_TEMPLATE = """
+WITH g AS ({good})
+SELECT exchange, symbol, ts_bin, r.ts AS ts, r.bids AS bids, r.asks AS asks FROM (
+  SELECT exchange, symbol, to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 1000000) AS ts_bin,
+         arg_max({{'ts': ts, 'bids': bids, 'asks': asks}}, (ts_ns, kafka_ts, kafka_partition, kafka_offset)) AS r
+  FROM g GROUP BY ALL)
+"""
+
+# DuckDB reference: newest book per venue and symbol of the 15 seconds before 03:00.
+LATEST_BOOK_SQL_TEMPLATE = """
+WITH g AS ({good})
+SELECT exchange, symbol, r.ts_ns AS ts_latest, (epoch_us(r.ts) - epoch_us(r.ts) % 1000000) * 1000 AS ts_1sec,
+       r.bids AS bids, r.asks AS asks FROM (
+  SELECT exchange, symbol, arg_max({{'ts_ns': ts_ns, 'ts': ts, 'bids': bids, 'asks': asks}}, (ts_ns, kafka_ts, kafka_partition, kafka_offset)) AS r
+  FROM g WHERE ts >= TIMESTAMPTZ '2026-04-01 02:59:45+00' GROUP BY ALL)
+"""
+
+# DuckDB reference: two side rows per good book record, keyed by topic coordinates.
+RECORD_SIDE_ARRAYS_SQL_TEMPLATE = """
+WITH g AS ({good})
+SELECT kafka_partition, kafka_offset, ts, exchange, symbol, 'bid' AS side,
+       list_transform(bids, lambda x: x.price) AS price, list_transform(bids, lambda x: x.size) AS qty FROM g
+UNION ALL
+SELECT kafka_partition, kafka_offset, ts, exchange, symbol, 'ask' AS side,
+       list_transform(asks, lambda x: x.price) AS price, list_transform(asks, lambda x: x.size) AS qty FROM g
+"""
+
+# DuckDB reference: last-arrived book per symbol and second, venues pooled.
+SAMPLED_BY_SYMBOL_SQL_TEMPLATE = """
+WITH g AS ({good})
+SELECT r.exchange AS exchange, symbol, ts_bin, r.ts AS ts, r.bids AS bids, r.asks AS asks FROM (
+  SELECT symbol, to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 1000000) AS ts_bin,
+         arg_max({{'exchange': exchange, 'ts': ts, 'bids': bids, 'asks': asks}}, (kafka_ts, kafka_partition, kafka_offset)) AS r
+  FROM g GROUP BY ALL)
+"""
+
+# DuckDB reference: last-arrived book per venue, symbol and UTC second of the day.
+SAMPLED_CYCLIC_SQL_TEMPLATE = """
+WITH g AS ({good})
+SELECT exchange, symbol, to_timestamp(0) + to_microseconds(epoch_us(r.ts) - epoch_us(r.ts) % 1000000) AS ts_bin,
+       r.ts AS ts, r.bids AS bids, r.asks AS asks FROM (
+  SELECT exchange, symbol, CAST(epoch(ts) AS BIGINT) % 86400 AS sod,
+         arg_max({{'ts': ts, 'bids': bids, 'asks': asks}}, (kafka_ts, kafka_partition, kafka_offset)) AS r
+  FROM g GROUP BY ALL)
+"""

@@ -240,3 +240,59 @@ SELECT kafka_partition, kafka_offset, kafka_ts, value, reason FROM (""" + TRADE_
 TRADE_INGEST_SQL = """
 SELECT * EXCLUDE (kafka_ts) FROM (""" + GOOD_TRADES_SQL + """)
 """
+
+
+# DuckDB reference: each distinct book record, classified, with numerically sorted sides when good.
+BOOK_RECORDS_SQL = """
+WITH d AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM book_wire),
+v AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS jv FROM d),
+c AS (SELECT *, CASE WHEN jv IS NULL THEN NULL WHEN json_type(jv) = 'OBJECT' THEN jv END AS j FROM v),
+s AS (
+  SELECT *,
+         CASE WHEN coalesce(json_type(j, '$.bid') = 'OBJECT', false) THEN json_extract(j, '$.bid') END AS b,
+         CASE WHEN coalesce(json_type(j, '$.ask') = 'OBJECT', false) THEN json_extract(j, '$.ask') END AS a
+  FROM c),
+k AS (
+  SELECT *,
+         b IS NOT NULL AND coalesce(list_bool_and(list_transform(json_keys(b), lambda x:
+             TRY_CAST(x AS DOUBLE) IS NOT NULL AND json_type(b, '$."' || x || '"') IN ('DOUBLE', 'BIGINT', 'UBIGINT'))), true) AS bid_ok,
+         a IS NOT NULL AND coalesce(list_bool_and(list_transform(json_keys(a), lambda x:
+             TRY_CAST(x AS DOUBLE) IS NOT NULL AND json_type(a, '$."' || x || '"') IN ('DOUBLE', 'BIGINT', 'UBIGINT'))), true) AS ask_ok
+  FROM s),
+t AS (
+  SELECT *,
+         CASE WHEN j IS NULL THEN 'malformed'
+              WHEN coalesce(json_type(j, '$.exchange') = 'VARCHAR', false)
+               AND coalesce(json_type(j, '$.symbol') = 'VARCHAR', false)
+               AND coalesce(json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT'), false)
+               AND bid_ok AND ask_ok THEN NULL
+              ELSE 'bad_field' END AS reason
+  FROM k)
+SELECT * EXCLUDE (jv) FROM t
+"""
+
+# DuckDB reference: the good books of the topic, as the book ingest appends them.
+GOOD_BOOKS_SQL = """
+WITH r AS (""" + BOOK_RECORDS_SQL + """)
+SELECT json_extract_string(j, '$.exchange') AS exchange,
+       json_extract_string(j, '$.symbol') AS symbol,
+       to_timestamp(0) + to_microseconds(CAST(json_extract(j, '$.ts') AS BIGINT) // 1000) AS ts,
+       CAST(json_extract(j, '$.ts') AS BIGINT) AS ts_ns,
+       list_sort(list_transform(json_keys(b), lambda x: {'price': CAST(x AS DOUBLE), 'size': CAST(json_extract(b, '$."' || x || '"') AS DOUBLE)}), 'DESC') AS bids,
+       list_sort(list_transform(json_keys(a), lambda x: {'price': CAST(x AS DOUBLE), 'size': CAST(json_extract(a, '$."' || x || '"') AS DOUBLE)}), 'ASC') AS asks,
+       kafka_partition, kafka_offset,
+       CAST(year(to_timestamp(0) + to_microseconds(CAST(json_extract(j, '$.ts') AS BIGINT) // 1000)) * 100
+          + month(to_timestamp(0) + to_microseconds(CAST(json_extract(j, '$.ts') AS BIGINT) // 1000)) AS INTEGER) AS yyyymm,
+       kafka_ts
+FROM r WHERE reason IS NULL
+"""
+
+# DuckDB reference: rejected book records with their reason.
+BOOK_QUARANTINE_SQL = """
+SELECT kafka_partition, kafka_offset, kafka_ts, value, reason FROM (""" + BOOK_RECORDS_SQL + """) WHERE reason IS NOT NULL
+"""
+
+# DuckDB reference: the ingested book history.
+BOOK_INGEST_SQL = """
+SELECT * EXCLUDE (kafka_ts) FROM (""" + GOOD_BOOKS_SQL + """)
+"""
