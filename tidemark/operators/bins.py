@@ -48,3 +48,15 @@ SELECT to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 5000000)
        max(ts) AS ts_last, sum(size) AS total_size
 FROM g GROUP BY 1
 """
+
+# DuckDB reference: bins complete at 03:00 ({good} is the good-trades query).
+PUBLISHED_BINS_SQL_TEMPLATE = """
+WITH g AS (SELECT * FROM ({good}) WHERE kafka_ts <= TIMESTAMPTZ '2026-04-01 03:00:00+00'),
+b AS (SELECT to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 5000000) AS ts_bin,
+             max(ts) AS ts_last, sum(size) AS total_size FROM g GROUP BY 1),
+l AS (SELECT to_timestamp(0) + to_microseconds(epoch_us(t) - epoch_us(t) % 5000000) AS last_bin
+      FROM (SELECT arg_max(ts, (kafka_ts, kafka_partition, kafka_offset)) AS t FROM g))
+SELECT ts_bin, ts_last, total_size, last_bin, TIMESTAMPTZ '2026-04-01 03:00:00+00' AS as_of
+FROM b, l
+WHERE ts_bin < last_bin OR last_bin < TIMESTAMPTZ '2026-04-01 02:59:55+00'
+"""

@@ -122,3 +122,27 @@ def book_sampler_by_symbol(spark: SparkSession, root: str) -> DataFrame:
 def book_sampler_cyclic(spark: SparkSession, root: str) -> DataFrame:
     """Last-arrived book per venue, symbol and second of the UTC day."""
     return book_sampler(spark, root, cyclic=True)
+
+
+# DuckDB reference: good trades with the latest good book of their symbol at or before them.
+TRADE_BOOK_ASOF_SQL_TEMPLATE = """
+WITH t AS ({good}),
+b AS ({good_books}),
+u AS (
+  SELECT symbol, ts, 1 AS kind, kafka_ts, kafka_partition, kafka_offset, exchange, price, size, NULL AS q FROM t
+  UNION ALL
+  SELECT symbol, ts, 0 AS kind, kafka_ts, kafka_partition, kafka_offset, exchange, NULL, NULL,
+         {{'quote_ts': ts, 'quote_exchange': exchange, 'bid': bids[1].price, 'ask': asks[1].price,
+          'bid_size': bids[1].size, 'ask_size': asks[1].size}} AS q FROM b),
+m AS (
+  SELECT *, last_value(q IGNORE NULLS) OVER (
+    PARTITION BY symbol ORDER BY ts, kind, kafka_ts, kafka_partition, kafka_offset
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS qq
+  FROM u)
+SELECT kafka_partition, kafka_offset, symbol, ts, exchange, price, size,
+       qq.quote_ts AS quote_ts, qq.quote_exchange AS quote_exchange, qq.bid AS bid, qq.ask AS ask,
+       qq.bid_size AS bid_size, qq.ask_size AS ask_size,
+       (qq.bid + qq.ask) / 2 AS mid, qq.ask - qq.bid AS spread,
+       CASE WHEN (qq.bid + qq.ask) / 2 = 0 THEN NULL ELSE (qq.ask - qq.bid) / ((qq.bid + qq.ask) / 2) * 10000 END AS spread_bps
+FROM m WHERE kind = 1
+"""

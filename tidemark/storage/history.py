@@ -121,3 +121,19 @@ def _escape(value: str) -> str:
     """Escape a partition value the way Spark names partition folders."""
     specials = set('"#%\'*/:=?\\\x7f{[]^')
     return "".join(f"%{ord(c):02X}" if c in specials or ord(c) < 0x20 else c for c in value)
+
+
+# DuckDB reference: stored books younger than one hour before 03:00.
+RETENTION_SQL = "SELECT * FROM book_snaps WHERE ts > TIMESTAMPTZ '2026-04-01 02:00:00+00'"
+
+# DuckDB reference: one symbol's trades followed from the growing folder.
+FOLLOW_SQL = "SELECT * FROM trade_ticks WHERE symbol = 'KOZEL-USD'"
+
+# DuckDB reference: the symbol folder after replacing the batch's symbols ({good} is the good-trades query).
+REPLACE_SQL_TEMPLATE = """
+WITH g AS ({good}),
+b AS (SELECT symbol, ts, ts_ns, exchange, side, size, price, trade_id, kafka_offset FROM g
+      WHERE symbol IN ('KOZEL-USD', 'RUPAX-USD'))
+SELECT * FROM trade_ticks WHERE symbol NOT IN (SELECT DISTINCT symbol FROM b)
+UNION ALL SELECT * FROM b
+"""

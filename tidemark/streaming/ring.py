@@ -145,3 +145,12 @@ SELECT symbol,
        max(ts) AS ts_last
 FROM g GROUP BY ALL
 """
+
+# DuckDB reference: one symbol's 1,000 newest good trades, oldest first.
+RECENT_TICKS_SQL_TEMPLATE = """
+WITH g AS ({good}),
+t AS (SELECT * FROM g WHERE symbol = 'KOZEL-USD' ORDER BY ts_ns DESC, kafka_partition DESC, kafka_offset DESC LIMIT 1000)
+SELECT symbol, ts, exchange, side, size, price, trade_id, kafka_partition, kafka_offset,
+       (row_number() OVER (ORDER BY ts_ns, kafka_partition, kafka_offset) - 1)::BIGINT AS pos
+FROM t
+"""
