@@ -46,10 +46,7 @@ def hour_key(ts_col: str = "ts"):
 def append_hourly(books: DataFrame, path: str, sort_by: Sequence[str] = ("symbol", "exchange", "ts")) -> None:
     """Append books to a store partitioned by UTC hour, sorted within each partition."""
     out = books.withColumn(HOUR, hour_key("ts"))
-    (
-        out.repartition(HOUR).sortWithinPartitions(*sort_by)
-        .write.mode("append").partitionBy(HOUR).parquet(path)
-    )
+    out.sortWithinPartitions(HOUR, *sort_by).write.mode("append").partitionBy(HOUR).parquet(path)
 
 
 def read_hourly(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -87,7 +84,7 @@ def purge_expired(spark: SparkSession, path: str, schema: StructType, as_of: dt.
 def replace_partitions(batch: DataFrame, path: str, column: str) -> None:
     """Replace exactly the ``column`` partitions present in ``batch``; others stay as they are."""
     (
-        batch.repartition(column)
+        batch.sortWithinPartitions(column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

@@ -20,12 +20,16 @@ BATCH = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch under its batch id, replacing a previous attempt."""
+    """Write one micro-batch under its batch id, replacing a previous attempt.
+
+    With ``sort_by`` every file is sorted by those columns inside its
+    partition. Rows are not reshuffled for it, so a large month or a hot key
+    is still written by all tasks in parallel.
+    """
     out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
     parts = [*partition_by, BATCH]
     if sort_by:
-        out = out.repartition(*[F.col(c) for c in partition_by]) if partition_by else out
-        out = out.sortWithinPartitions(*sort_by)
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
