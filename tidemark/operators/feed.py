@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timebins import floor_ts, ns_from_ts, second_bin
 from tidemark.operators.positions import positions, running
 from tidemark.session import materialize
-from tidemark.sources.feed import decimal_text, iso_time, parse_feed, text
+from tidemark.sources.feed import FEED_PARSED_SQL, decimal_text, iso_time, parse_feed, text
 from tidemark.sources.wire import trade_message
 
 RECV_BUCKET = 100_000
@@ -409,3 +409,57 @@ def l3_level_totals(orders: DataFrame) -> DataFrame:
     return orders.groupBy("product_id", "side", "price").agg(
         F.sum("size").alias("total_size"), F.count(F.lit(1)).alias("num_orders")
     )
+
+
+# DuckDB reference: per-product sequence statuses with their messages.
+SEQUENCE_STATUS_SQL = """
+WITH c AS (SELECT * FROM (""" + FEED_PARSED_SQL + """)
+           WHERE j IS NOT NULL AND product_id IS NOT NULL AND sequence IS NOT NULL AND (is_rest OR source = 'ws')),
+e AS (SELECT *, sum(is_rest::INT) OVER (PARTITION BY product_id ORDER BY recv_id ROWS UNBOUNDED PRECEDING) AS epoch FROM c),
+l AS (SELECT *, max(sequence) OVER (PARTITION BY product_id, epoch ORDER BY recv_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_seq FROM e),
+r AS (SELECT *, CASE WHEN is_rest THEN 'snapshot' WHEN epoch = 0 THEN 'before_snapshot'
+                     WHEN sequence <= last_seq THEN 'stale' WHEN sequence > last_seq + 1 THEN 'gap' ELSE 'ok' END AS raw
+      FROM l),
+g AS (SELECT *, min(CASE WHEN raw = 'gap' THEN recv_id END) OVER (PARTITION BY product_id, epoch) AS first_gap FROM r)
+SELECT *, CASE WHEN NOT is_rest AND first_gap IS NOT NULL AND recv_id > first_gap THEN 'before_snapshot' ELSE raw END AS status
+FROM g
+"""
+
+SEQUENCE_CHECK_SQL = """
+SELECT recv_id, product_id, CASE WHEN is_rest THEN NULL ELSE type END AS type, sequence, status
+FROM (""" + SEQUENCE_STATUS_SQL + """)
+"""
+
+# DuckDB reference: 'ok' executions as taker-side trades.
+FEED_TRADES_SQL = """
+SELECT recv_id, 'NORVEX' AS exchange, product_id AS symbol,
+       CASE WHEN json_extract_string(j, '$.side') = 'buy' THEN 'sell' ELSE 'buy' END AS side,
+       TRY_CAST(json_extract_string(j, '$.size') AS DOUBLE) AS size,
+       TRY_CAST(json_extract_string(j, '$.price') AS DOUBLE) AS price,
+       TRY_CAST(json_extract_string(j, '$.trade_id') AS BIGINT) AS trade_id,
+       CASE WHEN t IS NULL OR epoch_us(t) = 0 THEN receipt_ts ELSE t END AS ts,
+       json_extract_string(j, '$.maker_order_id') AS maker_order_id,
+       json_extract_string(j, '$.taker_order_id') AS taker_order_id
+FROM (SELECT *, TRY_CAST(nullif(json_extract_string(j, '$.time'), '') AS TIMESTAMPTZ) AS t FROM (""" + SEQUENCE_STATUS_SQL + """))
+WHERE status = 'ok' AND type IN ('match', 'last_match')
+"""
+
+# DuckDB reference: the taker's order type from its latest 'received' with no 'done' in between.
+TRADE_ORDER_TYPE_SQL = """
+WITH s AS (""" + SEQUENCE_STATUS_SQL + """),
+tr AS (SELECT recv_id, TRY_CAST(json_extract_string(j, '$.trade_id') AS BIGINT) AS trade_id,
+              json_extract_string(j, '$.taker_order_id') AS oid FROM s
+       WHERE status = 'ok' AND type IN ('match', 'last_match')),
+mk AS (SELECT recv_id, json_extract_string(j, '$.order_id') AS oid, type AS kind,
+              json_extract_string(j, '$.order_type') AS order_type FROM s
+       WHERE status = 'ok' AND type IN ('received', 'done')),
+u AS (SELECT recv_id, oid, NULL AS trade_id, kind, order_type, false AS is_trade FROM mk
+      UNION ALL SELECT recv_id, oid, trade_id, NULL, NULL, true FROM tr),
+w AS (SELECT *, last_value(CASE WHEN NOT is_trade THEN {'kind': kind, 'order_type': order_type} END IGNORE NULLS)
+                  OVER (PARTITION BY oid ORDER BY recv_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM u)
+SELECT recv_id, trade_id::BIGINT AS trade_id, oid AS taker_order_id,
+       CASE WHEN prev.kind = 'received' THEN prev.order_type END AS order_type
+FROM w WHERE is_trade
+"""

@@ -67,3 +67,40 @@ def message_router(feed: DataFrame) -> DataFrame:
         "recv_id", "receipt_ts", "kind", "product_id", "sequence",
         F.col("kind").isin(HANDLED_KINDS).alias("handled"),
     )
+
+
+# DuckDB reference: feed messages parsed as JSON objects, with product and integer sequence.
+FEED_PARSED_SQL = """
+WITH p AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS jv FROM feed_msgs),
+q AS (SELECT *, CASE WHEN jv IS NOT NULL AND json_type(jv) = 'OBJECT' THEN jv END AS j FROM p)
+SELECT recv_id, receipt_ts, source, j,
+       starts_with(source, 'rest:') AS is_rest,
+       CASE WHEN j IS NULL THEN NULL
+            WHEN starts_with(source, 'rest:') THEN nullif(regexp_extract(source, '/products/([^/?]+)', 1), '')
+            ELSE json_extract_string(j, '$.product_id') END AS product_id,
+       CASE WHEN coalesce(json_type(j, '$.sequence') IN ('BIGINT', 'UBIGINT'), false)
+            THEN CAST(json_extract(j, '$.sequence') AS BIGINT) END AS sequence,
+       json_extract_string(j, '$.type') AS type
+FROM q
+"""
+
+# DuckDB reference: every message routed by kind.
+MESSAGE_ROUTER_SQL = """
+SELECT recv_id, receipt_ts,
+       CASE WHEN j IS NULL THEN 'malformed' WHEN is_rest THEN 'rest_book' ELSE coalesce(type, 'untyped') END AS kind,
+       product_id, sequence,
+       (CASE WHEN j IS NULL THEN 'malformed' WHEN is_rest THEN 'rest_book' ELSE coalesce(type, 'untyped') END)
+         IN ('ticker', 'match', 'last_match', 'snapshot', 'l2update', 'open', 'done', 'change', 'received',
+             'activate', 'subscriptions', 'rest_book') AS handled
+FROM (""" + FEED_PARSED_SQL + """)
+"""
+
+# DuckDB reference: ticker messages as quotes.
+TICKER_QUOTES_SQL = """
+SELECT recv_id, product_id AS symbol,
+       TRY_CAST(json_extract_string(j, '$.best_bid') AS DOUBLE) AS best_bid,
+       TRY_CAST(json_extract_string(j, '$.best_ask') AS DOUBLE) AS best_ask,
+       coalesce(TRY_CAST(nullif(json_extract_string(j, '$.time'), '') AS TIMESTAMPTZ), receipt_ts) AS ts,
+       sequence
+FROM (""" + FEED_PARSED_SQL + """) WHERE j IS NOT NULL AND source = 'ws' AND type = 'ticker'
+"""
