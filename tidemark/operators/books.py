@@ -646,7 +646,7 @@ SAMPLED_CYCLIC_SQL_TEMPLATE = """
 WITH g AS ({good})
 SELECT exchange, symbol, to_timestamp(0) + to_microseconds(epoch_us(r.ts) - epoch_us(r.ts) % 1000000) AS ts_bin,
        r.ts AS ts, r.bids AS bids, r.asks AS asks FROM (
-  SELECT exchange, symbol, CAST(epoch(ts) AS BIGINT) % 86400 AS sod,
+  SELECT exchange, symbol, (epoch_us(ts) // 1000000) % 86400 AS sod,
          arg_max({{'ts': ts, 'bids': bids, 'asks': asks}}, (kafka_ts, kafka_partition, kafka_offset)) AS r
   FROM g GROUP BY ALL)
 """
