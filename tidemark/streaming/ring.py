@@ -154,3 +154,35 @@ SELECT symbol, ts, exchange, side, size, price, trade_id, kafka_partition, kafka
        (row_number() OVER (ORDER BY ts_ns, kafka_partition, kafka_offset) - 1)::BIGINT AS pos
 FROM t
 """
+
+# DuckDB reference: every good record 'added', and 'removed' for those not in the final ring.
+CHANGE_FEED_SQL_TEMPLATE = """
+WITH g AS ({good}),
+c AS (SELECT symbol, ts, ts_ns, exchange, side, size, price, trade_id, kafka_partition, kafka_offset, kafka_ts FROM g),
+r AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+  FROM c) WHERE rn <= 5000)
+SELECT *, 'added' AS change FROM c
+UNION ALL
+SELECT *, 'removed' AS change FROM c WHERE (kafka_partition, kafka_offset) NOT IN (SELECT (kafka_partition, kafka_offset) FROM r)
+"""
+
+# DuckDB reference: latest trade per symbol of the stitched table (live first, else history).
+LAST_TRADE_SQL_TEMPLATE = """
+WITH g AS ({good}),
+ring AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+  FROM g) WHERE rn <= 5000),
+cut AS (SELECT min(ts) AS c FROM ring),
+hist AS (SELECT t.* FROM trade_ticks t, cut WHERE t.ts >= TIMESTAMPTZ '2026-04-01 02:00:00+00' AND (c IS NULL OR t.ts < c)),
+live_last AS (SELECT symbol, arg_max({{'ts': ts, 'exchange': exchange, 'side': side, 'size': size, 'price': price, 'trade_id': trade_id}},
+                                     (kafka_ts, kafka_partition, kafka_offset)) AS r, 0::BIGINT AS is_db
+              FROM ring GROUP BY symbol),
+hist_last AS (SELECT symbol, arg_max({{'ts': ts, 'exchange': exchange, 'side': side, 'size': size, 'price': price, 'trade_id': trade_id}},
+                                     (ts, trade_id)) AS r, 1::BIGINT AS is_db
+              FROM hist WHERE symbol NOT IN (SELECT symbol FROM live_last) GROUP BY symbol),
+b AS (SELECT * FROM live_last UNION ALL SELECT * FROM hist_last)
+SELECT symbol, r.ts AS ts, r.exchange AS exchange, r.side AS side, r.size AS size, r.price AS price, r.trade_id AS trade_id,
+       is_db, (row_number() OVER (ORDER BY symbol) - 1)::BIGINT AS pos
+FROM b
+"""
