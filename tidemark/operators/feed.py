@@ -463,3 +463,56 @@ SELECT recv_id, trade_id::BIGINT AS trade_id, oid AS taker_order_id,
        CASE WHEN prev.kind = 'received' THEN prev.order_type END AS order_type
 FROM w WHERE is_trade
 """
+
+
+# DuckDB reference: orders resting at the end, folding each order's events of the last REST epoch.
+L3_ORDERS_SQL = """
+WITH s AS (""" + SEQUENCE_STATUS_SQL + """),
+ep AS (SELECT product_id, epoch, max((status = 'gap')::INT) AS gap FROM s GROUP BY ALL),
+fin AS (SELECT product_id, max(epoch) AS le, arg_max(gap, epoch) AS lg FROM ep GROUP BY product_id),
+cur AS (SELECT s.* FROM s JOIN fin USING (product_id) WHERE epoch = le AND epoch > 0 AND lg = 0),
+rest AS (
+  SELECT product_id, recv_id, side, lv[3] AS order_id, 'add' AS op,
+         TRY_CAST(lv[1] AS DECIMAL(38,18)) AS price, TRY_CAST(lv[2] AS DECIMAL(38,18)) AS size, idx
+  FROM (
+    SELECT product_id, recv_id, 'bid' AS side, unnest(CAST(json_extract(j, '$.bids') AS VARCHAR[][])) AS lv,
+           unnest(generate_series(1, len(CAST(json_extract(j, '$.bids') AS VARCHAR[][])))) AS idx
+    FROM cur WHERE is_rest
+    UNION ALL
+    SELECT product_id, recv_id, 'ask' AS side, unnest(CAST(json_extract(j, '$.asks') AS VARCHAR[][])) AS lv,
+           100000000 + unnest(generate_series(1, len(CAST(json_extract(j, '$.asks') AS VARCHAR[][])))) AS idx
+    FROM cur WHERE is_rest)),
+ok AS (SELECT * FROM cur WHERE status = 'ok'),
+msg AS (
+  SELECT product_id, recv_id, CASE WHEN json_extract_string(j, '$.side') = 'buy' THEN 'bid' ELSE 'ask' END AS side,
+         CASE type WHEN 'match' THEN json_extract_string(j, '$.maker_order_id') ELSE json_extract_string(j, '$.order_id') END AS order_id,
+         CASE type WHEN 'open' THEN 'add' ELSE type END AS op,
+         TRY_CAST(json_extract_string(j, '$.price') AS DECIMAL(38,18)) AS price,
+         TRY_CAST(CASE type WHEN 'open' THEN json_extract_string(j, '$.remaining_size')
+                            WHEN 'match' THEN json_extract_string(j, '$.size')
+                            WHEN 'change' THEN json_extract_string(j, '$.new_size') END AS DECIMAL(38,18)) AS size,
+         0 AS idx
+  FROM ok
+  WHERE type IN ('open', 'match') OR (type IN ('change', 'done') AND json_extract_string(j, '$.price') IS NOT NULL)),
+ev AS (SELECT * FROM rest UNION ALL SELECT * FROM msg),
+per AS (
+  SELECT product_id, order_id,
+         list({'op': op, 'side': side, 'price': price, 'size': size} ORDER BY recv_id, idx) AS evs
+  FROM ev WHERE order_id IS NOT NULL GROUP BY ALL),
+folded AS (
+  SELECT product_id, order_id, list_reduce(evs, lambda acc, e:
+    CASE WHEN e.op = 'add' THEN {'present': true, 'side': e.side, 'price': e.price, 'size': e.size}
+         WHEN acc.present AND e.op = 'match' THEN {'present': acc.size - e.size > 0, 'side': acc.side, 'price': acc.price, 'size': acc.size - e.size}
+         WHEN acc.present AND e.op = 'change' THEN {'present': true, 'side': acc.side, 'price': acc.price, 'size': e.size}
+         WHEN acc.present AND e.op = 'done' THEN {'present': false, 'side': acc.side, 'price': acc.price, 'size': acc.size}
+         ELSE acc END,
+    {'present': false, 'side': NULL::VARCHAR, 'price': NULL::DECIMAL(38,18), 'size': NULL::DECIMAL(38,18)}) AS st
+  FROM per)
+SELECT product_id, order_id, st.side AS side, CAST(st.price AS DOUBLE) AS price, CAST(st.size AS DOUBLE) AS size
+FROM folded WHERE st.present
+"""
+
+# DuckDB reference: resting orders collapsed to price levels.
+L3_LEVELS_SQL = """
+SELECT product_id, side, price, sum(size) AS total_size, count(*)::BIGINT AS num_orders FROM (""" + L3_ORDERS_SQL + """) GROUP BY ALL
+"""
