@@ -516,3 +516,49 @@ FROM folded WHERE st.present
 L3_LEVELS_SQL = """
 SELECT product_id, side, price, sum(size) AS total_size, count(*)::BIGINT AS num_orders FROM (""" + L3_ORDERS_SQL + """) GROUP BY ALL
 """
+
+
+# DuckDB reference: L2 book after the last level-two message of each receipt second,
+# as the latest event of every level at or before that message within its snapshot epoch.
+L2_BOOKS_SQL = """
+WITH p AS (""" + FEED_PARSED_SQL + """),
+m AS (SELECT * FROM p WHERE j IS NOT NULL AND source = 'ws' AND type IN ('snapshot', 'l2update') AND product_id IS NOT NULL),
+e AS (SELECT *, sum((type = 'snapshot')::INT) OVER (PARTITION BY product_id ORDER BY recv_id ROWS UNBOUNDED PRECEDING) AS epoch FROM m),
+em AS (SELECT product_id, date_trunc('second', receipt_ts) AS ts_bin, max(recv_id) AS r FROM e GROUP BY ALL),
+emx AS (SELECT em.*, e.epoch FROM em JOIN e ON e.product_id = em.product_id AND e.recv_id = em.r),
+raw AS (
+  SELECT product_id, epoch, recv_id, 'bid' AS side, false AS is_update,
+         unnest(CAST(json_extract(j, '$.bids') AS VARCHAR[][])) AS l,
+         unnest(generate_series(1, len(CAST(json_extract(j, '$.bids') AS VARCHAR[][])))) AS idx
+  FROM e WHERE type = 'snapshot' AND epoch > 0
+  UNION ALL
+  SELECT product_id, epoch, recv_id, 'ask', false,
+         unnest(CAST(json_extract(j, '$.asks') AS VARCHAR[][])),
+         100000000 + unnest(generate_series(1, len(CAST(json_extract(j, '$.asks') AS VARCHAR[][]))))
+  FROM e WHERE type = 'snapshot' AND epoch > 0
+  UNION ALL
+  SELECT product_id, epoch, recv_id, NULL, true,
+         unnest(CAST(json_extract(j, '$.changes') AS VARCHAR[][])),
+         unnest(generate_series(1, len(CAST(json_extract(j, '$.changes') AS VARCHAR[][]))))
+  FROM e WHERE type = 'l2update' AND epoch > 0),
+lv AS (
+  SELECT product_id, epoch, recv_id, idx,
+         CASE WHEN NOT is_update THEN side WHEN l[1] = 'buy' THEN 'bid' WHEN l[1] = 'sell' THEN 'ask' END AS side,
+         TRY_CAST(CASE WHEN is_update THEN l[2] ELSE l[1] END AS DECIMAL(38,18)) AS price,
+         TRY_CAST(CASE WHEN is_update THEN l[3] ELSE l[2] END AS DECIMAL(38,18)) AS size,
+         is_update
+  FROM raw),
+ok AS (SELECT * FROM lv WHERE side IS NOT NULL AND price IS NOT NULL AND size IS NOT NULL AND (NOT is_update OR size >= 0)),
+vis AS (
+  SELECT x.product_id, x.ts_bin, o.side, o.price,
+         arg_max({'size': o.size, 'gone': o.is_update AND o.size = 0}, (o.recv_id, o.idx)) AS last
+  FROM emx x JOIN ok o ON o.product_id = x.product_id AND o.epoch = x.epoch AND o.recv_id <= x.r
+  GROUP BY ALL)
+SELECT * FROM (
+  SELECT product_id, ts_bin, side,
+         row_number() OVER (PARTITION BY product_id, ts_bin, side
+                            ORDER BY CASE WHEN side = 'bid' THEN -price ELSE price END)::INT AS level,
+         CAST(price AS DOUBLE) AS price, CAST(last.size AS DOUBLE) AS size
+  FROM vis WHERE NOT last.gone)
+WHERE level <= 2000
+"""
