@@ -132,9 +132,13 @@ def stored_side_arrays(books: DataFrame) -> DataFrame:
 
 
 def current_ladder(side_rows: DataFrame) -> DataFrame:
-    """Newest side per (symbol, side) over all venues, one row per level, numbered."""
+    """Newest side per (symbol, side) over all venues, one row per level, numbered.
+
+    Venues publishing at the same instant are resolved by the greatest venue
+    name, so the pick is repeatable.
+    """
     latest = side_rows.groupBy("symbol", "side").agg(
-        F.max_by(F.struct("ts", "exchange", "price", "qty"), F.col("ts")).alias("r")
+        F.max_by(F.struct("ts", "exchange", "price", "qty"), F.struct("ts", "exchange")).alias("r")
     )
     rows = latest.select(
         F.col("r.ts").alias("ts"),
@@ -650,3 +654,52 @@ SELECT exchange, symbol, to_timestamp(0) + to_microseconds(epoch_us(r.ts) - epoc
          arg_max({{'ts': ts, 'bids': bids, 'asks': asks}}, (kafka_ts, kafka_partition, kafka_offset)) AS r
   FROM g GROUP BY ALL)
 """
+
+
+# DuckDB reference: per venue, symbol and second, the stored book with the latest event time.
+BOOK_SECONDS_SQL = """
+SELECT exchange, symbol, ts_bin, r.ts AS ts, r.bid AS bid, r.ask AS ask FROM (
+  SELECT exchange, symbol, to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 1000000) AS ts_bin,
+         arg_max({'ts': ts, 'bid': bid, 'ask': ask}, ts) AS r
+  FROM book_snaps GROUP BY ALL)
+"""
+
+# DuckDB reference: five-second bins of one book over the 20 seconds up to its newest snapshot.
+RECENT_BOOK_BINS_SQL = """
+WITH r AS (SELECT * FROM book_snaps WHERE symbol = 'KOZEL-USD' AND exchange = 'NORVEX'),
+e AS (SELECT max(ts) AS e FROM r),
+w AS (SELECT r.* FROM r, e WHERE r.ts >= e.e - INTERVAL 20 SECOND AND r.ts <= e.e),
+b AS (SELECT to_timestamp(0) + to_microseconds(epoch_us(ts) - epoch_us(ts) % 5000000) AS ts_bin,
+             count(*)::BIGINT AS cnt, max(ts) AS max_ts, arg_max({'bid': bid, 'ask': ask}, ts) AS s
+      FROM w GROUP BY 1)
+SELECT ts_bin, cnt, max_ts, s.bid AS bid, s.ask AS ask FROM b
+"""
+
+# DuckDB reference: the newest side per symbol over all venues, one row per level, numbered.
+CURRENT_LADDER_SQL = """
+WITH s AS (""" + SIDE_ARRAYS_SQL + """),
+l AS (SELECT symbol, side, arg_max({'ts': ts, 'exchange': exchange, 'price': price, 'qty': qty}, (ts, exchange)) AS r FROM s GROUP BY ALL),
+x AS (SELECT r.ts AS ts, r.exchange AS exchange, symbol, side, unnest(r.price) AS price, unnest(r.qty) AS qty,
+             unnest(generate_series(1, len(r.price))) AS level FROM l)
+SELECT ts, exchange, symbol, side, level::INT AS level, price, qty,
+       (row_number() OVER (ORDER BY ts, symbol, price DESC, side) - 1)::BIGINT AS pos
+FROM x
+"""
+
+# DuckDB reference: the last 30 slippage-curve rows per side of one symbol at 100k.
+RECENT_SLIPPAGE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY side ORDER BY ts_bin DESC, ts DESC, exchange DESC) AS rn
+  FROM (""" + SLIPPAGE_CURVE_SQL + """) WHERE symbol = 'KOZEL-USD' AND abs(order_size) = 100000)
+WHERE rn <= 30
+"""
+
+
+def liquidity_series_sql(good_books_sql: str) -> str:
+    """DuckDB reference: long form of one symbol's last 100 liquidity rows."""
+    return (
+        "WITH l AS (" + liquidity_sql(good_books_sql) + "),\n"
+        "t AS (SELECT * FROM l WHERE symbol = 'KOZEL-USD' ORDER BY ts_bin DESC, exchange DESC LIMIT 100)\n"
+        "SELECT ts_bin, exchange, symbol, 'bid_slippage_100k' AS variable, bid_slippage_100k AS value FROM t\n"
+        "UNION ALL SELECT ts_bin, exchange, symbol, 'ask_slippage_100k', ask_slippage_100k FROM t"
+    )

@@ -146,3 +146,15 @@ SELECT kafka_partition, kafka_offset, symbol, ts, exchange, price, size,
        CASE WHEN (qq.bid + qq.ask) / 2 = 0 THEN NULL ELSE (qq.ask - qq.bid) / ((qq.bid + qq.ask) / 2) * 10000 END AS spread_bps
 FROM m WHERE kind = 1
 """
+
+
+# DuckDB reference for the default history query and its default parameters.
+HISTORY_DEFAULT_SQL = """
+SELECT t.symbol, count(*)::BIGINT AS num_trades, sum(t.size) AS volume,
+       CASE WHEN sum(t.size) = 0 THEN NULL ELSE sum(t.price * t.size) / sum(t.size) END AS vwap,
+       max(b.num_books)::BIGINT AS num_books
+FROM trade_ticks t
+LEFT JOIN (SELECT symbol, count(*) AS num_books FROM book_snaps GROUP BY symbol) b ON t.symbol = b.symbol
+WHERE t.ts >= TIMESTAMPTZ '2026-04-01 00:00:00+00' AND t.ts < TIMESTAMPTZ '2026-04-01 03:00:00+00'
+GROUP BY t.symbol
+"""
