@@ -70,10 +70,12 @@ def cap_levels(levels: Column | str, n: int) -> Column:
 
 
 def best_price(levels: Column | str) -> Column:
+    """Level-1 price of a sorted side (NULL when empty)."""
     return F.get(_c(levels), 0)["price"]
 
 
 def best_size(levels: Column | str) -> Column:
+    """Level-1 size of a sorted side (NULL when empty)."""
     return F.get(_c(levels), 0)["size"]
 
 

@@ -16,10 +16,12 @@ def floor_ts(ts: Column | str, seconds: int) -> Column:
 
 
 def second_bin(ts: Column | str) -> Column:
+    """``ts`` truncated to the UTC second."""
     return floor_ts(ts, 1)
 
 
 def minute_bin(ts: Column | str) -> Column:
+    """``ts`` truncated to the UTC minute."""
     return floor_ts(ts, 60)
 
 
@@ -41,6 +43,7 @@ def ts_from_ns(ns: Column | str) -> Column:
 
 
 def ns_from_ts(ts: Column | str) -> Column:
+    """A microsecond instant as epoch nanoseconds."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.unix_micros(c) * F.lit(1000)
 

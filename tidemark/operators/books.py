@@ -128,6 +128,7 @@ def side_arrays(sorted_books: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def stored_side_arrays(books: DataFrame) -> DataFrame:
+    """Side rows of stored books (sides parsed and sorted first)."""
     return side_arrays(with_sorted_sides(books))
 
 
@@ -157,6 +158,7 @@ def current_ladder(side_rows: DataFrame) -> DataFrame:
 
 
 def book_depth_cap(books: DataFrame, n: int = 2_000) -> DataFrame:
+    """Stored books with numerically sorted sides cut to the best ``n`` levels."""
     s = with_sorted_sides(books)
     return s.select("exchange", "symbol", "ts", cap_levels("bids", n).alias("bids"), cap_levels("asks", n).alias("asks"))
 

@@ -80,6 +80,7 @@ def with_sequence_status(parsed: DataFrame, reuse: bool = False) -> DataFrame:
 
 
 def sequence_check(parsed: DataFrame) -> DataFrame:
+    """Sequence statuses in output shape: recv_id, product_id, type, sequence, status."""
     s = with_sequence_status(parsed)
     return s.select(
         "recv_id",
@@ -118,6 +119,7 @@ def feed_trades(statuses: DataFrame, venue: str) -> DataFrame:
 
 
 def ticker_quotes(parsed: DataFrame) -> DataFrame:
+    """WebSocket ticker messages as quotes; receipt time when the message has none."""
     g = F.col("_f")
     t = parsed.filter((F.col("kind") == "ticker") & (F.col("source") == "ws"))
     return t.select(
@@ -406,6 +408,7 @@ def l3_book_rebuild(statuses: DataFrame) -> DataFrame:
 
 
 def l3_level_totals(orders: DataFrame) -> DataFrame:
+    """Total size and order count per (product, side, price)."""
     return orders.groupBy("product_id", "side", "price").agg(
         F.sum("size").alias("total_size"), F.count(F.lit(1)).alias("num_orders")
     )

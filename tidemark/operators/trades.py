@@ -24,10 +24,12 @@ def _desc(order: Sequence[str]) -> list[Column]:
 
 
 def tick_counts(trades: DataFrame) -> DataFrame:
+    """Row count per (symbol, exchange)."""
     return trades.groupBy("symbol", "exchange").agg(F.count(F.lit(1)).alias("num_ticks"))
 
 
 def sell_counts_by_exchange(trades: DataFrame, symbol: str) -> DataFrame:
+    """Sell trades of one symbol per venue."""
     return (
         trades.filter((F.col("symbol") == F.lit(symbol)) & (F.col("side") == F.lit("sell")))
         .groupBy("exchange")
@@ -36,6 +38,7 @@ def sell_counts_by_exchange(trades: DataFrame, symbol: str) -> DataFrame:
 
 
 def volume_by_exchange_side(trades: DataFrame) -> DataFrame:
+    """Summed size per (exchange, side)."""
     return trades.groupBy("exchange", "side").agg(F.sum("size").alias("volume"))
 
 
@@ -98,6 +101,7 @@ def last_trade_per_symbol(trades: DataFrame) -> DataFrame:
 
 
 def distinct_symbols(trades: DataFrame) -> DataFrame:
+    """Distinct symbols with their position in code-point order."""
     w = Window.orderBy(F.col("symbol").asc())
     return trades.select("symbol").distinct().withColumn("pos", (F.row_number().over(w) - 1).cast("long"))
 
@@ -108,6 +112,7 @@ def trade_row_numbers(trades: DataFrame, bucket_ns: int = 60_000_000_000) -> Dat
 
 
 def symbol_highlight_flags(trades: DataFrame, highlight: str) -> DataFrame:
+    """Adds ``flagged``: the symbol equals ``highlight`` exactly."""
     return trades.withColumn("flagged", F.coalesce(F.col("symbol") == F.lit(highlight), F.lit(False)))
 
 
@@ -140,6 +145,7 @@ def unique_lookup(right: DataFrame, key: str, columns: Sequence[str]) -> DataFra
 
 
 def trade_instrument_lookup(trades: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Left lookup of instrument status and tick text by exact product id."""
     lookup = unique_lookup(instruments, "product_id", ["status", "quote_increment"])
     return trades.join(lookup, trades["symbol"] == lookup["product_id"], "left").drop("product_id")
 

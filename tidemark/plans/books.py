@@ -16,50 +16,62 @@ def _snaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def book_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Per venue, symbol and second, the stored book with the latest event time."""
     return B.book_seconds(_snaps(spark, root))
 
 
 def book_levels(spark: SparkSession, root: str, max_levels: int = 5) -> DataFrame:
+    """First levels of each side of every stored book as price and size arrays."""
     return B.book_levels(_snaps(spark, root), max_levels)
 
 
 def top_of_book(spark: SparkSession, root: str) -> DataFrame:
+    """Best bid and ask with sizes, mid, spread and spread in bps for every stored book."""
     return B.top_of_book(_snaps(spark, root))
 
 
 def cumulative_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Running size and notional down each side of every stored book."""
     return B.cumulative_depth(_snaps(spark, root))
 
 
 def fill_price_notional(spark: SparkSession, root: str) -> DataFrame:
+    """Notional-weighted fill price per book, side and quote amount, with slippage."""
     return B.fill_price_notional(_snaps(spark, root))
 
 
 def slippage_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Slippage per book and side for nine order sizes over the best 200 levels."""
     return B.slippage_curve(_snaps(spark, root))
 
 
 def fill_price_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """Average price for selling 1 to 20 base units into the best five bids."""
     return B.fill_price_quantity(_snaps(spark, root))
 
 
 def side_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Two rows per stored book, one per side, with parallel price and qty arrays."""
     return B.stored_side_arrays(_snaps(spark, root))
 
 
 def current_ladder(spark: SparkSession, root: str) -> DataFrame:
+    """Newest side per symbol over all venues, one numbered row per level."""
     return B.current_ladder(B.stored_side_arrays(_snaps(spark, root)))
 
 
 def recent_slippage(spark: SparkSession, root: str, symbol: str = D.FOCUS_SYMBOL) -> DataFrame:
+    """Last 30 slippage-curve rows per side for one symbol at 100k."""
     return B.recent_slippage(B.slippage_curve(_snaps(spark, root)), symbol, 100_000.0, 30)
 
 
 def book_depth_cap(spark: SparkSession, root: str, n: int = 2_000) -> DataFrame:
+    """Every stored book with each side cut to its best N levels, sorted numerically."""
     return B.book_depth_cap(_snaps(spark, root), n)
 
 
 def recent_book_bins(spark: SparkSession, root: str, symbol: str = D.FOCUS_SYMBOL, exchange: str = D.FOCUS_VENUE, as_of=None) -> DataFrame:
+    """Counts, newest time and sides per five-second bin over one book's last 20 seconds."""
     return B.recent_book_bins(_snaps(spark, root), symbol, exchange, as_of)
 
 

@@ -375,6 +375,7 @@ def latest_book_publish(spark: SparkSession, root: str, folder: str | None = Non
 
 
 def topics_good_books(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct good books of the book topic with their arrival time."""
     return W.good_books(read_table(spark, root, "book_wire"), keep_arrival=True)
 
 

@@ -15,51 +15,63 @@ from tidemark.schemas import CHAIN_TXS
 
 
 def good_trades(spark: SparkSession, root: str, keep_arrival: bool = True) -> DataFrame:
+    """Distinct good trades of the trade topic."""
     return W.good_trades(read_table(spark, root, "trade_wire"), keep_arrival)
 
 
 def good_books(spark: SparkSession, root: str, keep_arrival: bool = True) -> DataFrame:
+    """Distinct good books of the book topic, sides sorted."""
     return W.good_books(read_table(spark, root, "book_wire"), keep_arrival)
 
 
 def trade_wire_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Trade-topic records the ingest rejects, with the reason."""
     return W.trade_quarantine(read_table(spark, root, "trade_wire"))
 
 
 def book_wire_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Book-topic records the ingest rejects, with the reason."""
     return W.book_quarantine(read_table(spark, root, "book_wire"))
 
 
 def binned_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Last trade time and total size per five-second bin of the trade topic."""
     return BN.binned_totals(good_trades(spark, root, False))
 
 
 def published_bins(spark: SparkSession, root: str, as_of=D.AS_OF) -> DataFrame:
+    """Five-second bins that are complete at as_of."""
     return BN.published_bins(good_trades(spark, root), as_of)
 
 
 def book_sampler(spark: SparkSession, root: str, keys=("exchange", "symbol"), cyclic: bool = False) -> DataFrame:
+    """Last-arrived book per key and second of the book topic."""
     return B.sample_books(good_books(spark, root), keys, cyclic)
 
 
 def depth_ladder(spark: SparkSession, root: str) -> DataFrame:
+    """Best five levels per side of every sampled book, bid levels negative."""
     return B.depth_ladder(book_sampler(spark, root))
 
 
 def liquidity_table(spark: SparkSession, root: str) -> DataFrame:
+    """Wide liquidity row per sampled book: fills, slippage, spread and round-trip cost."""
     return B.liquidity_table(book_sampler(spark, root))
 
 
 def liquidity_series(spark: SparkSession, root: str, symbol: str = D.FOCUS_SYMBOL) -> DataFrame:
+    """Long-form slippage series of one symbol's last 100 liquidity rows."""
     return B.liquidity_series(liquidity_table(spark, root), symbol, 100)
 
 
 def trade_history_stitch(spark: SparkSession, root: str, as_of=D.AS_OF) -> DataFrame:
+    """Last hour of stored history plus the live ring, meeting at the ring's earliest trade."""
     ring = ST.live_ring(good_trades(spark, root), D.RING_SIZE)
     return ST.stitch(read_table(spark, root, "trade_ticks"), ring, as_of, 60)
 
 
 def instrument_table(spark: SparkSession, root: str) -> DataFrame:
+    """Instruments from the product list: base, quote, tick size and type."""
     return build_instruments(read_table(spark, root, "instruments"))
 
 

@@ -28,6 +28,7 @@ HANDLED_KINDS = [
 
 
 def text(v: Column) -> Column:
+    """A variant value as text (numbers spelled as in the message)."""
     return F.try_variant_get(v, "$", "string")
 
 
@@ -43,6 +44,7 @@ def iso_time(v: Column) -> Column:
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
+    """Parse feed messages once; adds ``_f``, ``kind``, ``product_id`` and ``sequence``."""
     spec = ", ".join(f"`{n}`: variant" for n in FEED_FIELDS)
     f = F.try_variant_get(F.try_parse_json(F.col("value")), "$", f"struct<{spec}>")
     rest = F.col("source").startswith("rest:")
@@ -62,6 +64,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 
 def message_router(feed: DataFrame) -> DataFrame:
+    """Kind, product, sequence and handled flag of every message."""
     p = parse_feed(feed)
     return p.select(
         "recv_id", "receipt_ts", "kind", "product_id", "sequence",

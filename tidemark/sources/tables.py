@@ -9,6 +9,7 @@ from tidemark.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a table stored as ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

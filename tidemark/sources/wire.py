@@ -35,14 +35,17 @@ def _vtype(v: Column) -> Column:
 
 
 def is_json_string(v: Column) -> Column:
+    """The variant holds a JSON string."""
     return F.coalesce(_vtype(v) == F.lit("STRING"), F.lit(False))
 
 
 def is_json_integer(v: Column) -> Column:
+    """The variant holds a JSON integer."""
     return F.coalesce(_vtype(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(False))
 
 
 def is_json_number(v: Column) -> Column:
+    """The variant holds a JSON number (integer, decimal or float)."""
     t = _vtype(v)
     return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit(False))
 
@@ -160,19 +163,23 @@ def good_trades(wire: DataFrame, keep_arrival: bool = False) -> DataFrame:
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
+    """Rejected records with their reason, columns as the quarantine keeps them."""
     return decoded.filter(F.col("reason").isNotNull()).select("kafka_partition", "kafka_offset", "kafka_ts", "value", "reason")
 
 
 def trade_quarantine(wire: DataFrame) -> DataFrame:
+    """Distinct trade records that fail decoding, with the reason."""
     return rejected(decode_trades(distinct_records(wire)))
 
 
 def good_books(wire: DataFrame, keep_arrival: bool = False) -> DataFrame:
+    """Distinct good book snapshots (batch form of the book ingest)."""
     d = decode_books(distinct_records(wire)).filter(F.col("reason").isNull())
     return d.select(*BOOK_OUTPUT, *(["kafka_ts"] if keep_arrival else []))
 
 
 def book_quarantine(wire: DataFrame) -> DataFrame:
+    """Distinct book records that fail decoding, with the reason."""
     return rejected(decode_books(distinct_records(wire)))
 
 

@@ -50,6 +50,7 @@ def append_hourly(books: DataFrame, path: str, sort_by: Sequence[str] = ("symbol
 
 
 def read_hourly(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an hourly store without its partition column."""
     return spark.read.schema(schema).option("basePath", path).parquet(path).drop(HOUR)
 
 
@@ -93,6 +94,7 @@ def replace_partitions(batch: DataFrame, path: str, column: str) -> None:
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read a partitioned folder with columns in the given order."""
     return spark.read.parquet(path).select(*columns)
 
 

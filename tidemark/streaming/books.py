@@ -21,6 +21,7 @@ def second_book_partials(books: DataFrame) -> DataFrame:
 
 
 def merge_second_books(partials: DataFrame) -> DataFrame:
+    """Merge one-second book partials of any split into one book per second."""
     merged = partials.groupBy("exchange", "symbol", "ts_bin").agg(F.max_by("book", "key").alias("book"))
     return merged.select("exchange", "symbol", "ts_bin", "book.ts", "book.bids", "book.asks")
 

@@ -26,4 +26,5 @@ def beat(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> Non
 
 
 def heartbeat_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Heartbeat files of a folder as a stream of ``beat_ts`` rows."""
     return spark.readStream.schema(HEARTBEAT).option("recursiveFileLookup", "true").parquet(folder)

@@ -95,11 +95,13 @@ def start_book_ingest(records: DataFrame, paths: IngestPaths, extra=None, trigge
 
 
 def read_trade_history(spark: SparkSession, paths: IngestPaths, keep_arrival: bool = False) -> DataFrame:
+    """The ingested trade history (all committed batches)."""
     df = read_append(spark, paths.history, _with_arrival(INGESTED_TRADE))
     return df.select(*W.TRADE_OUTPUT, *(["kafka_ts"] if keep_arrival else []))
 
 
 def read_book_history(spark: SparkSession, paths: IngestPaths, keep_arrival: bool = False) -> DataFrame:
+    """The ingested book history (all committed batches)."""
     df = read_append(spark, paths.history, _with_arrival(INGESTED_BOOK))
     return df.select(*W.BOOK_OUTPUT, *(["kafka_ts"] if keep_arrival else []))
 
@@ -120,4 +122,5 @@ QUARANTINE = StructType(
 
 
 def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Every rejected record the ingest wrote."""
     return read_append(spark, paths.quarantine, QUARANTINE)

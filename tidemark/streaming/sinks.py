@@ -60,6 +60,7 @@ def read_versions(spark: SparkSession, path: str, schema: StructType | None = No
 
 
 def read_append(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """An append sink's rows without the batch id."""
     return read_versions(spark, path, schema).drop(BATCH)
 
 
