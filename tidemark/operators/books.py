@@ -30,6 +30,7 @@ from tidemark.functions.books import (
     fill_prices,
     numeric_levels,
     parse_stored_side,
+    side_from_map,
     slippage_bps,
 )
 from tidemark.functions.timebins import floor_ts, second_bin, second_of_day
@@ -179,23 +180,32 @@ def sample_books(
     cyclic: bool = False,
     arrival: Sequence[str] = ("kafka_ts", "kafka_partition", "kafka_offset"),
 ) -> DataFrame:
-    """Last-arrived book per key and second (or second of the UTC day when ``cyclic``)."""
+    """Last-arrived book per key and second (or second of the UTC day when ``cyclic``).
+
+    Books may carry sorted sides (``bids``, ``asks``) or unsorted side maps
+    (``bid_map``, ``ask_map``); maps are sorted only for the chosen books.
+    """
     keys = list(keys)
     arrival_key = F.struct(*[F.col(c) for c in arrival])
     carried = [c for c in ("exchange", "symbol") if c not in keys]
+    sides = ["bids", "asks"] if "bids" in books.columns else ["bid_map", "ask_map"]
     slot = second_of_day("ts") if cyclic else second_bin("ts")
     picked = (
         books.withColumn("_slot", slot)
         .groupBy(*keys, "_slot")
-        .agg(F.max_by(F.struct(*carried, "ts", "bids", "asks"), arrival_key).alias("r"))
+        .agg(F.max_by(F.struct(*carried, "ts", *sides), arrival_key).alias("r"))
     )
+    if sides[0] == "bids":
+        bids, asks = F.col("r.bids"), F.col("r.asks")
+    else:
+        bids, asks = side_from_map(F.col("r.bid_map"), True), side_from_map(F.col("r.ask_map"), False)
     out = picked.select(
         *keys,
         *[F.col(f"r.{c}").alias(c) for c in carried],
         (second_bin(F.col("r.ts")) if cyclic else F.col("_slot")).alias("ts_bin"),
         F.col("r.ts").alias("ts"),
-        F.col("r.bids").alias("bids"),
-        F.col("r.asks").alias("asks"),
+        bids.alias("bids"),
+        asks.alias("asks"),
     )
     return out.select("exchange", "symbol", "ts_bin", "ts", "bids", "asks")
 

@@ -103,8 +103,10 @@ def _book_upserts(spark: SparkSession, job: str, root: str, shape, folder=None,
     arrived last; the sampler therefore needs no separate dedupe state.
     """
     paths = _paths(spark, job, folder)
-    decoded = W.decode_books(_src(spark, root, "book_wire", max_files))
-    good = decoded.filter(F.col("reason").isNull()).select(*W.BOOK_OUTPUT, "kafka_ts")
+    decoded = W.decode_books(_src(spark, root, "book_wire", max_files), sort_sides=False)
+    good = decoded.filter(F.col("reason").isNull()).select(
+        "exchange", "symbol", "ts", "bid_map", "ask_map", "kafka_partition", "kafka_offset", "kafka_ts"
+    )
     sampled = shape(SB.sampled_stream(good))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -107,13 +107,15 @@ def _side_ok(m: Column) -> Column:
     return m.isNotNull() & F.coalesce(levels_ok, F.lit(False))
 
 
-def decode_books(wire: DataFrame) -> DataFrame:
+def decode_books(wire: DataFrame, sort_sides: bool = True) -> DataFrame:
     """Book topic records to typed snapshots with numerically sorted sides.
 
     One typed JSON read per message: scalar fields arrive as VARIANT (so their
     JSON type can be checked), sides as strict numeric maps. Only records the
     reader flags as corrupt are parsed again, to tell text that is not a JSON
-    object ('malformed') from an object with a bad field.
+    object ('malformed') from an object with a bad field. With ``sort_sides``
+    false the sides stay unsorted maps ``bid_map`` / ``ask_map``, for jobs that
+    keep only a few books and sort those.
     """
     f = with_once(wire, "_f", F.from_json(F.col("value"), BOOK_MESSAGE, {"columnNameOfCorruptRecord": "_corrupt"}))
     g = F.col("_f")
@@ -142,10 +144,11 @@ def decode_books(wire: DataFrame) -> DataFrame:
         g["bid"].alias("_bid"),
         g["ask"].alias("_ask"),
     )
+    out = out.withColumn("ts", ts_from_ns("ts_ns")).withColumn("yyyymm", yyyymm("ts"))
+    if not sort_sides:
+        return out.withColumnRenamed("_bid", "bid_map").withColumnRenamed("_ask", "ask_map")
     return (
-        out.withColumn("ts", ts_from_ns("ts_ns"))
-        .withColumn("yyyymm", yyyymm("ts"))
-        .withColumn("bids", F.when(F.col("reason").isNull(), side_from_map("_bid", True)))
+        out.withColumn("bids", F.when(F.col("reason").isNull(), side_from_map("_bid", True)))
         .withColumn("asks", F.when(F.col("reason").isNull(), side_from_map("_ask", False)))
         .drop("_bid", "_ask")
     )
@@ -172,10 +175,11 @@ def trade_quarantine(wire: DataFrame) -> DataFrame:
     return rejected(decode_trades(distinct_records(wire)))
 
 
-def good_books(wire: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def good_books(wire: DataFrame, keep_arrival: bool = False, sort_sides: bool = True) -> DataFrame:
     """Distinct good book snapshots (batch form of the book ingest)."""
-    d = decode_books(distinct_records(wire)).filter(F.col("reason").isNull())
-    return d.select(*BOOK_OUTPUT, *(["kafka_ts"] if keep_arrival else []))
+    d = decode_books(distinct_records(wire), sort_sides).filter(F.col("reason").isNull())
+    cols = BOOK_OUTPUT if sort_sides else [c for c in BOOK_OUTPUT if c not in ("bids", "asks")] + ["bid_map", "ask_map"]
+    return d.select(*cols, *(["kafka_ts"] if keep_arrival else []))
 
 
 def book_quarantine(wire: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.books import side_from_map
 from tidemark.functions.timebins import second_bin
 
 ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
@@ -34,9 +35,16 @@ def sampled_stream(books: DataFrame, retention: str = "24 hours") -> DataFrame:
     bounds it (86,400 seconds per key per day).
     """
     key = F.struct(*[F.col(c) for c in ARRIVAL])
-    return (
+    sides = ["bids", "asks"] if "bids" in books.columns else ["bid_map", "ask_map"]
+    picked = (
         books.withWatermark("ts", retention)
         .groupBy("exchange", "symbol", F.window("ts", "1 second").alias("w"))
-        .agg(F.max_by(F.struct("ts", "bids", "asks"), key).alias("b"))
-        .select("exchange", "symbol", F.col("w.start").alias("ts_bin"), "b.ts", "b.bids", "b.asks")
+        .agg(F.max_by(F.struct("ts", *sides), key).alias("b"))
+    )
+    if sides[0] == "bids":
+        bids, asks = F.col("b.bids"), F.col("b.asks")
+    else:
+        bids, asks = side_from_map(F.col("b.bid_map"), True), side_from_map(F.col("b.ask_map"), False)
+    return picked.select(
+        "exchange", "symbol", F.col("w.start").alias("ts_bin"), F.col("b.ts").alias("ts"), bids.alias("bids"), asks.alias("asks")
     )
