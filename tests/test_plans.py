@@ -84,3 +84,9 @@ def test_user_function_helpers(spark):
     assert sorted(map(tuple, means.collect())) == [("a", 2.0), ("b", 5.0)]
     pairs = per_key_pair(df, df, ["k"], lambda l, r: pd.DataFrame({"n": [len(l) * len(r)]}), "n long")
     assert sorted(r.n for r in pairs.collect()) == [1, 4]
+
+
+def test_per_key_top_n_limits_before_the_shuffle(spark, sf001):
+    plan = _formatted(history.last_trades_per_symbol(spark, sf001))
+    assert plan.count("WindowGroupLimit") >= 2, plan
+    assert "Partial" in plan[plan.index("WindowGroupLimit"):]
