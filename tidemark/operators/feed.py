@@ -229,9 +229,9 @@ def _visible_levels(msgs: DataFrame, unit: Column, unit_name: str) -> DataFrame:
     staged = msgs.withColumn(unit_name, unit)
     units = staged.select("product_id", unit_name).distinct()
     ranked = positions(units, ["product_id"], [F.col(unit_name)], _unit_bucket(unit_name), "k")
-    ranked = materialize(ranked)
     staged = materialize(staged.join(ranked, ["product_id", unit_name]))
-    max_k = ranked.groupBy("product_id").agg((F.max("k") + 1).alias("_end_all"))
+    ranked = staged.select("product_id", unit_name, "k").distinct()
+    max_k = staged.groupBy("product_id").agg((F.max("k") + 1).alias("_end_all"))
     snap_k = staged.filter(F.col("kind") == "snapshot").groupBy("product_id", "epoch").agg(F.min("k").alias("_k"))
     epoch_end = snap_k.select("product_id", (F.col("epoch") - 1).alias("epoch"), F.col("_k").alias("_end_epoch"))
     events = l2_level_events(staged, ("k",))
