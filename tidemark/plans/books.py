@@ -86,14 +86,28 @@ def trade_quote_asof(spark: SparkSession, root: str) -> DataFrame:
         F.col("ts").alias("quote_ts"), F.col("exchange").alias("quote_exchange"),
         "bid", "ask", "bid_size", "ask_size", "mid", "spread", "spread_bps",
     )
-    joined = asof_join(trades, quotes, ["symbol"], value, ts="ts")
+    # Quotes at the same instant from several venues: the greatest venue name wins, repeatably.
+    joined = asof_join(trades, quotes, ["symbol"], value, ts="ts", right_tiebreak=["exchange"])
     return joined.select(*trades.columns, *[F.col(f"q.{c}").alias(c) for c in QUOTE_FIELDS])
 
 
-# DuckDB reference: each stored trade with the latest quote of its symbol at or before it.
+# DuckDB reference: each stored trade with the latest quote of its symbol at or before it
+# (quotes at one instant: the greatest venue name).
 TRADE_QUOTE_ASOF_SQL = """
-WITH q AS (""" + B.TOP_OF_BOOK_SQL + """)
-SELECT t.*, q.ts AS quote_ts, q.exchange AS quote_exchange, q.bid, q.ask, q.bid_size, q.ask_size,
-       q.mid, q.spread, q.spread_bps
-FROM trade_ticks t ASOF LEFT JOIN q ON t.symbol = q.symbol AND t.ts >= q.ts
+WITH q AS (""" + B.TOP_OF_BOOK_SQL + """),
+u AS (
+  SELECT symbol, ts, 1 AS kind, NULL AS venue, row_number() OVER () AS rid, t.* EXCLUDE (symbol, ts), NULL AS quote FROM trade_ticks t
+  UNION ALL BY NAME
+  SELECT symbol, ts, 0 AS kind, exchange AS venue, NULL AS rid,
+         {'quote_ts': ts, 'quote_exchange': exchange, 'bid': bid, 'ask': ask, 'bid_size': bid_size, 'ask_size': ask_size,
+          'mid': mid, 'spread': spread, 'spread_bps': spread_bps} AS quote
+  FROM q),
+m AS (
+  SELECT *, last_value(quote IGNORE NULLS) OVER (
+    PARTITION BY symbol ORDER BY ts, kind, venue ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS qq
+  FROM u)
+SELECT symbol, ts, ts_ns, exchange, side, size, price, trade_id, kafka_offset,
+       qq.quote_ts AS quote_ts, qq.quote_exchange AS quote_exchange, qq.bid AS bid, qq.ask AS ask,
+       qq.bid_size AS bid_size, qq.ask_size AS ask_size, qq.mid AS mid, qq.spread AS spread, qq.spread_bps AS spread_bps
+FROM m WHERE kind = 1
 """
