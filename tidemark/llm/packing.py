@@ -40,6 +40,11 @@ PIECES = (
 COLUMNS = [c.split()[0] for c in PIECES.split(", ")]
 
 
+# Loose accents, a letter that gets one in lower case, unusual white space, control characters, special tokens:
+# left to the tokenizer as they are.
+ODD = regex.compile(r"[\p{M}\p{Z}\p{C}İ]|<\|")
+
+
 class WordTokenizer(dict):
     """Token ids of whole texts, remembering what it has encoded.
 
@@ -76,7 +81,7 @@ class WordTokenizer(dict):
         split = {}
         for chunk in chunks:
             text = chunk.decode()
-            if b"<|" in chunk or not is_normalized("NFC", text):
+            if ODD.search(text) or not is_normalized("NFC", text):
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
                 self[chunk] = np.array(ids, np.uint32).tobytes()
             else:
@@ -95,7 +100,7 @@ class WordTokenizer(dict):
         raw = (text or "").encode()
         lower = raw.lower()
         # Lower-casing first saves entries, but could change how loose accents combine.
-        chunks = (lower if raw.isascii() or is_normalized("NFC", text) else raw).split()
+        chunks = (lower if raw.isascii() or is_normalized("NFC", lower.decode()) else raw).split()
         missing = {chunk for chunk in chunks if chunk not in self}
         if missing:
             if len(self) + len(missing) > self.limit:
