@@ -81,7 +81,7 @@ class WordTokenizer(dict):
         split = {}
         for chunk in chunks:
             text = chunk.decode()
-            if ODD.search(text) or not is_normalized("NFC", text):
+            if chunk != chunk.lower() or ODD.search(text) or not is_normalized("NFC", text):
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
                 self[chunk] = np.array(ids, np.uint32).tobytes()
             else:

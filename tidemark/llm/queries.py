@@ -18,6 +18,7 @@ from tidemark.llm.exact_dups import exact_duplicates
 from tidemark.llm.fingerprints import fingerprint, likeness, with_next
 from tidemark.llm.near_dups import near_duplicates
 from tidemark.llm.packing import pack
+from tidemark.llm.secrets import find_secrets
 from tidemark.llm.sentence_pieces import codec, read_model, token_ids
 from tidemark.sources.tables import table_path
 
@@ -92,3 +93,21 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     )
     pairs = with_next(table(spark, root, "documents"))
     return pairs.select("doc_id", compared("text", "next_text").alias("c")).select("doc_id", "c.*")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts of the base kinds, a digest of their spans, and all spans as text."""
+    base = ("assign", "access", "hex")
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    found = find_secrets(table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", *map(count, base),
+        F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+    )
