@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.exact_dups import exact_duplicates
 from tidemark.llm.fingerprints import fingerprint, likeness, with_next
+from tidemark.llm.line_runs import drop_repeated_runs
 from tidemark.llm.near_dups import near_duplicates
 from tidemark.llm.packing import pack
 from tidemark.llm.secrets import find_secrets
 from tidemark.llm.sentence_pieces import codec, read_model, token_ids
+from tidemark.llm.word_pieces import token_count
 from tidemark.sources.tables import table_path
 
 
@@ -111,3 +113,15 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier document holds."""
+    return drop_repeated_runs(table(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Greedy word-piece token count of every document."""
+    docs = table(spark, root, "documents")
+    model = read_model(docs, tokenizer_file("piece_bpe_32k.model", tokenizers))
+    return docs.select("doc_id", token_count("text", model).alias("n_tokens"))
