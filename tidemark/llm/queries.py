@@ -11,7 +11,7 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.exact_dups import exact_duplicates
@@ -19,6 +19,7 @@ from tidemark.llm.fingerprints import fingerprint, likeness, with_next
 from tidemark.llm.line_runs import drop_repeated_runs
 from tidemark.llm.near_dups import near_duplicates
 from tidemark.llm.packing import pack
+from tidemark.llm.quality_rules import fit_rules, with_statistics
 from tidemark.llm.secrets import find_secrets
 from tidemark.llm.sentence_pieces import codec, read_model, token_ids
 from tidemark.llm.word_pieces import token_count
@@ -125,3 +126,16 @@ def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None
     docs = table(spark, root, "documents")
     model = read_model(docs, tokenizer_file("piece_bpe_32k.model", tokenizers))
     return docs.select("doc_id", token_count("text", model).alias("n_tokens"))
+
+
+def fold(parts: int = 5) -> Column:
+    """Number of the part, 0 to ``parts`` - 1, that a document falls into by its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts, F.lit(0))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out fifth."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    model = fit_rules(docs, table(spark, root, "labels").filter(fold() != 0))
+    scored = with_statistics(docs).select("doc_id", (fold() == 0).alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
