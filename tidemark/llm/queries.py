@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.class_model import score_texts
 from tidemark.llm.exact_dups import exact_duplicates
 from tidemark.llm.fingerprints import fingerprint, likeness, with_next
 from tidemark.llm.line_runs import drop_repeated_runs
@@ -139,3 +140,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = fit_rules(docs, table(spark, root, "labels").filter(fold() != 0))
     scored = with_statistics(docs).select("doc_id", (fold() == 0).alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a class model of all documents outside the held-out fifth."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return score_texts(docs.select("doc_id", (fold() == 1).alias("held_out"), "text"), docs.filter(fold() != 1))
