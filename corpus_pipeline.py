@@ -1,7 +1,75 @@
-"""Prepare a document table for language-model training, stage by stage."""
+"""Prepare a document table for language-model training.
 
-STAGES = []
+Each stage takes the documents that the stage before it left and returns them
+with its own decisions applied; the last one returns packed training
+sequences. ``run`` writes every stage's result to the cluster's shared folder
+before the next one reads it, so a lost executor never repeats earlier stages.
+"""
 
+from __future__ import annotations
 
-def run(spark, sf_dir):
-    return spark.read.parquet(f"{sf_dir}/documents.parquet")
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.llm.exact_dups import exact_duplicates
+from tidemark.llm.near_dups import near_duplicates
+from tidemark.llm.packing import pack
+from tidemark.llm.quality_rules import fit_rules, with_statistics
+from tidemark.llm.queries import table, tokenizer_file
+from tidemark.llm.secrets import find_secrets, masked
+from tidemark.session import run_folder
+
+# Least score of a document that stays.
+GOOD = 0.3
+
+
+def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    kept = decisions.filter("kept").select(F.col("doc_id").alias("_kept_id"))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+
+
+def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality rules accept, learned from the labelled ones among them."""
+    model = fit_rules(docs, table(spark, sf_dir, "labels"))
+    return with_statistics(docs).filter(model.score() >= GOOD).select(*docs.columns)
+
+
+def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of equal texts."""
+    return _kept(docs, exact_duplicates(docs))
+
+
+def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return _kept(docs, near_duplicates(docs))
+
+
+def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with each secret replaced by its kind; ``n_chars`` follows the new text."""
+    found = find_secrets(docs).withColumn("text", masked("text", "secrets"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of all documents, packed into sequences of 4,096."""
+    return pack(docs, tokenizer_file("word_bpe_49k.json"))
+
+
+STAGES = [
+    ("quality", good_quality),
+    ("exact duplicates", distinct_texts),
+    ("near duplicates", distinct_contents),
+    ("secrets", without_secrets),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table in ``sf_dir``."""
+    folder = run_folder(spark, "corpus_pipeline")
+    docs = table(spark, sf_dir, "documents")
+    for number, (_, stage) in enumerate(STAGES):
+        path = f"{folder}/{number}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
