@@ -11,8 +11,7 @@ A pair at the similarity limit of 0.75 shares no bucket with a probability of
 about two in a million. Work stays linear in a bucket's size: documents with equal
 sets count once, each bucket first compares its members with one hub (the
 member with most copies), and later passes compare only members that are not
-yet connected, in random blocks of bounded size. A bucket that fits one block
-is compared completely.
+yet connected: all of them in small buckets, in large ones those of random blocks.
 """
 
 from __future__ import annotations
@@ -33,7 +32,9 @@ LOW_BITS = 2
 SKETCH_LONGS = -(-MINIMA // 64)
 # Least estimated similarity worth an exact comparison: six standard errors below the limit.
 ESTIMATE_MARGIN = 0.2
-BLOCK = 32
+# Buckets of up to this size are compared completely, larger ones in random blocks, anew in each pass.
+WHOLE_BUCKET = 32
+BLOCK = 8
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**63, MINIMA, dtype=U64) * U64(2) + U64(1)
@@ -188,9 +189,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     while True:
         placed = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         if turn:
-            placed = placed.filter(F.col("n") > BLOCK)
+            placed = placed.filter(F.col("n") > WHOLE_BUCKET)
         mixed = placed.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo <> hi")
-        block = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("n") / BLOCK))
+        blocks = F.when(F.col("n") > WHOLE_BUCKET, F.ceil(F.col("n") / BLOCK)).otherwise(1)
+        block = F.pmod(F.xxhash64("node", F.lit(turn)), blocks)
         rows = placed.join(mixed.select("bucket"), "bucket").select("bucket", block.alias("block"), "node", "label")
         pairs = (
             rows.withColumnsRenamed({"node": "a", "label": "la"})
@@ -200,7 +202,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         found = confirmed(pairs)
         turn += 1
         if found.isEmpty():
-            if turn > 1 or shared.filter(F.col("n") > BLOCK).isEmpty():
+            if turn > 1 or shared.filter(F.col("n") > WHOLE_BUCKET).isEmpty():
                 break
             continue
         links = links.unionByName(found)
