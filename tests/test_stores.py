@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from _checks.storage import jobs
+from tidemark.plans import stores as jobs
 from tidemark.plans import defaults as D
 from tidemark.schemas import TRADE_TICKS
 from tidemark.sources import wire as W

@@ -31,9 +31,15 @@ def second_of_day(ts: Column | str) -> Column:
 
 
 def yyyymm(ts: Column | str) -> Column:
-    """Month key ``year * 100 + month`` in the session time zone (UTC)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return (F.year(c) * 100 + F.month(c)).cast("int")
+    """UTC month key ``year * 100 + month``, whatever the session's time zone."""
+    day = utc_date(ts)
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar day of an instant, whatever the session's time zone."""
+    seconds = F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86_400)).cast("int"))
 
 
 def ts_from_ns(ns: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NS_PER_MINUTE = 60_000_000_000
+SPREAD = 32
 
 
 def ns_bucket(ns_col: str = "ts_ns", width_ns: int = NS_PER_MINUTE) -> Column:
@@ -49,12 +50,14 @@ def positions(
 def top_n_per_key(df: DataFrame, keys: Sequence[str], order_desc: Sequence[Column], n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows per key in ``order_desc``; ``rank`` counts from 1.
 
-    Spark plans ``row_number() <= n`` as a WindowGroupLimit that also runs
-    before the shuffle, so each input partition sends at most ``n`` rows per
-    key, however hot the key.
+    A key's rows are first spread over ``SPREAD`` groups that keep ``n`` rows
+    each, so no task gets a whole hot key, whatever the session's settings.
     """
+    groups = df.withColumn("_group", F.pmod(F.xxhash64(*[c for c, t in df.dtypes if not t.startswith("map")]), F.lit(SPREAD)))
+    inner = Window.partitionBy(*keys, "_group").orderBy(*order_desc)
+    first = groups.withColumn(rank, F.row_number().over(inner)).filter(F.col(rank) <= n).drop("_group", rank)
     w = Window.partitionBy(*keys).orderBy(*order_desc)
-    return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= n)
+    return first.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= n)
 
 
 def running(

@@ -16,11 +16,12 @@ from tidemark.operators import books as B
 from tidemark.operators import candles as C
 from tidemark.operators import feed as FD
 from tidemark.plans import defaults as D
+from tidemark.plans.topics import trade_books_asof
 from tidemark.schemas import INGESTED_TRADE
 from tidemark.session import run_folder
 from tidemark.sources import wire as W
 from tidemark.sources.feed import parse_feed
-from tidemark.sources.tables import read_table, stream_table
+from tidemark.sources.tables import landed_table, read_table, stream_table
 from tidemark.storage.history import freeze
 from tidemark.streaming import books as SB
 from tidemark.streaming import feed_state as FS
@@ -31,11 +32,11 @@ from tidemark.streaming.bins import BinPublisher
 from tidemark.streaming.heartbeat import beat, heartbeat_stream
 from tidemark.streaming.ingest import (
     IngestPaths,
-    distinct_stream,
     read_book_history,
     read_trade_history,
     start_book_ingest,
     start_trade_ingest,
+    unseen_records,
 )
 from tidemark.streaming.sinks import VersionedTable, read_append, read_latest, run_until_drained, write_batch
 
@@ -136,20 +137,19 @@ def live_liquidity_table(spark: SparkSession, root: str, folder: str | None = No
 
 
 def live_side_arrays(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Derived stream: two side rows per arriving book, written through a file sink."""
-    folder = folder or run_folder(spark, "live_side_arrays")
-    decoded = W.decode_books(distinct_stream(_src(spark, root, "book_wire", max_files)))
-    good = decoded.filter(F.col("reason").isNull())
-    rows = B.side_arrays(good, keep=("kafka_partition", "kafka_offset"))
-    q = (
-        rows.writeStream.format("parquet")
-        .option("path", f"{folder}/out")
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    """Derived stream: two side rows per arriving book."""
+    paths = _paths(spark, "live_side_arrays", folder)
+
+    def derive(records: DataFrame, batch_id: int) -> None:
+        decoded = W.decode_books(unseen_records(records, paths.seen, batch_id))
+        rows = B.side_arrays(decoded.filter(F.col("reason").isNull()), keep=("kafka_partition", "kafka_offset"))
+        write_batch(rows, paths.derived, batch_id)
+
+    source = _src(spark, root, "book_wire", max_files)
+    run_until_drained(
+        source.writeStream.foreachBatch(derive).option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
     )
-    run_until_drained(q)
-    return spark.read.parquet(f"{folder}/out")
+    return read_append(spark, paths.derived)
 
 
 # ---------------------------------------------------------------- trade ring and stitched table
@@ -264,22 +264,20 @@ def refreshed_recent_ticks(
     table = VersionedTable(spark, f"{paths.root}/recent", StructType([INGESTED_TRADE[c] for c in cols]))
     order = [F.col(c).desc() for c in ("ts_ns", "kafka_partition", "kafka_offset")]
 
-    decoded = W.decode_trades(distinct_stream(_src(spark, root, "trade_wire", max_files)))
-    mine = decoded.filter(F.col("reason").isNull() & (F.col("symbol") == F.lit(symbol))).select(
-        *cols, F.lit(False).alias("_tick")
-    )
+    source = _src(spark, root, "trade_wire", max_files)
+    records = source.withColumn("_tick", F.lit(False))
     if live_seconds:
-        ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load().select(
-            *[F.lit(None).cast(INGESTED_TRADE[c].dataType).alias(c) for c in cols], F.lit(True).alias("_tick")
-        )
-        mine = mine.unionByName(ticks)
+        ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load().select(F.lit(True).alias("_tick"))
+        records = records.unionByName(ticks, allowMissingColumns=True)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         prev = table.version(before=batch_id)
-        new = batch.filter(~F.col("_tick")).select(*cols)
+        arrived = batch.filter(~F.col("_tick")).select(*source.columns)
+        decoded = W.decode_trades(unseen_records(arrived, paths.seen, batch_id))
+        new = decoded.filter(F.col("reason").isNull() & (F.col("symbol") == F.lit(symbol))).select(*cols)
         table.write(prev.unionByName(new).orderBy(*order).limit(n), batch_id)
 
-    writer = mine.writeStream.foreachBatch(refresh).option("checkpointLocation", paths.checkpoint)
+    writer = records.writeStream.foreachBatch(refresh).option("checkpointLocation", paths.checkpoint)
     if live_seconds:
         q = writer.trigger(processingTime="1 second").start()
         q.awaitTermination(live_seconds)
@@ -418,23 +416,18 @@ def live_published_bins(spark: SparkSession, root: str, folder: str | None = Non
     spark.createDataFrame([], "beat_ts timestamp").write.mode("ignore").parquet(f"{beats_folder}/init")
 
     def start():
-        decoded = W.decode_trades(distinct_stream(_src(spark, root, "trade_wire", max_files)))
-        good = decoded.filter(F.col("reason").isNull()).select(
-            "kafka_ts", "kafka_partition", "kafka_offset", "ts", "size", F.lit(None).cast("timestamp").alias("beat_ts")
-        )
-        beats = heartbeat_stream(spark, beats_folder).select(
-            *[F.lit(None).cast(t).alias(c) for c, t in (("kafka_ts", "timestamp"), ("kafka_partition", "int"),
-                                                        ("kafka_offset", "bigint"), ("ts", "timestamp"), ("size", "double"))],
-            "beat_ts",
-        )
+        source = _src(spark, root, "trade_wire", max_files)
+        records = source.unionByName(heartbeat_stream(spark, beats_folder).select("beat_ts"), allowMissingColumns=True)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            publisher.apply(batch.filter(F.col("beat_ts").isNull()), batch.filter(F.col("beat_ts").isNotNull()), batch_id)
-            batch.unpersist()
+            arrived = batch.filter(F.col("beat_ts").isNull()).select(*source.columns)
+            decoded = W.decode_trades(unseen_records(arrived, paths.seen, batch_id))
+            good = decoded.filter(F.col("reason").isNull()).select("kafka_ts", "kafka_partition", "kafka_offset", "ts", "size").persist()
+            publisher.apply(good, batch.filter(F.col("beat_ts").isNotNull()).select("beat_ts"), batch_id)
+            good.unpersist()
 
         return (
-            good.unionByName(beats).writeStream.foreachBatch(handle)
+            records.writeStream.foreachBatch(handle)
             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
         )
 
@@ -444,7 +437,11 @@ def live_published_bins(spark: SparkSession, root: str, folder: str | None = Non
 
 def live_asof_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
                      delay: str = "15 minutes", final: bool = True) -> DataFrame:
-    """Trade stream joined as-of to the book stream per symbol, final once the watermark passes."""
+    """Trade stream joined as-of to the book stream per symbol, final once the watermark passes.
+
+    Trades that came after the watermark had passed them are joined on read,
+    from the landed records.
+    """
 
     paths = _paths(spark, "live_asof_stream", folder)
     beats_folder = f"{paths.root}/beats"
@@ -461,4 +458,9 @@ def live_asof_stream(spark: SparkSession, root: str, folder: str | None = None,
 
     _drain_then_beat(spark, start, beats_folder, final)
     schema = StructType(list(ASOF_OUT.fields) + [StructField(c, DoubleType()) for c in ("mid", "spread", "spread_bps")])
-    return read_append(spark, paths.derived, schema).dropDuplicates(["kafka_partition", "kafka_offset"])
+    streamed = read_append(spark, paths.derived, schema).dropDuplicates(W.TOPIC_KEY)
+    if not final:
+        return streamed
+    late = W.good_trades(landed_table(spark, root, "trade_wire")).join(streamed, W.TOPIC_KEY, "left_anti")
+    books = W.good_books(landed_table(spark, root, "book_wire"), keep_arrival=True)
+    return streamed.unionByName(trade_books_asof(late, books))

@@ -1,4 +1,4 @@
-"""Jobs whose input must first be laid out as a store; the layout step is here, the work in tidemark.storage."""
+"""Jobs that lay tables out as partitioned stores and maintain them there."""
 
 from __future__ import annotations
 
@@ -23,8 +23,8 @@ def book_retention_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = run_folder(spark, "book_retention_purge")
     store = f"{folder}/books"
     H.append_hourly(read_table(spark, sf_dir, "book_snaps"), store)
-    for attempt in range(2):
-        H.purge_expired(spark, store, BOOK_SNAPS, D.AS_OF, dt.timedelta(hours=1), f"{folder}/_staging{attempt}")
+    for _ in range(2):
+        H.purge_expired(spark, store, BOOK_SNAPS, D.AS_OF, dt.timedelta(hours=1), f"{folder}/_staging")
     return H.read_hourly(spark, store, BOOK_SNAPS).select(*BOOK_SNAPS.fieldNames())
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import bins as BN
 from tidemark.operators import books as B
 from tidemark.operators import stitch as ST
+from tidemark.operators.asof import asof_join
 from tidemark.plans import defaults as D
 from tidemark.sources import wire as W
 from tidemark.sources.catalog import instrument_table as build_instruments
@@ -106,12 +108,11 @@ def history_sql_query(spark: SparkSession, root: str, text: str = HISTORY_SQL, a
 
 def trade_book_asof(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the live as-of join: good trades with the latest good book of their symbol."""
-    from pyspark.sql import functions as F
+    return trade_books_asof(good_trades(spark, root, keep_arrival=False), good_books(spark, root))
 
-    from tidemark.operators.asof import asof_join
 
-    trades = good_trades(spark, root, keep_arrival=False)
-    books = good_books(spark, root)
+def trade_books_asof(trades: DataFrame, books: DataFrame) -> DataFrame:
+    """Decoded trades with the latest decoded book of their symbol at or before them."""
     quote = F.struct(
         F.col("ts").alias("quote_ts"), F.col("exchange").alias("quote_exchange"),
         F.get("bids", 0)["price"].alias("bid"), F.get("asks", 0)["price"].alias("ask"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.once import with_once
-from tidemark.sources.wire import is_json_integer
+from tidemark.sources.wire import is_json_integer, only_object
 
 FEED_FIELDS = [
     "type", "product_id", "sequence", "time", "side", "size", "price", "trade_id",
@@ -46,7 +46,7 @@ def iso_time(v: Column) -> Column:
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Parse feed messages once; adds ``_f``, ``kind``, ``product_id`` and ``sequence``."""
     spec = ", ".join(f"`{n}`: variant" for n in FEED_FIELDS)
-    f = F.try_variant_get(F.try_parse_json(F.col("value")), "$", f"struct<{spec}>")
+    f = only_object(F.col("value"), spec)
     rest = F.col("source").startswith("rest:")
     rest_product = F.regexp_extract(F.col("source"), r"/products/([^/?]+)", 1)
     parsed = with_once(feed, "_f", f)

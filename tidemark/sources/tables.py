@@ -21,14 +21,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the table ``<root>/<name>.parquet`` as a file source.
 
-    The file source watches ``root`` and picks up the files of that table
-    (``<name>.parquet`` and later drops named ``<name>-<part>.parquet``), so
-    other tables stored beside it are never read.
+    The table may be one file or a folder of part files. New part files are
+    picked up, and so are later drops beside it named ``<name>-<part>.parquet``;
+    other tables in ``root`` are never read.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
+
+
+def landed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Batch scan of everything that ``stream_table`` has to read so far."""
+    return spark.read.schema(TABLES[name]).parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def stream_folder(

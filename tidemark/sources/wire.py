@@ -50,10 +50,19 @@ def is_json_number(v: Column) -> Column:
     return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit(False))
 
 
+def only_object(value: Column, fields: str) -> Column:
+    """The named fields of a JSON object; NULL if the text is anything but one object.
+
+    The parser stops at the object's end. Inside brackets, whatever follows it
+    makes the text invalid or the list longer.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))), "$", f"array<struct<{fields}>>")
+    return F.when(F.size(listed) == 1, F.get(listed, 0))
+
+
 def _fields(value: Column, names: list[str]) -> Column:
-    """The named top-level fields of a JSON object as variants; NULL if not an object."""
-    spec = ", ".join(f"`{n}`: variant" for n in names)
-    return F.try_variant_get(F.try_parse_json(value), "$", f"struct<{spec}>")
+    """Top-level fields of a message as variants, which keep their JSON types."""
+    return only_object(value, ", ".join(f"`{n}`: variant" for n in names))
 
 
 def decode_trades(wire: DataFrame) -> DataFrame:
@@ -86,6 +95,7 @@ def decode_trades(wire: DataFrame) -> DataFrame:
     return out.withColumn("ts", ts_from_ns("ts_ns")).withColumn("yyyymm", yyyymm("ts"))
 
 
+BOOK_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BOOK_MESSAGE = (
     "struct<exchange: variant, symbol: variant, ts: variant, "
     "bid: map<string,double>, ask: map<string,double>, _corrupt: string>"
@@ -117,10 +127,11 @@ def decode_books(wire: DataFrame, sort_sides: bool = True) -> DataFrame:
     false the sides stay unsorted maps ``bid_map`` / ``ask_map``, for jobs that
     keep only a few books and sort those.
     """
-    f = with_once(wire, "_f", F.from_json(F.col("value"), BOOK_MESSAGE, {"columnNameOfCorruptRecord": "_corrupt"}))
+    f = with_once(wire, "_f", F.from_json(F.col("value"), BOOK_MESSAGE, BOOK_OPTIONS))
     g = F.col("_f")
     corrupt = g.isNull() | g["_corrupt"].isNotNull()
-    is_object = F.try_variant_get(F.try_parse_json(F.col("value")), "$", "struct<ts: variant>").isNotNull()
+    is_object = _fields(F.col("value"), ["ts"]).isNotNull()
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1, F.lit(False))
     good_fields = (
         is_json_string(g["exchange"])
         & is_json_string(g["symbol"])
@@ -130,6 +141,7 @@ def decode_books(wire: DataFrame, sort_sides: bool = True) -> DataFrame:
     )
     reason = (
         F.when(corrupt, F.when(is_object, F.lit("bad_field")).otherwise(F.lit("malformed")))
+        .when(~alone, F.lit("malformed"))
         .when(~good_fields, F.lit("bad_field"))
     )
     out = f.select(

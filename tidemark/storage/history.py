@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.timebins import floor_ts
+from tidemark.functions.timebins import second_of_day, utc_date
 
 HOUR = "hour"
+CUTOFF = "cutoff"
+DONE = "_REPLACED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,7 +42,9 @@ def partitions(spark: SparkSession, path: str, column: str) -> list[str]:
 
 def hour_key(ts_col: str = "ts"):
     """Hour partition value ``yyyyMMddHH`` (UTC) of an instant."""
-    return F.date_format(floor_ts(ts_col, 3600), "yyyyMMddHH")
+    day = utc_date(ts_col)
+    hour = F.floor(second_of_day(ts_col) / 3600)
+    return (F.year(day) * 1_000_000 + F.month(day) * 10_000 + F.day(day) * 100 + hour).cast("string")
 
 
 def append_hourly(books: DataFrame, path: str, sort_by: Sequence[str] = ("symbol", "exchange", "ts")) -> None:
@@ -54,16 +58,34 @@ def read_hourly(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).option("basePath", path).parquet(path).drop(HOUR)
 
 
+def _marked(spark: SparkSession, folder: str, name: str) -> bool:
+    fs, p = _fs(spark, f"{folder}/{name}")
+    return fs.exists(p)
+
+
+def _replace_hour(spark: SparkSession, stage: str, part: str, schema: StructType) -> None:
+    spark.read.schema(schema).parquet(stage).write.mode("overwrite").parquet(part)
+    fs, done = _fs(spark, f"{stage}/{DONE}")
+    fs.create(done, True).close()
+
+
 def purge_expired(spark: SparkSession, path: str, schema: StructType, as_of: dt.datetime, ttl: dt.timedelta,
                   staging: str) -> list[str]:
     """Remove rows with ``ts + ttl <= as_of`` from an hourly store; returns the rewritten hours.
 
     Hours that end at or before the cutoff are overwritten with no rows; the
-    hour holding the cutoff is rewritten with its younger rows (staged first,
-    since Spark cannot overwrite a path it reads). Hours without expired
-    rows are not touched, so a second run with the same ``as_of`` does nothing.
+    hour holding the cutoff is rewritten with its younger rows. These are first
+    staged in ``staging``; a run that finds a staged hour whose rewrite never
+    finished completes it, so pass the same folder every time. Hours without
+    expired rows are not touched, so a second run with the same ``as_of`` does
+    nothing.
     """
     cutoff = as_of - ttl
+    for earlier in partitions(spark, staging, CUTOFF):
+        folder = f"{staging}/{CUTOFF}={earlier}"
+        for hour in partitions(spark, folder, HOUR):
+            if _marked(spark, f"{folder}/{HOUR}={hour}", "_SUCCESS") and not _marked(spark, f"{folder}/{HOUR}={hour}", DONE):
+                _replace_hour(spark, f"{folder}/{HOUR}={hour}", f"{path}/{HOUR}={hour}", schema)
     rewritten = []
     for hour in partitions(spark, path, HOUR):
         start = dt.datetime.strptime(hour, "%Y%m%d%H").replace(tzinfo=dt.timezone.utc)
@@ -75,9 +97,9 @@ def purge_expired(spark: SparkSession, path: str, schema: StructType, as_of: dt.
         if not expired:
             continue
         kept = rows.filter(F.col("ts") > F.lit(cutoff))
-        stage = f"{staging}/{HOUR}={hour}"
+        stage = f"{staging}/{CUTOFF}={cutoff:%Y%m%d%H%M%S%f}/{HOUR}={hour}"
         kept.write.mode("overwrite").parquet(stage)
-        spark.read.schema(schema).parquet(stage).write.mode("overwrite").parquet(part)
+        _replace_hour(spark, stage, part, schema)
         rewritten.append(hour)
     return rewritten
 

@@ -1,9 +1,9 @@
 """Topic ingest: decode, validate, quarantine and append to month-partitioned history.
 
-One streaming query per topic reads each record once (replays are dropped
-by key within a watermark on the broker time), decodes it with the batch
-decoder, and in ``foreachBatch`` writes good rows to the history, sorted by
-key and time inside each month partition, and bad rows to the quarantine.
+One streaming query per topic takes each record once, however late it or its
+replay arrives, decodes it with the batch decoder, and in ``foreachBatch``
+writes good rows to the history, sorted by key and time inside each month
+partition, and bad rows to the quarantine.
 Fan-out variants add a second output from the same read.
 """
 
@@ -20,10 +20,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tidemark.schemas import INGESTED_BOOK, INGESTED_TRADE
 from tidemark.sources import wire as W
-from tidemark.streaming.sinks import read_append, write_batch
-
-# Replays repeat partition, offset and broker time; this bounds the dedupe state.
-REPLAY_HORIZON = "1 hour"
+from tidemark.streaming.sinks import BATCH, read_append, read_versions, write_batch
 
 
 @dataclass
@@ -42,14 +39,36 @@ class IngestPaths:
     def derived(self) -> str:
         return f"{self.root}/derived"
 
+    @property
+    def seen(self) -> str:
+        return f"{self.root}/seen"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def distinct_stream(records: DataFrame) -> DataFrame:
-    """Each topic record once, with state bounded by the replay horizon."""
-    return records.withWatermark("kafka_ts", REPLAY_HORIZON).dropDuplicatesWithinWatermark(W.TOPIC_KEY)
+SEEN = StructType([INGESTED_TRADE[c] for c in W.TOPIC_KEY])
+
+
+def unseen_records(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Records of a micro-batch that no earlier batch held, each once.
+
+    The keys of all batches are kept in ``path``. Only keys within the batch's
+    own offset range are compared, so files of other ranges are skipped by
+    their statistics. A retried batch gives the same rows again.
+    """
+    once = batch.dropDuplicates(W.TOPIC_KEY)
+    low, high = once.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+    if low is None:
+        return once
+    spark = batch.sparkSession
+    earlier = read_versions(spark, path, SEEN).filter(
+        (F.col(BATCH) < batch_id) & F.col("kafka_offset").between(low, high)
+    )
+    fresh = once.join(earlier.select(*W.TOPIC_KEY), W.TOPIC_KEY, "left_anti")
+    write_batch(fresh.select(*W.TOPIC_KEY), path, batch_id, sort_by=["kafka_offset"])
+    return fresh
 
 
 def _ingest(
@@ -61,10 +80,8 @@ def _ingest(
     extra: Callable[[DataFrame, int], None] | None,
     trigger: dict,
 ) -> StreamingQuery:
-    decoded = decode(distinct_stream(records))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def handle(records: DataFrame, batch_id: int) -> None:
+        batch = decode(unseen_records(records, paths.seen, batch_id)).persist()
         try:
             good = batch.filter(F.col("reason").isNull())
             write_batch(good.select(*output), paths.history, batch_id, ["yyyymm"], sort_by)
@@ -75,7 +92,7 @@ def _ingest(
             batch.unpersist()
 
     return (
-        decoded.writeStream.foreachBatch(handle)
+        records.writeStream.foreachBatch(handle)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**trigger)
         .start()
