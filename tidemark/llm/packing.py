@@ -17,10 +17,11 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from unicodedata import is_normalized
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -37,7 +38,7 @@ PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
-COLUMNS = [c.split()[0] for c in PIECES.split(", ")]
+SCHEMA = pa.schema([(c.split()[0], pa.int64() if c.endswith("bigint") else pa.binary()) for c in PIECES.split(", ")])
 
 
 # Loose accents, a letter that gets one in lower case, unusual white space, control characters, special tokens:
@@ -155,20 +156,9 @@ def _fill(pieces: Iterator[tuple], first_id: int, capacity: int, close: bool) ->
         used[at] += piece[2]
 
 
-def _frames(rows: Iterator[tuple], size: int = 20_000) -> Iterator[pd.DataFrame]:
-    batch: list[tuple] = []
-    for row in rows:
-        batch.append(row)
-        if len(batch) == size:
-            yield _frame(batch)
-            batch = []
-    yield _frame(batch)
-
-
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=COLUMNS)
-    integers = {c: "Int64" for c in COLUMNS if c != "ids"}
-    return frame.astype(integers)
+def _batches(rows: Iterator[tuple], size: int = 20_000) -> Iterator[pa.RecordBatch]:
+    while batch := list(islice(rows, size)):
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*batch), SCHEMA.types)], schema=SCHEMA)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 2, keep_ids: bool = True) -> DataFrame:
@@ -184,11 +174,11 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
     """
     model = docs.sparkSession.sparkContext.broadcast(read_model(docs, tokenizer_path))
 
-    def documents(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = word_tokenizer(model.value)
         width = np.uint16 if encoder.tokenizer.get_vocab_size() <= 2**16 else np.uint32
-        for frame in frames:
-            for doc_id, text in zip(frame["doc_id"].astype("Int64"), frame["text"]):
+        for batch in batches:
+            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
                 ids = encoder.encode(text, end_id)
                 start = 0
                 for length in cuts(len(ids), capacity):
@@ -197,18 +187,18 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
                     yield doc_id, start, length, zlib.crc32(part.tobytes()), len(ids), None, None, packed
                     start += length
 
-    def worker(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _frames(_fill(documents(frames), TaskContext.get().partitionId() << 32, capacity, False))
+    def worker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(_fill(documents(batches), TaskContext.get().partitionId() << 32, capacity, False))
 
     def again(stage: int, close: bool):
-        def refill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            pieces = (row for frame in frames for row in frame.itertuples(index=False, name=None))
-            return _frames(_fill(pieces, stage << 60 | TaskContext.get().partitionId() << 32, capacity, close))
+        def refill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+            return _batches(_fill(pieces, stage << 60 | TaskContext.get().partitionId() << 32, capacity, close))
 
         return refill
 
-    first = materialize(docs.select("doc_id", "text").mapInPandas(worker, PIECES))
-    second = materialize(first.filter("sequence_id IS NULL").repartition("length").mapInPandas(again(1, False), PIECES))
-    last = second.filter("sequence_id IS NULL").coalesce(1).mapInPandas(again(2, True), PIECES)
+    first = materialize(docs.select("doc_id", "text").mapInArrow(worker, PIECES))
+    second = materialize(first.filter("sequence_id IS NULL").repartition("length").mapInArrow(again(1, False), PIECES))
+    last = second.filter("sequence_id IS NULL").coalesce(1).mapInArrow(again(2, True), PIECES)
     placed = first.filter("sequence_id IS NOT NULL").unionByName(second.filter("sequence_id IS NOT NULL")).unionByName(last)
     return placed if keep_ids else placed.drop("ids")
