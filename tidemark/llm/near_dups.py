@@ -9,7 +9,7 @@ on their full shingle sets.
 
 A pair at the similarity limit of 0.75 shares no bucket with a probability of
 about two in a million. Work stays linear in a bucket's size: documents with equal
-sets count once, each bucket first compares its members with one hub (the
+sets count once, each is first compared with the hub of its largest bucket (the
 member with most copies), and later passes compare only members that are not
 yet connected: all of them in small buckets, in large ones those of random blocks.
 """
@@ -34,7 +34,7 @@ SKETCH_LONGS = -(-MINIMA // 64)
 ESTIMATE_MARGIN = 0.2
 # Buckets of up to this size are compared completely, larger ones in random blocks, anew in each pass.
 WHOLE_BUCKET = 32
-BLOCK = 8
+BLOCK = 6
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**63, MINIMA, dtype=U64) * U64(2) + U64(1)
@@ -181,9 +181,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         return materialize(sized.filter(100 * F.col("common") >= percent * union).select("a", "b"))
 
     hubs = shared.groupBy("bucket").agg(F.max_by("node", F.struct("copies", -F.col("node"))).alias("hub"))
-    links = confirmed(
-        shared.join(hubs, "bucket").filter("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    )
+    # Each document first meets one hub only, that of its largest bucket.
+    nearest = shared.join(hubs, "bucket").groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
+    links = confirmed(nearest.filter("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
     labels = connected_components(links)
     turn = 0
     while True:
