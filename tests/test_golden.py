@@ -21,12 +21,8 @@ from tidemark.sources.feed import parse_feed
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 4, 1, 2, 0, 0, tzinfo=UTC)
 
-# A sample bid side: ten levels from 42.91 down to 42.82, total notional 121,884.494167.
-DOC_BIDS = [
-    ("42.91", 153.69181091), ("42.9", 167.92181091), ("42.89", 202.69155819), ("42.88", 356.522461),
-    ("42.87", 374.43279876), ("42.86", 1080.50800728), ("42.85", 165.1544641), ("42.84", 250.0),
-    ("42.83", 90.91490286), ("42.82", 1.43268247),
-]
+# A made-up bid side worth 5,000 at 50, 20,000 at 40 and 80,000 at 20.
+THREE_BIDS = [("50", 100.0), ("40", 500.0), ("20", 4000.0)]
 
 
 def _book(spark, bid, ask, ts=T0, exchange="NORVEX", symbol="KOZEL-USD"):
@@ -34,15 +30,11 @@ def _book(spark, bid, ask, ts=T0, exchange="NORVEX", symbol="KOZEL-USD"):
     return spark.createDataFrame([(exchange, symbol, ts, ns, bid, ask)], BOOK_SNAPS)
 
 
-def test_docstring_book_fills(spark):
-    rows = B.fill_price_notional(_book(spark, DOC_BIDS, [])).filter("side = 'bid'").orderBy("target").collect()
-    fills = [r.fill_price for r in rows]
-    assert fills[0] == pytest.approx(42.91, abs=1e-12)
-    assert fills[1] == pytest.approx(42.90659491560614, rel=1e-12)
-    assert fills[2] == pytest.approx(42.873449758391345, rel=1e-12)
-    assert fills[3] is None
-    total = sum(float(p) * s for p, s in DOC_BIDS)
-    assert total == pytest.approx(121884.494167, abs=1e-5)
+def test_three_level_bid_fills(spark):
+    targets = [4_000.0, 10_000.0, 100_000.0, 105_001.0]
+    rows = B.fill_price_notional(_book(spark, THREE_BIDS, []), targets).filter("side = 'bid'").orderBy("target").collect()
+    # Prices weighted by the amount spent: half at 50 and half at 40; then 5 % at 50, 20 % at 40, 75 % at 20.
+    assert [r.fill_price for r in rows] == [pytest.approx(50.0), pytest.approx(45.0), pytest.approx(25.5), None]
 
 
 def test_two_level_book_notional_and_quantity(spark):
@@ -72,7 +64,7 @@ def test_crossed_book_is_kept(spark):
 
 
 def test_slippage_curve_drops_unfillable_and_negates_bids(spark):
-    curve = B.slippage_curve(_book(spark, DOC_BIDS, [("43", 10_000.0)])).collect()
+    curve = B.slippage_curve(_book(spark, THREE_BIDS, [("43", 10_000.0)])).collect()
     bids = sorted((r.order_size, r.slippage) for r in curve if r.side == "bid")
     assert [o for o, _ in bids] == [-100_000.0, -10_000.0]
     asks = [r for r in curve if r.side == "ask"]
