@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import books as B
+from tidemark.operators import markets as M
 from tidemark.operators.asof import asof_join
 from tidemark.plans import defaults as D
 from tidemark.sources.tables import read_table
@@ -75,6 +76,16 @@ def recent_book_bins(spark: SparkSession, root: str, symbol: str = D.FOCUS_SYMBO
     return B.recent_book_bins(_snaps(spark, root), symbol, exchange, as_of)
 
 
+def consolidated_quotes(spark: SparkSession, root: str, max_age: str = "60 seconds") -> DataFrame:
+    """Best bid and ask of each symbol over all venues, second by second."""
+    return M.consolidated_quotes(_snaps(spark, root), max_age)
+
+
+def trade_cost_report(spark: SparkSession, root: str, horizon: str = "60 seconds") -> DataFrame:
+    """Effective, impact and realized trading cost per symbol and venue."""
+    return M.trade_costs(read_table(spark, root, "trade_ticks"), _snaps(spark, root), horizon)
+
+
 QUOTE_FIELDS = ["quote_ts", "quote_exchange", "bid", "ask", "bid_size", "ask_size", "mid", "spread", "spread_bps"]
 
 

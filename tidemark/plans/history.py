@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import candles as C
+from tidemark.operators import markets as M
 from tidemark.operators import trades as T
 from tidemark.plans import defaults as D
 from tidemark.sources.tables import read_table
@@ -108,3 +109,8 @@ def trailing_hour_trades(spark: SparkSession, root: str, symbol_text: str = D.FI
 def trade_instrument_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each trade with its instrument status and tick text; fails on a repeated product."""
     return T.trade_instrument_lookup(_ticks(spark, root), read_table(spark, root, "instruments"))
+
+
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of five-minute returns for every pair of symbols."""
+    return M.return_correlations(_ticks(spark, root))

@@ -7,12 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timebins import yyyymm
 from tidemark.plans import defaults as D
 from tidemark.schemas import BOOK_SNAPS, TRADE_TICKS
 from tidemark.session import run_folder
 from tidemark.sources import wire as W
 from tidemark.sources.tables import read_table
 from tidemark.storage import history as H
+from tidemark.storage import versions as V
 from tidemark.streaming.sinks import run_until_drained
 
 TRADE_COLUMNS = TRADE_TICKS.fieldNames()
@@ -66,3 +68,21 @@ def growing_history_scan(spark: SparkSession, sf_dir: str, symbol: str = D.FOCUS
         )
         run_until_drained(q)
     return spark.read.schema(TRADE_TICKS).parquet(out).select(*TRADE_COLUMNS)
+
+
+def history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored history after adding the topic's missing trades and keeping each trade once."""
+    store = f"{run_folder(spark, 'history_backfill')}/trades"
+    V.write_next(read_table(spark, sf_dir, "trade_ticks"), store)
+    stored = V.read_newest(spark, store, TRADE_TICKS).select(*TRADE_COLUMNS)
+    V.write_next(V.repaired(stored, W.good_trades(read_table(spark, sf_dir, "trade_wire"))), store)
+    return V.read_newest(spark, store, TRADE_TICKS).select(*TRADE_COLUMNS)
+
+
+def history_compaction(spark: SparkSession, sf_dir: str, batches: int = 16) -> DataFrame:
+    """A history in many small files, as ``batches`` micro-batches leave it, merged into few sorted ones."""
+    store = f"{run_folder(spark, 'history_compaction')}/trades"
+    arrived = read_table(spark, sf_dir, "trade_ticks").withColumn(V.MONTH, yyyymm("ts")).repartition(batches)
+    arrived.write.partitionBy(V.MONTH).parquet(f"{store}/version=0")
+    V.compact(spark, store, TRADE_TICKS)
+    return V.read_newest(spark, store, TRADE_TICKS)

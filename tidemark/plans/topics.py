@@ -11,6 +11,7 @@ from tidemark.operators import stitch as ST
 from tidemark.operators.asof import asof_join
 from tidemark.plans import defaults as D
 from tidemark.sources import wire as W
+from tidemark.sources.csv_lines import csv_fields, infer_types
 from tidemark.sources.catalog import instrument_table as build_instruments
 from tidemark.sources.tables import read_table
 from tidemark.schemas import CHAIN_TXS
@@ -106,6 +107,24 @@ def history_sql_query(spark: SparkSession, root: str, text: str = HISTORY_SQL, a
     return spark.sql(text, args=params)
 
 
+def book_list_form(spark: SparkSession, root: str) -> DataFrame:
+    """Books sent as lists of levels, one row per side with price and quantity arrays."""
+    return W.list_form_sides(read_table(spark, root, "book_lists"))
+
+
+CSV_TRADE = {
+    "symbol": "string", "ts": "timestamp", "exchange": "string", "side": "string",
+    "size": "double", "price": "double", "trade_id": "bigint", "note": "string",
+}
+
+
+def trade_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Trades of ad-hoc CSV exports: types inferred from the values, then brought to those of a trade."""
+    texts = [name for name, kind in CSV_TRADE.items() if kind == "string"]
+    rows = infer_types(csv_fields(read_table(spark, root, "trade_csv")), text=texts)
+    return rows.select(*[F.col(name).try_cast(kind).alias(name) for name, kind in CSV_TRADE.items()])
+
+
 def trade_book_asof(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the live as-of join: good trades with the latest good book of their symbol."""
     return trade_books_asof(good_trades(spark, root, keep_arrival=False), good_books(spark, root))

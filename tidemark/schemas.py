@@ -91,6 +91,12 @@ CHAIN_TXS = _s(
     ("input_value", DoubleType()),
 )
 
+# Order books of a producer that sends each side as a list of levels.
+BOOK_LISTS = _s(("msg_id", LongType()), ("ts", TimestampType()), ("value", StringType()))
+
+# Lines of ad-hoc CSV exports.
+TRADE_CSV = _s(("line_id", LongType()), ("line", StringType()))
+
 # Decoded trade topic message, with its topic coordinates and month key.
 INGESTED_TRADE = _s(
     ("symbol", StringType()),
@@ -126,4 +132,6 @@ TABLES = {
     "feed_msgs": FEED_MSGS,
     "instruments": INSTRUMENTS,
     "chain_txs": CHAIN_TXS,
+    "book_lists": BOOK_LISTS,
+    "trade_csv": TRADE_CSV,
 }

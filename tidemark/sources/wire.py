@@ -198,6 +198,33 @@ def book_quarantine(wire: DataFrame) -> DataFrame:
     """Distinct book records that fail decoding, with the reason."""
     return rejected(decode_books(distinct_records(wire)))
 
+NUMBER = r"^-?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def list_form_sides(messages: DataFrame) -> DataFrame:
+    """Books sent as lists of ``{price, qty}`` to one row per side with parallel arrays, in message order.
+
+    Numbers may be quoted. A message with a missing side or an unreadable
+    price or quantity gives no row; an empty side gives empty arrays.
+    """
+    levels = "array<struct<price: string, qty: string>>"
+    parsed = with_once(messages, "_m", only_object(F.col("value"), f"symbol: variant, bids: {levels}, asks: {levels}"))
+
+    def readable(side: Column) -> Column:
+        return F.coalesce(F.forall(side, lambda x: F.coalesce(x["price"].rlike(NUMBER) & x["qty"].rlike(NUMBER), F.lit(False))), F.lit(False))
+
+    def row(side: str, values: Column) -> Column:
+        price = F.transform(values, lambda x: x["price"].try_cast("double")).alias("price")
+        qty = F.transform(values, lambda x: x["qty"].try_cast("double")).alias("qty")
+        return F.struct(F.lit(side).alias("side"), price, qty)
+
+    m = F.col("_m")
+    good = parsed.filter(is_json_string(m["symbol"]) & readable(m["bids"]) & readable(m["asks"]))
+    return good.select(
+        "ts", F.try_variant_get(m["symbol"], "$", "string").alias("symbol"),
+        F.inline(F.array(row("bid", m["bids"]), row("ask", m["asks"]))),
+    )
+
 
 def trade_message(
     exchange: Column, symbol: Column, side: Column, price: Column, size: Column,

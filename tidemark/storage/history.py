@@ -63,6 +63,11 @@ def _marked(spark: SparkSession, folder: str, name: str) -> bool:
     return fs.exists(p)
 
 
+def finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the Spark write into ``folder`` was completed."""
+    return _marked(spark, folder, "_SUCCESS")
+
+
 def _replace_hour(spark: SparkSession, stage: str, part: str, schema: StructType) -> None:
     spark.read.schema(schema).parquet(stage).write.mode("overwrite").parquet(part)
     fs, done = _fs(spark, f"{stage}/{DONE}")
