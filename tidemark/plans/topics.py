@@ -49,7 +49,7 @@ def published_bins(spark: SparkSession, root: str, as_of=D.AS_OF) -> DataFrame:
 
 def book_sampler(spark: SparkSession, root: str, keys=("exchange", "symbol"), cyclic: bool = False) -> DataFrame:
     """Last-arrived book per key and second of the book topic (sides sorted after sampling)."""
-    books = W.good_books(read_table(spark, root, "book_wire"), keep_arrival=True, sort_sides=False)
+    books = W.good_books(read_table(spark, root, "book_wire"), keep_arrival=True, sort_sides=False, replays=True)
     return B.sample_books(books, keys, cyclic)
 
 

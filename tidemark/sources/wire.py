@@ -187,9 +187,13 @@ def trade_quarantine(wire: DataFrame) -> DataFrame:
     return rejected(decode_trades(distinct_records(wire)))
 
 
-def good_books(wire: DataFrame, keep_arrival: bool = False, sort_sides: bool = True) -> DataFrame:
-    """Distinct good book snapshots (batch form of the book ingest)."""
-    d = decode_books(distinct_records(wire), sort_sides).filter(F.col("reason").isNull())
+def good_books(wire: DataFrame, keep_arrival: bool = False, sort_sides: bool = True, replays: bool = False) -> DataFrame:
+    """Distinct good book snapshots (batch form of the book ingest).
+
+    With ``replays`` repeated records stay, which spares a shuffle of the raw
+    messages where only the last-arrived book counts.
+    """
+    d = decode_books(wire if replays else distinct_records(wire), sort_sides).filter(F.col("reason").isNull())
     cols = BOOK_OUTPUT if sort_sides else [c for c in BOOK_OUTPUT if c not in ("bids", "asks")] + ["bid_map", "ask_map"]
     return d.select(*cols, *(["kafka_ts"] if keep_arrival else []))
 
@@ -198,6 +202,7 @@ def book_quarantine(wire: DataFrame) -> DataFrame:
     """Distinct book records that fail decoding, with the reason."""
     return rejected(decode_books(distinct_records(wire)))
 
+
 NUMBER = r"^-?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
