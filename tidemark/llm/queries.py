@@ -81,13 +81,16 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
     def compare(text: pd.Series, next_text: pd.Series) -> pd.DataFrame:
         rows = []
+        # Rows mostly follow each other in id order, so the next text was just fingerprinted.
+        ahead, ahead_mark = None, ""
         for own, other in zip(text, next_text):
             cut = len(own) // 3
             edited = own[: len(own) - cut] + other[:cut]
-            mark, changed = fingerprint(own), fingerprint(edited)
+            mark, changed = ahead_mark if own == ahead else fingerprint(own), fingerprint(edited)
+            ahead, ahead_mark = other, fingerprint(other)
             rows.append((
                 len(own), hashlib.sha256(edited.encode()).hexdigest(), mark, changed,
-                likeness(mark, changed), likeness(mark, fingerprint(other)),
+                likeness(mark, changed), likeness(mark, ahead_mark),
             ))
         return pd.DataFrame(rows, columns=["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
