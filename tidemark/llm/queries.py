@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.class_model import score_texts
 from tidemark.llm.exact_dups import exact_duplicates
-from tidemark.llm.fingerprints import fingerprint, likeness, with_next
 from tidemark.llm.line_runs import drop_repeated_runs
 from tidemark.llm.near_dups import near_duplicates
 from tidemark.llm.packing import pack
@@ -71,37 +70,6 @@ def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = No
     return pack(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers), keep_ids=False)
 
 
-def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint of every document, of the document with its last third overwritten, and their likeness.
-
-    The last third is replaced by the start of the next document in descending
-    id order, so ``near_edited`` shows how much an edit leaves recognizable and
-    ``near_next`` what unrelated documents have in common.
-    """
-
-    def compare(text: pd.Series, next_text: pd.Series) -> pd.DataFrame:
-        rows = []
-        # Rows mostly follow each other in id order, so the next text was just fingerprinted.
-        ahead, ahead_mark = None, ""
-        for own, other in zip(text, next_text):
-            cut = len(own) // 3
-            edited = own[: len(own) - cut] + other[:cut]
-            mark, changed = ahead_mark if own == ahead else fingerprint(own), fingerprint(edited)
-            ahead, ahead_mark = other, fingerprint(other)
-            rows.append((
-                len(own), hashlib.sha256(edited.encode()).hexdigest(), mark, changed,
-                likeness(mark, changed), likeness(mark, ahead_mark),
-            ))
-        return pd.DataFrame(rows, columns=["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-    compared = F.pandas_udf(
-        compare,
-        "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
-    )
-    pairs = with_next(table(spark, root, "documents"))
-    return pairs.select("doc_id", compared("text", "next_text").alias("c")).select("doc_id", "c.*")
-
-
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts of the base kinds, a digest of their spans, and all spans as text."""
     base = ("assign", "access", "hex")
