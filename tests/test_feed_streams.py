@@ -1,4 +1,4 @@
-"""Feed streams equal the batch feed jobs across file splits and a restart."""
+"""Feed streams equal the batch feed jobs across file splits and a restart, in order or not."""
 
 import json
 
@@ -11,11 +11,13 @@ from tidemark.plans import feed, live
 PARTS = 3
 
 
-def _run(spark, job, src, tmp_path):
+def _run(spark, job, src, tmp_path, swapped=False):
     landing, folder = str(tmp_path / "landing"), str(tmp_path / "run")
-    drop_files(src, "feed_msgs", landing, PARTS, "recv_id", first=1)
+    first = {"start": 1} if swapped else {"first": 1}
+    drop_files(src, "feed_msgs", landing, PARTS, "recv_id", **first)
     job(spark, landing, folder=folder, max_files=1)
-    drop_files(src, "feed_msgs", landing, PARTS, "recv_id", start=1)
+    rest = {"first": 1} if swapped else {"start": 1}
+    drop_files(src, "feed_msgs", landing, PARTS, "recv_id", **rest)
     return job(spark, landing, folder=folder, max_files=1)
 
 
@@ -27,10 +29,11 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("swapped", [False, True])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_feed_stream_equals_batch(spark, sf001, tmp_path, name):
+def test_feed_stream_equals_batch(spark, sf001, tmp_path, name, swapped):
     stream_job, batch_job = CASES[name]
-    got = _run(spark, stream_job, sf001, tmp_path)
+    got = _run(spark, stream_job, sf001, tmp_path, swapped)
     want = batch_job(spark, sf001)
     if name == "feed_trade_publish":
         g = {r.recv_id: json.loads(r.value) for r in got.collect()}
@@ -49,8 +52,9 @@ def _content(value: str) -> tuple:
     )
 
 
-def test_book_publish_stream_equals_batch(spark, sf001, tmp_path):
-    got = {r.recv_id: _content(r.value) for r in _run(spark, live.feed_book_publish, sf001, tmp_path).collect()}
+@pytest.mark.parametrize("swapped", [False, True])
+def test_book_publish_stream_equals_batch(spark, sf001, tmp_path, swapped):
+    got = {r.recv_id: _content(r.value) for r in _run(spark, live.feed_book_publish, sf001, tmp_path, swapped).collect()}
     want = {r.recv_id: _content(r.value) for r in feed.feed_book_messages(spark, sf001).collect()}
     assert got == want
     for content in got.values():

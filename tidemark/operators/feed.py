@@ -15,6 +15,8 @@ rules run over the recorded feed as DataFrame plans:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,13 +134,13 @@ def ticker_quotes(parsed: DataFrame) -> DataFrame:
     )
 
 
-def trade_publish_messages(trades: DataFrame) -> DataFrame:
-    """Feed trades as trade-topic JSON messages keyed by their source message."""
+def trade_publish_messages(trades: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """Feed trades as trade-topic JSON messages keyed by their source message, with the columns of ``keep``."""
     value = trade_message(
         F.col("exchange"), F.col("symbol"), F.col("side"), F.col("price"), F.col("size"),
         ns_from_ts("ts"), ns_from_ts("receipt_ts"), F.col("trade_id"),
     )
-    return trades.select("recv_id", value.alias("value"))
+    return trades.select("recv_id", value.alias("value"), *keep)
 
 
 def trade_order_type(statuses: DataFrame, trades: DataFrame) -> DataFrame:

@@ -292,63 +292,92 @@ def refreshed_recent_ticks(
 # ---------------------------------------------------------------- venue feed as a stream
 
 
-def _feed_query(spark, root, job, folder, max_files, build, sink: str = "versions"):
-    """Run a keyed-state feed job; ``build`` maps the parsed feed stream to output rows."""
-
+def _feed_query(spark, root, job, folder, max_files, state_rows, schema, rebuild, finish=lambda rows: rows, newest_by=()):
+    """Run a keyed-state feed job and return what it wrote, whatever order the messages came in.
+
+    ``state_rows`` maps the parsed feed stream to rows of the state function,
+    ``finish`` a micro-batch of those to rows of ``schema``. With ``newest_by``
+    the last batch that wrote these keys counts. State can only move forward,
+    so a product that got older messages after newer ones is noted, and
+    ``rebuild``, the batch form, makes its rows from the landed feed on read.
+    """
     paths = _paths(spark, job, folder)
-    out = build(parse_feed(_src(spark, root, "feed_msgs", max_files)))
-    if sink == "files":
-        writer = out.writeStream.format("parquet").option("path", paths.derived)
-    else:
-        writer = out.writeStream.foreachBatch(lambda b, i: write_batch(b, paths.derived, i))
-    q = writer.option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
-    run_until_drained(q)
-    return paths
+    late_path = f"{paths.root}/late"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch(batch.filter("late").select("product_id").distinct(), late_path, batch_id)
+            write_batch(finish(batch).drop("late"), paths.derived, batch_id)
+        finally:
+            batch.unpersist()
+
+    stream = state_rows(parse_feed(_src(spark, root, "feed_msgs", max_files)))
+    run_until_drained(
+        stream.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
+    )
+    rows = read_latest(spark, paths.derived, newest_by, schema) if newest_by else read_append(spark, paths.derived, schema)
+    late = read_append(spark, late_path, StructType([schema["product_id"]])).distinct()
+    if late.isEmpty():
+        return rows
+    landed = parse_feed(landed_table(spark, root, "feed_msgs")).join(late, "product_id", "left_semi")
+    return rows.join(late, "product_id", "left_anti").unionByName(rebuild(landed), allowMissingColumns=True)
 
 
 def live_sequence_check(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per-product sequence check of the feed stream; last sequence kept in the state store."""
 
-    paths = _feed_query(spark, root, "live_sequence_check", folder, max_files, FS.sequence_stream)
-    return read_append(spark, paths.derived, FS.SEQ_OUT).select("recv_id", "product_id", "type", "sequence", "status")
+    checked = _feed_query(
+        spark, root, "live_sequence_check", folder, max_files, FS.sequence_stream, FS.SEQ_OUT, FD.sequence_check,
+        lambda rows: rows.drop("value", "receipt_ts"),
+    )
+    return checked.select("recv_id", "product_id", "type", "sequence", "status")
 
 
 def live_l2_rebuild_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Price-level books per product maintained in the state store; each second's book."""
 
-    paths = _feed_query(spark, root, "live_l2_rebuild_stream", folder, max_files, FS.l2_stream)
-    latest = read_latest(spark, paths.derived, ["product_id", "ts_bin"], FS.L2_OUT)
-    return latest.filter(F.col("level") > 0).select("product_id", "ts_bin", "side", "level", "price", "size")
+    books = _feed_query(
+        spark, root, "live_l2_rebuild_stream", folder, max_files, FS.l2_stream, FS.L2_OUT, FD.l2_book_rebuild,
+        newest_by=["product_id", "ts_bin"],
+    )
+    return books.filter(F.col("level") > 0).select("product_id", "ts_bin", "side", "level", "price", "size")
 
 
 def live_l3_rebuild_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Order-by-order books per product maintained in the state store; resting orders at the end."""
 
-    paths = _feed_query(spark, root, "live_l3_rebuild_stream", folder, max_files, FS.l3_stream)
-    latest = read_latest(spark, paths.derived, ["product_id"], FS.L3_OUT)
-    return latest.filter(F.col("order_id").isNotNull())
+    orders = _feed_query(
+        spark, root, "live_l3_rebuild_stream", folder, max_files, FS.l3_stream, FS.L3_OUT,
+        lambda parsed: FD.l3_book_rebuild(FD.with_sequence_status(parsed, reuse=True)), newest_by=["product_id"],
+    )
+    return orders.filter(F.col("order_id").isNotNull()).drop("late")
 
 
 def feed_trade_publish(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
                        venue: str = D.FEED_VENUE) -> DataFrame:
     """Feed executions (status 'ok') as trade-topic messages written to a folder sink."""
 
-    def build(parsed: DataFrame) -> DataFrame:
-        statuses = FS.sequence_stream(parsed).withColumn("source", F.lit("ws")).drop("product_id")
-        statuses = parse_feed(statuses)
-        return FD.trade_publish_messages(FD.feed_trades(statuses, venue))
+    def messages(statuses: DataFrame) -> DataFrame:
+        return FD.trade_publish_messages(FD.feed_trades(statuses, venue), [F.col("symbol").alias("product_id")])
 
-    paths = _feed_query(spark, root, "feed_trade_publish", folder, max_files, build, sink="files")
-    return spark.read.schema(FS.PUBLISH_OUT).parquet(paths.derived)
+    published = _feed_query(
+        spark, root, "feed_trade_publish", folder, max_files, FS.sequence_stream, FS.PUBLISH_OUT,
+        lambda parsed: messages(FD.with_sequence_status(parsed)),
+        lambda rows: messages(parse_feed(rows.withColumn("source", F.lit("ws")).drop("product_id"))),
+    )
+    return published.select("recv_id", "value")
 
 
 def feed_book_publish(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
                       venue: str = D.FEED_VENUE) -> DataFrame:
     """The rebuilt L2 book after every level-two message, as book-topic messages in a folder sink."""
 
-    paths = _feed_query(spark, root, "feed_book_publish", folder, max_files,
-                        lambda p: FS.book_publish_stream(p, venue), sink="files")
-    return spark.read.schema(FS.PUBLISH_OUT).parquet(paths.derived)
+    published = _feed_query(
+        spark, root, "feed_book_publish", folder, max_files, lambda parsed: FS.book_publish_stream(parsed, venue),
+        FS.PUBLISH_OUT, lambda parsed: FD.book_publish_messages(parsed, venue),
+    )
+    return published.select("recv_id", "value")
 
 
 # ---------------------------------------------------------------- publishing and freezing

@@ -5,6 +5,9 @@ the product's state (last sequence, price levels, resting orders) in the
 state store and applies each micro-batch's messages in recv_id order inside
 ``applyInPandasWithState``. Messages are decoded on the JVM side first;
 the Python step only walks the already typed rows of one product.
+
+A batch may hold messages older than those applied before. Its rows are then
+marked ``late``, and the reader takes that product from the batch rebuild.
 """
 
 from __future__ import annotations
@@ -50,9 +53,19 @@ def _key(d: Decimal) -> str:
     return "0" if t in ("-0", "") else t
 
 
+NEWEST = StructField("newest", LongType())
+LATE = StructField("late", BooleanType())
+
+
+def _arrival(pdf: pd.DataFrame, newest: int | None) -> tuple[bool, int]:
+    """Whether a batch reaches back behind the newest message applied before, and the newest one now."""
+    low, high = int(pdf["recv_id"].min()), int(pdf["recv_id"].max())
+    return newest is not None and low < newest, high if newest is None else max(high, newest)
+
+
 # ---------------------------------------------------------------- sequence check
 
-SEQ_STATE = StructType([StructField("last", LongType()), StructField("has_last", BooleanType())])
+SEQ_STATE = StructType([StructField("last", LongType()), StructField("has_last", BooleanType()), NEWEST])
 SEQ_OUT = StructType(
     [
         StructField("recv_id", LongType()),
@@ -62,6 +75,7 @@ SEQ_OUT = StructType(
         StructField("status", StringType()),
         StructField("value", StringType()),
         StructField("receipt_ts", TimestampType()),
+        LATE,
     ]
 )
 
@@ -81,15 +95,16 @@ def classify(last: int | None, is_rest: bool, seq: int) -> tuple[str, int | None
 
 def _sequence_step(key, pdfs, state):
     pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("recv_id", kind="stable")
-    last = None
+    last = newest = None
     if state.exists:
-        last_v, has = state.get
+        last_v, has, newest = state.get
         last = int(last_v) if has else None
+    late, newest = _arrival(pdf, newest)
     statuses = []
     for is_rest, seq in zip(pdf["is_rest"].tolist(), pdf["sequence"].tolist()):
         status, last = classify(last, bool(is_rest), int(seq))
         statuses.append(status)
-    state.update((last if last is not None else 0, last is not None))
+    state.update((last if last is not None else 0, last is not None, newest))
     out = pd.DataFrame(
         {
             "recv_id": pdf["recv_id"].astype("int64"),
@@ -99,6 +114,7 @@ def _sequence_step(key, pdfs, state):
             "status": statuses,
             "value": pdf["value"],
             "receipt_ts": pdf["receipt_ts"],
+            "late": late,
         }
     )
     yield out
@@ -129,6 +145,7 @@ L2_STATE = StructType(
         StructField("bid_s", ArrayType(StringType())),
         StructField("ask_p", ArrayType(StringType())),
         StructField("ask_s", ArrayType(StringType())),
+        NEWEST,
     ]
 )
 L2_OUT = StructType(
@@ -141,6 +158,7 @@ L2_OUT = StructType(
         StructField("price", DoubleType()),
         StructField("size", DoubleType()),
         StructField("price_text", StringType()),
+        LATE,
     ]
 )
 
@@ -187,14 +205,15 @@ def _make_l2_step(per_message: bool, limit: int):
     def step(key, pdfs, state):
         product = key[0]
         pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("recv_id", kind="stable")
-        book = None
+        book = newest = None
         if state.exists:
-            started, bp, bs, ap, as_ = state.get
+            started, bp, bs, ap, as_, newest = state.get
             if started:
                 book = {
                     "bid": {p: (Decimal(p), Decimal(s)) for p, s in zip(bp, bs)},
                     "ask": {p: (Decimal(p), Decimal(s)) for p, s in zip(ap, as_)},
                 }
+        late, newest = _arrival(pdf, newest)
         rows: list = []
         recs = pdf.to_dict("records")
         for i, r in enumerate(recs):
@@ -206,21 +225,24 @@ def _make_l2_step(per_message: bool, limit: int):
             elif last_in_second:
                 _emit(product, r["ts_bin"], int(r["recv_id"]), book, limit, rows)
         if book is None:
-            state.update((False, [], [], [], []))
+            state.update((False, [], [], [], [], newest))
         else:
             state.update(
                 (
                     True,
                     list(book["bid"]), [str(v[1]) for v in book["bid"].values()],
                     list(book["ask"]), [str(v[1]) for v in book["ask"].values()],
+                    newest,
                 )
             )
-        yield pd.DataFrame(rows, columns=L2_OUT.fieldNames())
+        yield pd.DataFrame(rows, columns=L2_OUT.fieldNames()[:-1]).assign(late=late)
 
     return step
 
 
-PUBLISH_OUT = StructType([StructField("recv_id", LongType()), StructField("value", StringType())])
+PUBLISH_OUT = StructType(
+    [StructField("product_id", StringType()), StructField("recv_id", LongType()), StructField("value", StringType()), LATE]
+)
 
 
 def _make_publish_step(venue: str, limit: int):
@@ -229,14 +251,15 @@ def _make_publish_step(venue: str, limit: int):
     def step(key, pdfs, state):
         product = key[0]
         pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("recv_id", kind="stable")
-        book = None
+        book = newest = None
         if state.exists:
-            started, bp, bs, ap, as_ = state.get
+            started, bp, bs, ap, as_, newest = state.get
             if started:
                 book = {
                     "bid": {p: (Decimal(p), Decimal(s)) for p, s in zip(bp, bs)},
                     "ask": {p: (Decimal(p), Decimal(s)) for p, s in zip(ap, as_)},
                 }
+        late, newest = _arrival(pdf, newest)
         out = []
         for r in pdf.to_dict("records"):
             book = _apply_l2(book, r["kind"], r["bids"], r["asks"], r["changes"])
@@ -250,15 +273,16 @@ def _make_publish_step(venue: str, limit: int):
                 "bid": {k: float(size) for k, size, _p in _levels(book, "bid", limit)},
                 "ask": {k: float(size) for k, size, _p in _levels(book, "ask", limit)},
             }
-            out.append((int(r["recv_id"]), json.dumps(msg)))
+            out.append((product, int(r["recv_id"]), json.dumps(msg), late))
         if book is None:
-            state.update((False, [], [], [], []))
+            state.update((False, [], [], [], [], newest))
         else:
             state.update(
                 (
                     True,
                     list(book["bid"]), [str(v[1]) for v in book["bid"].values()],
                     list(book["ask"]), [str(v[1]) for v in book["ask"].values()],
+                    newest,
                 )
             )
         yield pd.DataFrame(out, columns=PUBLISH_OUT.fieldNames())
@@ -316,6 +340,7 @@ L3_STATE = StructType(
         StructField("sides", ArrayType(StringType())),
         StructField("prices", ArrayType(StringType())),
         StructField("sizes", ArrayType(StringType())),
+        NEWEST,
     ]
 )
 L3_OUT = StructType(
@@ -325,6 +350,7 @@ L3_OUT = StructType(
         StructField("side", StringType()),
         StructField("price", DoubleType()),
         StructField("size", DoubleType()),
+        LATE,
     ]
 )
 
@@ -332,12 +358,13 @@ L3_OUT = StructType(
 def _l3_step(key, pdfs, state):
     product = key[0]
     pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("recv_id", kind="stable")
-    last = None
+    last = newest = None
     orders: dict = {}
     if state.exists:
-        last_v, has, ids, sides, prices, sizes = state.get
+        last_v, has, ids, sides, prices, sizes, newest = state.get
         last = int(last_v) if has else None
         orders = {i: [sd, Decimal(p), Decimal(s)] for i, sd, p, s in zip(ids, sides, prices, sizes)}
+    late, newest = _arrival(pdf, newest)
     for r in pdf.to_dict("records"):
         status, last = classify(last, r["kind"] == "rest_book", int(r["sequence"]))
         kind = r["kind"]
@@ -381,12 +408,13 @@ def _l3_step(key, pdfs, state):
             [orders[i][0] for i in ids],
             [str(orders[i][1]) for i in ids],
             [str(orders[i][2]) for i in ids],
+            newest,
         )
     )
     # A row without order id marks the product, so an emptied book replaces the previous one.
     rows = [(product, None, None, None, None)]
     rows += [(product, i, orders[i][0], float(orders[i][1]), float(orders[i][2])) for i in ids]
-    yield pd.DataFrame(rows, columns=L3_OUT.fieldNames())
+    yield pd.DataFrame(rows, columns=L3_OUT.fieldNames()[:-1]).assign(late=late)
 
 
 def l3_stream(parsed: DataFrame) -> DataFrame:
