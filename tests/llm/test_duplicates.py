@@ -60,6 +60,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == groups(rows)
 
 
+def test_edited_copies_that_only_resemble_their_original_are_linked(spark):
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(250)]
+    rows = [(1000, " ".join(base))]
+    for i in range(600):  # made-up copies, each with five words replaced far apart from one another
+        copy = list(base)
+        for k in range(5):
+            copy[k * 50 + rng.randrange(5, 45)] = f"new{i}-{k}"
+        rows.append((i if i < 500 else 1000 + i, " ".join(copy)))
+    got = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, rows)).collect()}
+    assert set(got.values()) == {0} and len(got) == 601
+
+
 def test_near_duplicates_of_sample_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}

@@ -8,10 +8,11 @@ chance agreement, discard most candidate pairs before the rest are confirmed
 on their full shingle sets.
 
 A pair at the similarity limit of 0.75 shares no bucket with a probability of
-about two in a million. Work stays linear in a bucket's size: documents with equal
-sets count once, each is first compared with the hub of its largest bucket (the
-member with most copies), and later passes compare only members that are not
-yet connected: all of them in small buckets, in large ones those of random blocks.
+about two in a million. Documents with equal sets count once. Two passes whose
+work is linear in a bucket's size compare each document with one hub: first the
+member that shares most buckets with others, as an original does among its
+edited copies, then the one with most links. A last pass compares all members of
+every bucket that are not connected by then, so that no link depends on luck.
 """
 
 from __future__ import annotations
@@ -32,9 +33,8 @@ LOW_BITS = 2
 SKETCH_LONGS = -(-MINIMA // 64)
 # Least estimated similarity worth an exact comparison: six standard errors below the limit.
 ESTIMATE_MARGIN = 0.2
-# Buckets of up to this size are compared completely, larger ones in random blocks, anew in each pass.
-WHOLE_BUCKET = 32
-BLOCK = 6
+# Members on either side of one task's share of a bucket's pairs.
+TILE = 2000
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**63, MINIMA, dtype=U64) * U64(2) + U64(1)
@@ -165,48 +165,63 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     full = materialize(
         docs.join(touched, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), packed_set("text").alias("shingles"))
     )
-    sketches = sets.join(touched, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), "sketch").dropDuplicates(["node"])
+    sketches = materialize(
+        sets.join(touched, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), "n_shingles", "sketch").dropDuplicates(["node"])
+    )
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        def with_both(df: DataFrame, table: DataFrame, value: str) -> DataFrame:
-            left = table.select(F.col("node").alias("a"), F.col(value).alias("_a"))
-            right = table.select(F.col("node").alias("b"), F.col(value).alias("_b"))
-            return df.join(left, "a").join(right, "b")
+    def with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+        left = table.select(F.col("node").alias("a"), F.col(value).alias("_a"))
+        right = table.select(F.col("node").alias("b"), F.col(value).alias("_b"))
+        return pairs.join(left, "a").join(right, "b")
 
-        likely = with_both(pairs.distinct(), sketches, "sketch").filter(
-            estimated_similarity("_a", "_b") >= F.lit(percent / 100 - ESTIMATE_MARGIN)
-        )
+    def alike(a: str, b: str) -> Column:
+        return estimated_similarity(a, b) >= F.lit(percent / 100 - ESTIMATE_MARGIN)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
         union = (F.octet_length("_a") + F.octet_length("_b")) / 8 - F.col("common")
-        sized = with_both(likely.select("a", "b"), full, "shingles").withColumn("common", n_common("_a", "_b"))
+        sized = with_both(pairs.distinct(), full, "shingles").withColumn("common", n_common("_a", "_b"))
         return materialize(sized.filter(100 * F.col("common") >= percent * union).select("a", "b"))
 
-    hubs = shared.groupBy("bucket").agg(F.max_by("node", F.struct("copies", -F.col("node"))).alias("hub"))
-    # Each document first meets one hub only, that of its largest bucket.
-    nearest = shared.join(hubs, "bucket").groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
-    links = confirmed(nearest.filter("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
-    labels = connected_components(links)
-    turn = 0
-    while True:
+    def unconnected(labels: DataFrame) -> DataFrame:
+        """Pairs ``x``, ``y`` with a common bucket that may be similar and are not connected.
+
+        ``x`` is outside the bucket's largest group, so a bucket that is nearly
+        connected costs little; large buckets are split into tiles of pairs.
+        """
         placed = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        if turn:
-            placed = placed.filter(F.col("n") > WHOLE_BUCKET)
-        mixed = placed.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo <> hi")
-        blocks = F.when(F.col("n") > WHOLE_BUCKET, F.ceil(F.col("n") / BLOCK)).otherwise(1)
-        block = F.pmod(F.xxhash64("node", F.lit(turn)), blocks)
-        rows = placed.join(mixed.select("bucket"), "bucket").select("bucket", block.alias("block"), "node", "label")
-        pairs = (
-            rows.withColumnsRenamed({"node": "a", "label": "la"})
-            .join(rows.withColumnsRenamed({"node": "b", "label": "lb"}), ["bucket", "block"])
-            .filter("a < b AND la <> lb").select("a", "b")
+        parts = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"), F.first("n").alias("n"))
+        largest = parts.groupBy("bucket").agg(F.max_by("label", F.struct("size", "label")).alias("main"), (F.first("n") - F.max("size")).alias("others"))
+        rows = placed.join(largest.filter("others > 0"), "bucket").join(sketches, "node").withColumns({
+            "across": F.ceil(F.col("others") / TILE), "down": F.ceil(F.col("n") / TILE),
+        })
+
+        def side(name: str, own: str, other: str) -> DataFrame:
+            return rows.select(
+                "bucket", F.pmod(F.xxhash64("node"), own).alias(own), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)).alias(other),
+                *[F.col(c).alias(f"{name}_{c}") for c in ("node", "label", "main", "n_shingles", "sketch")],
+            )
+
+        sizes = F.least("x_n_shingles", "y_n_shingles") * 100 >= F.greatest("x_n_shingles", "y_n_shingles") * percent
+        return (
+            side("x", "across", "down").filter("x_label <> x_main").join(side("y", "down", "across"), ["bucket", "across", "down"])
+            .filter(F.expr("x_label <> y_label") & sizes & alike("x_sketch", "y_sketch"))
+            .select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b"))
         )
-        found = confirmed(pairs)
-        turn += 1
-        if found.isEmpty():
-            if turn > 1 or shared.filter(F.col("n") > WHOLE_BUCKET).isEmpty():
-                break
-            continue
-        links = links.unionByName(found)
-        labels = connected_components(links)
+
+    def with_hubs(scores: DataFrame) -> DataFrame:
+        """Each document with the member of its buckets that has the highest ``score``."""
+        best = shared.join(scores, "node").groupBy("bucket").agg(F.max(F.struct("score", (-F.col("node")).alias("id"))).alias("hub"))
+        pairs = shared.join(best, "bucket").groupBy("node").agg((-F.max("hub")["id"]).alias("hub")).filter("node <> hub")
+        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+        return with_both(pairs, sketches, "sketch").filter(alike("_a", "_b")).select("a", "b")
+
+    links = confirmed(with_hubs(shared.groupBy("node").agg(F.sum("n").alias("score"))))
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("score"))
+    links = links.unionByName(confirmed(with_hubs(degrees).join(links, ["a", "b"], "left_anti")))
+    labels = connected_components(links)
+    found = confirmed(unconnected(labels))
+    if not found.isEmpty():
+        labels = connected_components(links.unionByName(found))
 
     grouped = members.join(labels, "node", "left").select("set_key", F.coalesce("label", "node").alias("component_id"))
     out = profiles.select("doc_id", "n_shingles", "set_key").join(grouped, "set_key", "left")
