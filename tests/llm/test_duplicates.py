@@ -115,3 +115,10 @@ def test_later_runs_go_and_first_ones_stay(spark):
         1: (rows[0][1], 6, 0), 2: ("other\nfinish", 6, 4), 3: (rows[2][1], 2, 0), 4: ("y\n\nz", 4, 1),
         5: (rows[4][1], 1, 0), 6: ("", 4, 4), 7: (None, 0, 0), 8: ("", 1, 0),
     }
+
+
+def test_short_paragraphs_between_blank_lines_are_found(spark):
+    passage = [f"paragraph {i} of a text in common" for i in range(6)]
+    rows = [(1, "\n\n".join(["start", *passage, "end"])), (2, "\n\n".join(["other", *passage, "finish"])), (3, "\n".join(passage))]
+    got = {r.doc_id: (r.text, r.n_dropped) for r in drop_repeated_runs(frame(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("other\n\n\nfinish", 11), 3: ("", 6)}

@@ -1,41 +1,20 @@
-"""Remove runs of lines that repeat earlier text, by winnowing line hashes.
+"""Remove runs of lines that repeat earlier text, by hashes of short line sequences.
 
-Of every two neighbouring lines the one with the smaller hash is a fingerprint,
-and so is every line that is long enough to count alone. A repeated run thus
-always shares fingerprints with its first occurrence, at most two lines apart.
-Each fingerprint is matched with the first place in the table that holds it and
-extended by one line both ways; matches with the same source and distance
-join into runs, and runs of enough words are deleted where they come later.
+Blank lines do not count. From each line the shortest sequence with enough words
+is taken, once forwards and once backwards. Every run worth deleting is covered
+by such sequences, and they are the same wherever the run occurs, so a line goes
+exactly when one of its sequences has occurred before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import materialize
 
 # Fewest words of a run worth deleting; a single line of this length is one.
 MIN_WORDS = 25
-RUNS = "array<struct<source:struct<doc_id:bigint,digest:bigint>, shift:int, first:int, last:int>>"
-
-
-def _same(a: Column, b: Column) -> Column:
-    return F.coalesce(a == b, F.lit(False)).cast("int")
-
-
-def _merged(spans: Column) -> Column:
-    """Runs from matches sorted by source, distance and place: touching ones become one."""
-
-    def step(runs: Column, span: Column) -> Column:
-        last = F.get(runs, F.size(runs) - 1)
-        touching = (last["source"] == span["source"]) & (last["shift"] == span["shift"]) & (span["first"] <= last["last"] + 1)
-        longer = F.struct(last["source"].alias("source"), last["shift"].alias("shift"), last["first"].alias("first"),
-                          F.greatest(last["last"], span["last"]).alias("last"))
-        grown = F.concat(F.slice(runs, F.lit(1), F.greatest(F.size(runs) - 1, F.lit(0))), F.array(longer))
-        return F.when(F.coalesce(touching, F.lit(False)), grown).otherwise(F.concat(runs, F.array(span))).cast(RUNS)
-
-    return F.aggregate(spans, F.array().cast(RUNS), step)
 
 
 def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -45,40 +24,47 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     text. Lines are equal when they are after trimming spaces. A text that
     only repeats others becomes empty; a NULL text stays NULL with no lines. Rows
     that agree in ``doc_id`` and text count as one document and keep or lose
-    the same lines; a row without id comes before all others. Other columns
-    are kept.
+    the same lines; a row without id comes before all others. Blank lines may
+    differ between a run and its repeat; those between deleted lines go too.
+    Other columns are kept.
     """
     base = docs.withColumn("_doc", F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("digest")))
     lines = F.split("text", "\n", -1)
-    width = F.transform(lines, lambda x: F.size(F.filter(F.split(x, " "), lambda word: word != "")))
-
-    hashed = base.select("_doc", F.transform(lines, lambda x: F.xxhash64(F.trim(x))).alias("h"), width.alias("w"))
-    numbered = hashed.select("_doc", "h", F.posexplode(F.arrays_zip("h", "w")).alias("line", "it"))
-    before, after = F.get("h", F.col("line") - 1), F.get("h", F.col("line") + 1)
-    marks = numbered.select("_doc", "line", F.col("it.h").alias("mark"), F.col("it.w").alias("w"), before.alias("before"), after.alias("after"))
-    marks = marks.filter(
-        (F.col("w") > 0) & ((F.col("w") >= min_words) | (F.col("mark") <= F.col("after")) | (F.col("mark") < F.col("before")))
-    ).drop("w")
+    parts = F.transform(lines, lambda x, i: F.struct(
+        i.alias("line"), F.xxhash64(F.trim(x)).alias("h"), F.size(F.filter(F.split(x, " "), lambda word: word != "")).alias("w"),
+    ))
+    full = F.filter(parts, lambda part: part["w"] > 0)
+    texts = base.select("_doc", full.alias("parts")).dropDuplicates(["_doc"])
+    numbered = texts.select("_doc", F.posexplode("parts").alias("place", "part")).select("_doc", "place", "part.*")
+    in_order = Window.partitionBy("_doc").orderBy("place")
+    counted = numbered.withColumn("through", F.sum("w").over(in_order)).withColumn("before", F.col("through") - F.col("w"))
+    # A line belongs to a sequence while the lines between it and the start hold too few words.
+    ahead = Window.partitionBy("_doc").orderBy("before").rangeBetween(0, min_words - 1)
+    back = Window.partitionBy("_doc").orderBy("through").rangeBetween(1 - min_words, 0)
+
+    def sequence(frame):
+        return F.struct(
+            F.xxhash64(F.collect_list("h").over(frame)).alias("mark"), F.sum("w").over(frame).alias("words"),
+            F.min("place").over(frame).alias("first"), F.max("place").over(frame).alias("last"),
+        )
+
+    marks = (
+        counted.select("_doc", sequence(ahead).alias("ahead"), sequence(back).alias("back"))
+        .select("_doc", F.explode(F.array_distinct(F.array("ahead", "back"))).alias("it")).select("_doc", "it.*")
+        .filter(F.col("words") >= min_words).drop("words")
+    )
     # Written out so that the join below can split the rows of a very common line.
     seen = materialize(
-        marks.groupBy("mark").agg(F.min(F.struct("_doc", "line", "before", "after")).alias("source"), F.count(F.lit(1)).alias("n"))
-        .filter("n > 1").drop("n")
+        marks.groupBy("mark").agg(F.min(F.struct("_doc", "first")).alias("source"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     )
-    later = marks.join(seen, "mark").filter((F.col("_doc") != F.col("source._doc")) | (F.col("line") != F.col("source.line")))
-    span = F.struct(
-        F.col("source._doc").alias("source"),
-        (F.col("line") - F.col("source.line")).alias("shift"),
-        (F.col("line") - _same(F.col("before"), F.col("source.before"))).alias("first"),
-        (F.col("line") + _same(F.col("after"), F.col("source.after"))).alias("last"),
-    )
-    matched = later.groupBy("_doc").agg(F.collect_set(span).alias("_spans"))
-
-    words = F.aggregate(F.slice("_width", F.col("_run.first") + 1, F.col("_run.last") - F.col("_run.first") + 1), F.lit(0), lambda a, b: a + b)
+    later = marks.join(seen, "mark").filter((F.col("_doc") != F.col("source._doc")) | (F.col("first") != F.col("source.first")))
+    places = later.groupBy("_doc").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("places"))
+    gone = places.join(texts, "_doc").select("_doc", F.explode("places").alias("place"), F.col("parts.line").alias("at"))
+    here, following = F.get("at", F.col("place")), F.get("at", F.col("place") + 1)
+    next_gone = F.lead("place").over(in_order) == F.col("place") + 1
     dropped = (
-        matched.join(hashed.select("_doc", F.col("w").alias("_width")).dropDuplicates(["_doc"]), "_doc")
-        .select("_doc", "_width", F.explode(_merged(F.array_sort("_spans"))).alias("_run"))
-        .filter(words >= min_words)
-        .groupBy("_doc").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("_run.first", "_run.last")))).alias("_dropped"))
+        gone.select("_doc", F.sequence(here, F.when(next_gone, following - 1).otherwise(here)).alias("lines"))
+        .groupBy("_doc").agg(F.flatten(F.collect_list("lines")).alias("_dropped"))
     )
     joined = base.join(dropped, "_doc", "left")
     every = F.sequence(F.lit(0), F.size(lines) - 1)
