@@ -122,3 +122,27 @@ def test_short_paragraphs_between_blank_lines_are_found(spark):
     rows = [(1, "\n\n".join(["start", *passage, "end"])), (2, "\n\n".join(["other", *passage, "finish"])), (3, "\n".join(passage))]
     got = {r.doc_id: (r.text, r.n_dropped) for r in drop_repeated_runs(frame(spark, rows)).collect()}
     assert got == {1: (rows[0][1], 0), 2: ("other\n\n\nfinish", 11), 3: ("", 6)}
+
+
+def test_runs_are_found_whatever_held_their_lines_before(spark):
+    """Against a plain search for every run of 25 words or more that one earlier place holds."""
+    rng = random.Random(3)
+    stock = [" ".join(f"w{i}x{k}" for k in range(rng.choice([1, 4, 8, 12, 30]))) for i in range(40)]
+    rows = []
+    for i in range(60):
+        start = rng.randrange(30)
+        rows.append((i, "\n".join([*rng.choices(stock, k=3), *stock[start : start + rng.randrange(9)], f"own {i}"])))
+    texts = [text.split("\n") for _, text in rows]
+    want = {}
+    for i, lines in enumerate(texts):
+        gone = set()
+        for j, source in enumerate(texts[: i + 1]):
+            for a in range(len(lines)):
+                for b in range(len(source) if j < i else a):
+                    n = 0
+                    while a + n < len(lines) and b + n < len(source) and lines[a + n] == source[b + n]:
+                        n += 1
+                    if sum(len(x.split()) for x in lines[a : a + n]) >= 25:
+                        gone |= set(range(a, a + n))
+        want[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    assert {r.doc_id: r.text for r in drop_repeated_runs(frame(spark, rows)).collect()} == want
