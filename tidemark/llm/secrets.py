@@ -89,8 +89,8 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     rank_of = F.array(*[F.lit(rank) for rank, _ in queries])
     return (
         postings.select("doc_id", "trigram", F.explode(F.element_at(asked, F.col("trigram"))).alias("query"))
-        .groupBy("doc_id", "query").agg(F.expr("bit_or(shiftleft(1L, trigram))").alias("held"))
-        .filter(F.bit_count("held") == F.get(needed, F.col("query")))
+        .groupBy("doc_id", "query").agg(F.collect_set("trigram").alias("held"))
+        .filter(F.size("held") == F.get(needed, F.col("query")))
         .groupBy("doc_id").agg(F.collect_set(F.get(rank_of, F.col("query"))).alias("ranks"))
     )
 
