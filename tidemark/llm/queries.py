@@ -22,6 +22,7 @@ from tidemark.llm.packing import pack
 from tidemark.llm.quality_rules import fit_rules, with_statistics
 from tidemark.llm.secrets import find_secrets
 from tidemark.llm.sentence_pieces import codec, read_model, token_ids
+from tidemark.llm.whitening import whiten
 from tidemark.llm.word_pieces import token_count
 from tidemark.sources.tables import table_path
 
@@ -117,3 +118,10 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a class model of all documents outside the held-out fifth."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return score_texts(docs.select("doc_id", (fold() == 1).alias("held_out"), "text"), docs.filter(fold() != 1))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, fitted on the distinct vectors."""
+    whitened = whiten(table(spark, root, "embeddings"))
+    # The exact sum has more digits than a long from about ten million distinct vectors on.
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
