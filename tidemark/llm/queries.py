@@ -22,6 +22,7 @@ from tidemark.llm.packing import pack
 from tidemark.llm.quality_rules import fit_rules, with_statistics
 from tidemark.llm.secrets import find_secrets
 from tidemark.llm.sentence_pieces import codec, read_model, token_ids
+from tidemark.llm.toxic_spans import fit_spans, toxic_spans
 from tidemark.llm.whitening import whiten
 from tidemark.llm.word_pieces import token_count
 from tidemark.sources.tables import table_path
@@ -125,3 +126,12 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     whitened = whiten(table(spark, root, "embeddings"))
     # The exact sum has more digits than a long from about ten million distinct vectors on.
     return whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document with its toxic spans, learned from the labels outside the held-out third."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    model = fit_spans(docs, table(spark, root, "labels").filter(fold(3) != 1))
+    tagged = docs.withColumn("tagged", toxic_spans("text", model))
+    scored = tagged.select("doc_id", (fold(3) == 1).alias("held_out"), model.toxicity("tagged").alias("score"), F.col("tagged.spans").alias("spans"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
