@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from tidemark.llm import near_dups
 from tidemark.llm.exact_dups import exact_duplicates
 from tidemark.llm.line_runs import drop_repeated_runs
 from tidemark.llm.near_dups import near_duplicates
@@ -73,6 +74,26 @@ def test_edited_copies_that_only_resemble_their_original_are_linked(spark):
     assert set(got.values()) == {0} and len(got) == 601
 
 
+def test_a_group_of_texts_just_below_the_limit_keeps_its_few_links(spark, monkeypatch):
+    monkeypatch.setattr(near_dups, "BLOCK_SKETCHES", 50)
+    monkeypatch.setattr(near_dups, "BLOCK_BYTES", 100_000)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(250)]
+
+    def edited(words, i, edits):
+        copy = list(words)
+        for k in range(edits):
+            copy[k * (250 // edits) + rng.randrange(5, 250 // edits - 5)] = f"new{i}-{k}"
+        return copy
+
+    # Made-up texts that resemble one another by about 0.65; a few have a closer relative somewhere in the group.
+    texts = [edited(base, i, 5) for i in range(200)]
+    texts += [edited(texts[i * 20], f"{i}b", 3) for i in range(10)]
+    rows = [(rng.randrange(10**9), " ".join(words)) for words in texts]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame(spark, rows)).collect()}
+    assert got == groups(rows) and 150 < len({group for _, group in got.values()}) < 210
+
+
 def test_near_duplicates_of_sample_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}

@@ -11,12 +11,17 @@ A pair at the similarity limit of 0.75 shares no bucket with a probability of
 about two in a million. Documents with equal sets count once. Two passes whose
 work is linear in a bucket's size compare each document with one hub: first the
 member that shares most buckets with others, as an original does among its
-edited copies, then the one with most links. A last pass compares all members of
-every bucket that are not connected by then, so that no link depends on luck.
+edited copies, then the one with most links. What a bucket still holds apart is
+compared completely, so that no link depends on luck: first the sketches, whose
+similar pairs only say which documents belong in one district, then the full sets
+of each district. Both steps take blocks of bounded size, compare inside a task and
+return no more links than it takes to connect the block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -33,8 +38,14 @@ LOW_BITS = 2
 SKETCH_LONGS = -(-MINIMA // 64)
 # Least estimated similarity worth an exact comparison: six standard errors below the limit.
 ESTIMATE_MARGIN = 0.2
-# Members on either side of one task's share of a bucket's pairs.
-TILE = 2000
+# Sketches, and bytes of full sets, on either side of a block that one task compares.
+BLOCK_SKETCHES = 2000
+BLOCK_BYTES = 8_000_000
+# Shingles that are compared at a time.
+COLUMNS = 2048
+# Links that a task gathers before it hands them on.
+FLUSH = 100_000
+Columns = dict[str, np.ndarray]
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**63, MINIMA, dtype=U64) * U64(2) + U64(1)
@@ -114,6 +125,114 @@ def estimated_similarity(a: str | Column, b: str | Column) -> Column:
     return ((F.lit(MINIMA) - differing) / F.lit(float(MINIMA)) - F.lit(chance)) / F.lit(1 - chance)
 
 
+def similar_sketches(x: Columns, y: Columns, least: float, percent: int) -> Iterator[np.ndarray]:
+    """For each row of ``x`` which rows of ``y`` may be similar, by sketch and set size."""
+    ys, y_sizes = np.stack(y["sketch"]), y["n_shingles"]
+    most = MINIMA * (1 - 2.0**-LOW_BITS) * (1 - least)
+    for one, size in zip(x["sketch"], x["n_shingles"]):
+        bits = ys ^ one
+        differing = np.bitwise_count(bits[:, :SKETCH_LONGS] | bits[:, SKETCH_LONGS:]).sum(axis=1)
+        sized = 100 * np.minimum(size, y_sizes) >= percent * np.maximum(size, y_sizes)
+        yield (differing <= most) & sized
+
+
+def similar_sets(x: Columns, y: Columns, percent: int) -> Iterator[np.ndarray]:
+    """For each row of ``x`` which rows of ``y`` are similar, by their full shingle sets."""
+    sets = [np.frombuffer(value, U64) for value in [*x["shingles"], *y["shingles"]]]
+    left = len(x["shingles"])
+    sizes = np.array([len(one) for one in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    # Only shingles on both sides count.
+    on_left, on_right = (np.bincount(column[side], minlength=column.max() + 1) > 0 for side in (owner < left, owner >= left))
+    number = np.cumsum(on_left & on_right) - 1
+    shared = (on_left & on_right)[column]
+    owner, column = owner[shared], number[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((left, len(sets) - left), np.float32)
+    for start in range(0, int(number[-1]) + 1, COLUMNS):
+        a, b = np.searchsorted(column, (start, start + COLUMNS))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owner[a:b], column[a:b] - start] = 1
+        common += holds[:left] @ holds[left:].T
+    union = sizes[:left, None] + sizes[None, left:] - common
+    yield from 100 * common.astype(float) >= percent * union.astype(float)
+
+
+def connecting_links(x: Columns, y: Columns, similar: Iterator[np.ndarray], groups: str) -> list[tuple[int, int]]:
+    """As few pairs of similar rows with different labels as connect all of them, when equal ``groups`` are one already."""
+    links = []
+    numbers = {name: i for i, name in enumerate(dict.fromkeys([*x[groups].tolist(), *y[groups].tolist()]))}
+    y_groups = np.array([numbers[name] for name in y[groups].tolist()])
+    merged = np.arange(len(numbers))
+    for node, label, group, alike in zip(x["node"].tolist(), x["label"].tolist(), x[groups].tolist(), similar):
+        own = merged[numbers[group]]
+        found = np.flatnonzero(alike & (y["label"] != label) & (merged[y_groups] != own))
+        if len(found):
+            others, first = np.unique(merged[y_groups[found]], return_index=True)
+            links += [(node, other) for other in y["node"][found[first]].tolist()]
+            merged[np.isin(merged, others)] = own
+    return links
+
+
+def consecutive(frames: Iterator[pd.DataFrame], key: list[str]) -> Iterator[Columns]:
+    """The columns of every run of rows with equal whole numbers as ``key``."""
+    waiting, last = [], None
+    for frame in frames:
+        if not len(frame):
+            continue
+        columns = {name: frame[name].to_numpy() for name in frame}
+        keys = np.stack([columns[name] for name in key], axis=1)
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(frame)]
+        for start, end in zip(cuts, cuts[1:]):
+            now = tuple(keys[start].tolist())
+            if waiting and now != last:
+                yield {name: np.concatenate([part[name] for part in waiting]) for name in waiting[0]}
+                waiting = []
+            waiting.append({name: values[start:end] for name, values in columns.items()})
+            last = now
+    if waiting:
+        yield {name: np.concatenate([part[name] for part in waiting]) for name in waiting[0]}
+
+
+def block_links(rows: DataFrame, key: str, weight: Column, limit: int, columns: list[str], groups: str,
+                similar: Callable[[Columns, Columns], Iterator[np.ndarray]]) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar rows with a common ``key`` and different ``label`` into their ``groups``.
+
+    Rows outside the largest label of a key are compared with all its rows, in
+    blocks whose two sides weigh about ``limit`` each.
+    """
+    parts = rows.groupBy(key, "label").agg(F.sum(weight).alias("own"))
+    main = parts.groupBy(key).agg(F.max_by("label", F.struct("own", "label")).alias("main"), F.sum("own").alias("all"), F.max("own").alias("most"))
+    main = main.filter("all > most").select(
+        key, "main", F.ceil((F.col("all") - F.col("most")) / limit).alias("across"), F.ceil(F.col("all") / limit).alias("down")
+    )
+    rows = rows.join(main, key)
+
+    def side(left: bool, own: str, other: str) -> DataFrame:
+        return rows.filter(F.col("label") != F.col("main") if left else F.lit(True)).select(
+            key, F.pmod(F.xxhash64("node"), own).alias(own), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)).alias(other),
+            F.lit(left).alias("left"), "node", "label", *columns,
+        )
+
+    block = [key, "across", "down"]
+    blocks = side(True, "across", "down").unionByName(side(False, "down", "across")).repartition(*block).sortWithinPartitions(*block)
+
+    def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        links = []
+        for rows in consecutive(frames, block):
+            x, y = ({name: values[rows["left"] == left] for name, values in rows.items()} for left in (True, False))
+            if len(x["node"]) and len(y["node"]):
+                links += connecting_links(x, y, similar(x, y), groups)
+            if len(links) > FLUSH:
+                yield pd.DataFrame(links, columns=["a", "b"])
+                links = []
+        yield pd.DataFrame(links, columns=["a", "b"])
+
+    return blocks.mapInPandas(compared, "a bigint, b bigint")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node for every node of ``links`` (columns ``a``, ``b``).
 
@@ -183,30 +302,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         return materialize(sized.filter(100 * F.col("common") >= percent * union).select("a", "b"))
 
     def unconnected(labels: DataFrame) -> DataFrame:
-        """Pairs ``x``, ``y`` with a common bucket that may be similar and are not connected.
-
-        ``x`` is outside the bucket's largest group, so a bucket that is nearly
-        connected costs little; large buckets are split into tiles of pairs.
-        """
-        placed = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        parts = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"), F.first("n").alias("n"))
-        largest = parts.groupBy("bucket").agg(F.max_by("label", F.struct("size", "label")).alias("main"), (F.first("n") - F.max("size")).alias("others"))
-        rows = placed.join(largest.filter("others > 0"), "bucket").join(sketches, "node").withColumns({
-            "across": F.ceil(F.col("others") / TILE), "down": F.ceil(F.col("n") / TILE),
-        })
-
-        def side(name: str, own: str, other: str) -> DataFrame:
-            return rows.select(
-                "bucket", F.pmod(F.xxhash64("node"), own).alias(own), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)).alias(other),
-                *[F.col(c).alias(f"{name}_{c}") for c in ("node", "label", "main", "n_shingles", "sketch")],
-            )
-
-        sizes = F.least("x_n_shingles", "y_n_shingles") * 100 >= F.greatest("x_n_shingles", "y_n_shingles") * percent
-        return (
-            side("x", "across", "down").filter("x_label <> x_main").join(side("y", "down", "across"), ["bucket", "across", "down"])
-            .filter(F.expr("x_label <> y_label") & sizes & alike("x_sketch", "y_sketch"))
-            .select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b"))
+        """Links between similar documents that share a bucket and are not connected by ``labels``."""
+        named = sketches.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        near = block_links(
+            shared.select("bucket", "node").join(named, "node"), "bucket", F.lit(1), BLOCK_SKETCHES, ["n_shingles", "sketch"], "node",
+            lambda x, y: similar_sketches(x, y, percent / 100 - ESTIMATE_MARGIN, percent),
         )
+        near = materialize(near)
+        if near.isEmpty():
+            return near
+        districts = connected_components(near).withColumnRenamed("label", "district")
+        rows = districts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).join(full, "node")
+        return materialize(block_links(
+            rows, "district", F.octet_length("shingles"), BLOCK_BYTES, ["shingles"], "label", lambda x, y: similar_sets(x, y, percent)
+        ))
 
     def with_hubs(scores: DataFrame) -> DataFrame:
         """Each document with the member of its buckets that has the highest ``score``."""
@@ -219,7 +328,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("score"))
     links = links.unionByName(confirmed(with_hubs(degrees).join(links, ["a", "b"], "left_anti")))
     labels = connected_components(links)
-    found = confirmed(unconnected(labels))
+    found = unconnected(labels)
     if not found.isEmpty():
         labels = connected_components(links.unionByName(found))
 
