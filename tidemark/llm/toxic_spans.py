@@ -37,6 +37,8 @@ SHARES, ROUNDS, STEPS = 8, 2, 25
 PENALTY = 0.02
 # For fitting, lines are broken after so many words, which keeps all lines short and loses no word.
 LINE_WORDS = 100
+# Characters that are tagged at a time, unless one text has more.
+TAGGED_CHARS = 4_000_000
 # Odds (natural logarithm) of a line break to be toxic.
 NEVER = -60.0
 SPANS = "most double, share double, spans array<struct<start int, end int, probability double>>"
@@ -133,6 +135,14 @@ def _spans(text: str, likely: np.ndarray, limit: float) -> list[tuple[int, int,
     return spans
 
 
+def in_parts(batches: Iterator[pd.Series], size: int = TAGGED_CHARS) -> Iterator[pd.Series]:
+    """The texts of all batches in parts of about ``size`` characters."""
+    for texts in batches:
+        part = texts.str.len().fillna(0).cumsum() // size
+        for _, texts_of_part in texts.groupby(part.to_numpy()):
+            yield texts_of_part
+
+
 def toxic_spans(text: str | Column, model: SpanModel, limit: float = 0.5) -> Column:
     """A struct of ``most``, the largest probability of a word, ``share``, the expected share of toxic words, and ``spans``.
 
@@ -143,7 +153,7 @@ def toxic_spans(text: str | Column, model: SpanModel, limit: float = 0.5) -> Col
 
     def tag(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         odds = _Odds(model)
-        for texts in batches:
+        for texts in in_parts(batches):
             words, ends = ["\n"], [1]
             for text in texts:
                 if text:
