@@ -8,6 +8,8 @@ before the next one reads it, so a lost executor never repeats earlier stages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,41 +19,53 @@ from tidemark.llm.packing import pack
 from tidemark.llm.quality_rules import fit_rules, with_statistics
 from tidemark.llm.queries import table, tokenizer_file
 from tidemark.llm.secrets import find_secrets, masked
-from tidemark.session import run_folder
+from tidemark.session import materialize, run_folder
 
 # Least score of a document that stays.
 GOOD = 0.3
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    kept = decisions.filter("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+def _distinct(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row of each group that ``find`` sees in the texts.
+
+    Rows are numbered first, because ids may be missing or repeated. The numbers
+    are written down with the rows, so that a lost executor cannot change them.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    kept = find(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))).filter("kept")
+    return rows.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules accept, learned from the labelled ones among them."""
+    """Documents that the quality rules accept, learned from the labelled ones among them.
+
+    Each row is judged by its own text; a missing one counts as empty. Without any label all stay.
+    """
     model = fit_rules(docs, table(spark, sf_dir, "labels"))
     return with_statistics(docs).filter(model.score() >= GOOD).select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _kept(docs, exact_duplicates(docs))
+    """One row of each group of texts that are equal but for white space; missing and empty texts are one group."""
+    return _distinct(docs, exact_duplicates)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return _kept(docs, near_duplicates(docs))
+    """One row of each group of near-duplicates; a text without words is no duplicate."""
+    return _distinct(docs, near_duplicates)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with each secret replaced by its kind; ``n_chars`` follows the new text."""
+    """All documents, with each secret replaced by its kind; ``n_chars`` follows the new text.
+
+    A missing text stays missing, with no length.
+    """
     found = find_secrets(docs).withColumn("text", masked("text", "secrets"))
     return found.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, packed into sequences of 4,096."""
+    """Token ids of all documents, packed into sequences of 4,096; an empty text is its end token."""
     return pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
@@ -65,7 +79,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``."""
+    """Apply all stages to the ``documents`` table in ``sf_dir``. An empty table gives an empty result."""
     folder = run_folder(spark, "corpus_pipeline")
     docs = table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
