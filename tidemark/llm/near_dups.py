@@ -13,7 +13,7 @@ work is linear in a bucket's size compare each document with one hub: first the
 member that shares most buckets with others, as an original does among its
 edited copies, then the one with most links. What a bucket still holds apart is
 compared completely, so that no link depends on luck: first the sketches, whose
-similar pairs only say which documents belong in one district, then the full sets
+similar pairs only say which groups belong in one district, then the full sets
 of each district. Both steps take blocks of bounded size, compare inside a task and
 return no more links than it takes to connect the block.
 """
@@ -160,18 +160,18 @@ def similar_sets(x: Columns, y: Columns, percent: int) -> Iterator[np.ndarray]:
     yield from 100 * common.astype(float) >= percent * union.astype(float)
 
 
-def connecting_links(x: Columns, y: Columns, similar: Iterator[np.ndarray], groups: str) -> list[tuple[int, int]]:
-    """As few pairs of similar rows with different labels as connect all of them, when equal ``groups`` are one already."""
+def connecting_links(x: Columns, y: Columns, similar: Iterator[np.ndarray]) -> list[tuple[int, int]]:
+    """As few labels of similar rows, in pairs, as connect all of them."""
     links = []
-    numbers = {name: i for i, name in enumerate(dict.fromkeys([*x[groups].tolist(), *y[groups].tolist()]))}
-    y_groups = np.array([numbers[name] for name in y[groups].tolist()])
-    merged = np.arange(len(numbers))
-    for node, label, group, alike in zip(x["node"].tolist(), x["label"].tolist(), x[groups].tolist(), similar):
-        own = merged[numbers[group]]
-        found = np.flatnonzero(alike & (y["label"] != label) & (merged[y_groups] != own))
+    labels, numbers = np.unique(np.concatenate((x["label"], y["label"])), return_inverse=True)
+    x_groups, y_groups = numbers[: len(x["label"])], numbers[len(x["label"]) :]
+    merged = np.arange(len(labels))
+    for group, alike in zip(x_groups.tolist(), similar):
+        own = merged[group]
+        found = np.flatnonzero(alike & (merged[y_groups] != own))
         if len(found):
             others, first = np.unique(merged[y_groups[found]], return_index=True)
-            links += [(node, other) for other in y["node"][found[first]].tolist()]
+            links += [(int(labels[group]), other) for other in labels[y_groups[found[first]]].tolist()]
             merged[np.isin(merged, others)] = own
     return links
 
@@ -196,9 +196,9 @@ def consecutive(frames: Iterator[pd.DataFrame], key: list[str]) -> Iterator[Colu
         yield {name: np.concatenate([part[name] for part in waiting]) for name in waiting[0]}
 
 
-def block_links(rows: DataFrame, key: str, weight: Column, limit: int, columns: list[str], groups: str,
+def block_links(rows: DataFrame, key: str, weight: Column, limit: int, columns: list[str],
                 similar: Callable[[Columns, Columns], Iterator[np.ndarray]]) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar rows with a common ``key`` and different ``label`` into their ``groups``.
+    """Pairs ``a``, ``b`` of labels that connect all similar rows with a common ``key``.
 
     Rows outside the largest label of a key are compared with all its rows, in
     blocks whose two sides weigh about ``limit`` each.
@@ -224,7 +224,7 @@ def block_links(rows: DataFrame, key: str, weight: Column, limit: int, columns:
         for rows in consecutive(frames, block):
             x, y = ({name: values[rows["left"] == left] for name, values in rows.items()} for left in (True, False))
             if len(x["node"]) and len(y["node"]):
-                links += connecting_links(x, y, similar(x, y), groups)
+                links += connecting_links(x, y, similar(x, y))
             if len(links) > FLUSH:
                 yield pd.DataFrame(links, columns=["a", "b"])
                 links = []
@@ -305,16 +305,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         """Links between similar documents that share a bucket and are not connected by ``labels``."""
         named = sketches.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         near = block_links(
-            shared.select("bucket", "node").join(named, "node"), "bucket", F.lit(1), BLOCK_SKETCHES, ["n_shingles", "sketch"], "node",
+            shared.select("bucket", "node").join(named, "node"), "bucket", F.lit(1), BLOCK_SKETCHES, ["n_shingles", "sketch"],
             lambda x, y: similar_sketches(x, y, percent / 100 - ESTIMATE_MARGIN, percent),
         )
-        near = materialize(near)
+        near = materialize(near.distinct())
         if near.isEmpty():
             return near
-        districts = connected_components(near).withColumnRenamed("label", "district")
-        rows = districts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).join(full, "node")
+        districts = connected_components(near).select(F.col("node").alias("label"), F.col("label").alias("district"))
+        rows = named.select("node", "label").join(districts, "label").join(full, "node")
         return materialize(block_links(
-            rows, "district", F.octet_length("shingles"), BLOCK_BYTES, ["shingles"], "label", lambda x, y: similar_sets(x, y, percent)
+            rows, "district", F.octet_length("shingles"), BLOCK_BYTES, ["shingles"], lambda x, y: similar_sets(x, y, percent)
         ))
 
     def with_hubs(scores: DataFrame) -> DataFrame:
