@@ -25,13 +25,25 @@ from tidemark.session import materialize, run_folder
 GOOD = 0.3
 
 
-def _distinct(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One row of each group that ``find`` sees in the texts.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc`` with a number of its own, ``row``: its id, where that is given and not repeated.
 
-    Rows are numbered first, because ids may be missing or repeated. The numbers
-    are written down with the rows, so that a lost executor cannot change them.
+    Other rows are written down with their new numbers, so that a lost executor cannot change them.
     """
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    doc = F.struct(*docs.columns).alias("doc")
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    unclear = materialize(ids.filter("n > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("id")))
+    if unclear.isEmpty():
+        return docs.select(F.col("doc_id").alias("row"), doc)
+    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    below = min(docs.agg(F.min("doc_id")).first()[0] or 0, 0) - 1
+    fresh = docs.join(unclear, same, "left_semi").select((below - F.monotonically_increasing_id()).alias("row"), doc)
+    return docs.join(unclear, same, "left_anti").select(F.col("doc_id").alias("row"), doc).unionByName(materialize(fresh))
+
+
+def _distinct(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row of each group that ``find`` sees in the texts; ids may be missing or repeated."""
+    rows = _numbered(docs)
     kept = find(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))).filter("kept")
     return rows.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
