@@ -49,6 +49,21 @@ def test_asof_stream_keeps_trades_that_come_last(spark, sf001, tmp_path):
     assert got.count() == topics.good_trades(spark, sf001).count()
 
 
+def test_late_books_correct_joined_trades(spark, sf001, tmp_path):
+    """All trades come first, then the books, the newest of them first and with a restart in between."""
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "run")
+    link_tables(sf001, landing, ["trade_wire"])
+    books = pq.read_table(f"{sf001}/book_wire.parquet").sort_by([("kafka_ts", "descending")])
+    quarter = books.num_rows // 4
+    for i in range(2):
+        pq.write_table(books.slice(i * quarter, quarter), f"{landing}/book_wire-{i}.parquet")
+    first = live.live_asof_stream(spark, landing, folder=folder, max_files=1)
+    assert first.count() == topics.good_trades(spark, sf001).count()
+    for i in range(2, 4):
+        pq.write_table(books.slice(i * quarter, quarter if i < 3 else None), f"{landing}/book_wire-{i}.parquet")
+    assert_frames_equal(live.live_asof_stream(spark, landing, folder=folder, max_files=1), topics.trade_book_asof(spark, sf001))
+
+
 def test_months_and_hours_are_utc(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     times = spark.sql("SELECT timestamp_seconds(1775001600) AS ts")  # 2026-04-01 00:00 UTC
@@ -72,3 +87,11 @@ def test_only_one_whole_object_is_a_message(spark, decode, message):
     frame = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)], "kafka_partition int, kafka_offset long, value string")
     rows = decode(frame.withColumn("kafka_ts", F.lit(dt.datetime(2026, 4, 1)))).orderBy("kafka_offset").collect()
     assert [r.reason for r in rows] == [None, None] + ["malformed"] * 7
+
+
+@pytest.mark.parametrize("decode, message", [(W.decode_trades, TRADE), (W.decode_books, BOOK)])
+def test_a_repeated_key_is_no_fault(spark, decode, message):
+    twice = message.replace("{", '{"note":1,"note":2,"symbol":"first",', 1)
+    frame = spark.createDataFrame([(0, 1, twice)], "kafka_partition int, kafka_offset long, value string")
+    row = decode(frame.withColumn("kafka_ts", F.lit(dt.datetime(2026, 4, 1)))).first()
+    assert row.reason is None and row.symbol == "S"

@@ -134,7 +134,7 @@ def test_asof_stream_equals_batch_asof(spark, sf001, tmp_path):
     landing, folder = str(tmp_path / "landing"), str(tmp_path / "run")
     drop_files(sf001, "trade_wire", landing, 2, "kafka_ts", first=1)
     drop_files(sf001, "book_wire", landing, 2, "kafka_ts", first=1)
-    live.live_asof_stream(spark, landing, folder=folder, max_files=1, final=False)
+    live.live_asof_stream(spark, landing, folder=folder, max_files=1)
     drop_files(sf001, "trade_wire", landing, 2, "kafka_ts", start=1)
     drop_files(sf001, "book_wire", landing, 2, "kafka_ts", start=1)
     got = live.live_asof_stream(spark, landing, folder=folder, max_files=1)

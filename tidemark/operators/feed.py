@@ -144,7 +144,10 @@ def trade_publish_messages(trades: DataFrame, keep: Sequence[Column] = ()) -> Da
 
 
 def trade_order_type(statuses: DataFrame, trades: DataFrame) -> DataFrame:
-    """Taker order type from the latest 'received' before the trade with no 'done' in between."""
+    """Taker order type from the latest 'received' before the trade with no 'done' in between.
+
+    A trade without a taker order has none; such trades take no part in the ordering by order.
+    """
     g = F.col("_f")
     ok = statuses.filter(F.col("status") == "ok")
     markers = ok.filter(F.col("kind").isin("received", "done")).select(
@@ -154,7 +157,7 @@ def trade_order_type(statuses: DataFrame, trades: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("trade_id"),
         F.lit(False).alias("is_trade"),
     )
-    tr = trades.select(
+    tr = trades.filter(F.col("taker_order_id").isNotNull()).select(
         F.col("taker_order_id").alias("order_id"),
         "recv_id",
         F.lit(None).cast(markers.schema["marker"].dataType).alias("marker"),
@@ -162,13 +165,15 @@ def trade_order_type(statuses: DataFrame, trades: DataFrame) -> DataFrame:
         F.lit(True).alias("is_trade"),
     )
     w = Window.partitionBy("order_id").orderBy("recv_id").rowsBetween(Window.unboundedPreceding, -1)
-    both = markers.unionByName(tr).withColumn("_prev", F.last("marker", ignorenulls=True).over(w))
-    return both.filter("is_trade").select(
+    both = markers.filter(F.col("order_id").isNotNull()).unionByName(tr).withColumn("_prev", F.last("marker", ignorenulls=True).over(w))
+    typed = both.filter("is_trade").select(
         "recv_id",
         "trade_id",
         F.col("order_id").alias("taker_order_id"),
         F.when(F.col("_prev.kind") == "received", F.col("_prev.order_type")).alias("order_type"),
     )
+    without = trades.filter(F.col("taker_order_id").isNull())
+    return typed.unionByName(without.select("recv_id", "trade_id", "taker_order_id", F.lit(None).cast("string").alias("order_type")))
 
 
 # ---------------------------------------------------------------- level-2 books

@@ -16,7 +16,6 @@ from tidemark.operators import books as B
 from tidemark.operators import candles as C
 from tidemark.operators import feed as FD
 from tidemark.plans import defaults as D
-from tidemark.plans.topics import trade_books_asof
 from tidemark.schemas import INGESTED_TRADE
 from tidemark.session import run_folder
 from tidemark.sources import wire as W
@@ -26,8 +25,7 @@ from tidemark.storage.history import freeze
 from tidemark.streaming import books as SB
 from tidemark.streaming import feed_state as FS
 from tidemark.streaming import ring as R
-from tidemark.streaming.asof import OUT as ASOF_OUT
-from tidemark.streaming.asof import asof_stream
+from tidemark.streaming.asof import QuotedTrades
 from tidemark.streaming.bins import BinPublisher
 from tidemark.streaming.heartbeat import beat, heartbeat_stream
 from tidemark.streaming.ingest import (
@@ -464,32 +462,25 @@ def live_published_bins(spark: SparkSession, root: str, folder: str | None = Non
     return publisher.published()
 
 
-def live_asof_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
-                     delay: str = "15 minutes", final: bool = True) -> DataFrame:
-    """Trade stream joined as-of to the book stream per symbol, final once the watermark passes.
-
-    Trades that came after the watermark had passed them are joined on read,
-    from the landed records.
-    """
+def live_asof_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Trade stream joined as-of to the book stream per symbol; late books correct the trades already joined."""
 
     paths = _paths(spark, "live_asof_stream", folder)
-    beats_folder = f"{paths.root}/beats"
-    spark.createDataFrame([], "beat_ts timestamp").write.mode("ignore").parquet(f"{beats_folder}/init")
+    table = QuotedTrades(spark, paths.derived)
+    topics = [_src(spark, root, name, max_files).withColumn("topic", F.lit(name)) for name in ("trade_wire", "book_wire")]
 
-    def start():
-        trades = W.decode_trades(_src(spark, root, "trade_wire", max_files)).filter(F.col("reason").isNull())
-        books = W.decode_books(_src(spark, root, "book_wire", max_files)).filter(F.col("reason").isNull())
-        joined = asof_stream(trades, books, heartbeat_stream(spark, beats_folder), delay)
-        return (
-            joined.writeStream.foreachBatch(lambda b, i: write_batch(b, paths.derived, i))
-            .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        trades, books = (
+            decode(unseen_records(batch.filter(F.col("topic") == name).drop("topic"), f"{paths.seen}/{name}", batch_id)).filter("reason IS NULL")
+            for name, decode in (("trade_wire", W.decode_trades), ("book_wire", W.decode_books))
         )
+        table.apply(trades, books, batch_id)
+        batch.unpersist()
 
-    _drain_then_beat(spark, start, beats_folder, final)
-    schema = StructType(list(ASOF_OUT.fields) + [StructField(c, DoubleType()) for c in ("mid", "spread", "spread_bps")])
-    streamed = read_append(spark, paths.derived, schema).dropDuplicates(W.TOPIC_KEY)
-    if not final:
-        return streamed
-    late = W.good_trades(landed_table(spark, root, "trade_wire")).join(streamed, W.TOPIC_KEY, "left_anti")
-    books = W.good_books(landed_table(spark, root, "book_wire"), keep_arrival=True)
-    return streamed.unionByName(trade_books_asof(late, books))
+    query = (
+        topics[0].unionByName(topics[1]).writeStream.foreachBatch(handle)
+        .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
+    )
+    run_until_drained(query)
+    return table.result()

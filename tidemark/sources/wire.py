@@ -9,7 +9,7 @@ good message, ``'malformed'`` when the text is not a JSON object, else
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.books import side_from_map
@@ -54,8 +54,9 @@ def only_object(value: Column, fields: str) -> Column:
     """The named fields of a JSON object; NULL if the text is anything but one object.
 
     The parser stops at the object's end. Inside brackets, whatever follows it
-    makes the text invalid or the list longer.
+    makes the text invalid or the list longer. Of a repeated key the last counts.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))), "$", f"array<struct<{fields}>>")
     return F.when(F.size(listed) == 1, F.get(listed, 0))
 
