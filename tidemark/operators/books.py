@@ -324,6 +324,11 @@ def liquidity_table(sampled: DataFrame) -> DataFrame:
     return step.select(*cols)
 
 
+def newest_books(sampled: DataFrame, symbol: str, n: int) -> DataFrame:
+    """The last ``n`` sampled books of one symbol, chosen before anything is computed on them."""
+    return sampled.filter(F.col("symbol") == F.lit(symbol)).orderBy(F.col("ts_bin").desc(), F.col("exchange").desc()).limit(int(n))
+
+
 def liquidity_series(liquidity: DataFrame, symbol: str, n: int = 100, metrics: Sequence[str] = ("bid_slippage_100k", "ask_slippage_100k")) -> DataFrame:
     """Long form of one symbol's last ``n`` liquidity rows, one row per metric."""
     taken = (

@@ -96,7 +96,7 @@ def sequence_check(parsed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- trades and quotes
 
 
-def _event_time(g: Column) -> Column:
+def event_time(g: Column) -> Column:
     t = iso_time(g["time"])
     return F.when(t.isNull() | (F.unix_micros(t) == 0), F.col("receipt_ts")).otherwise(t)
 
@@ -113,7 +113,7 @@ def feed_trades(statuses: DataFrame, venue: str) -> DataFrame:
         text(g["size"]).try_cast("double").alias("size"),
         text(g["price"]).try_cast("double").alias("price"),
         text(g["trade_id"]).try_cast("bigint").alias("trade_id"),
-        _event_time(g).alias("ts"),
+        event_time(g).alias("ts"),
         text(g["maker_order_id"]).alias("maker_order_id"),
         text(g["taker_order_id"]).alias("taker_order_id"),
         "receipt_ts",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import feed as FD
+from tidemark.operators import orders as OR
 from tidemark.plans import defaults as D
 from tidemark.sources.feed import message_router, parse_feed
 from tidemark.sources.tables import read_table
@@ -59,6 +60,12 @@ def trade_order_type(spark: SparkSession, root: str, venue: str = D.FEED_VENUE)
     return FD.trade_order_type(statuses, FD.feed_trades(statuses, venue))
 
 
+def order_lifecycles(spark: SparkSession, root: str, venue: str = D.FEED_VENUE) -> DataFrame:
+    """Every order of the feed from placement to its end, with its fills."""
+    statuses = FD.with_sequence_status(_parsed(spark, root), reuse=True)
+    return OR.order_lifecycles(statuses, FD.feed_trades(statuses, venue))
+
+
 def feed_trade_messages(spark: SparkSession, root: str, venue: str = D.FEED_VENUE) -> DataFrame:
     """Feed trades as trade-topic JSON messages (batch form)."""
     return FD.trade_publish_messages(_trades(spark, root, venue))

@@ -9,6 +9,8 @@ from tidemark.operators import bins as BN
 from tidemark.operators import books as B
 from tidemark.operators import stitch as ST
 from tidemark.operators.asof import asof_join
+from tidemark.operators.lateness import ARRIVAL
+from tidemark.operators.lateness import watermark_losses as late_records
 from tidemark.plans import defaults as D
 from tidemark.sources import wire as W
 from tidemark.sources.csv_lines import csv_fields, infer_types
@@ -65,7 +67,8 @@ def liquidity_table(spark: SparkSession, root: str) -> DataFrame:
 
 def liquidity_series(spark: SparkSession, root: str, symbol: str = D.FOCUS_SYMBOL) -> DataFrame:
     """Long-form slippage series of one symbol's last 100 liquidity rows."""
-    return B.liquidity_series(liquidity_table(spark, root), symbol, 100)
+    newest = B.newest_books(book_sampler(spark, root), symbol, 100)
+    return B.liquidity_series(B.liquidity_table(newest), symbol, 100)
 
 
 def trade_history_stitch(spark: SparkSession, root: str, as_of=D.AS_OF) -> DataFrame:
@@ -147,6 +150,14 @@ def trade_books_asof(trades: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
+def watermark_losses(spark: SparkSession, root: str, delays: tuple[int, ...] = (10, 60, 300, 900)) -> DataFrame:
+    """Records of both topics that a stream would drop as too late at different watermark delays."""
+    columns = ["exchange", "ts", *ARRIVAL]
+    trades = W.good_trades(read_table(spark, root, "trade_wire"), keep_arrival=True).select(F.lit("trades").alias("topic"), *columns)
+    books = W.good_books(read_table(spark, root, "book_wire"), keep_arrival=True, sort_sides=False)
+    return late_records(trades.unionByName(books.select(F.lit("orderbooks").alias("topic"), *columns)), delays)
+
+
 def book_sampler_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     """Last-arrived book per symbol and second, venues pooled."""
     return book_sampler(spark, root, keys=("symbol",))

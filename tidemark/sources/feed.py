@@ -16,7 +16,7 @@ from tidemark.sources.wire import is_json_integer, only_object
 
 FEED_FIELDS = [
     "type", "product_id", "sequence", "time", "side", "size", "price", "trade_id",
-    "maker_order_id", "taker_order_id", "order_id", "order_type", "remaining_size",
+    "maker_order_id", "taker_order_id", "order_id", "order_type", "reason", "remaining_size",
     "new_size", "best_bid", "best_ask", "bids", "asks", "changes",
 ]
 
