@@ -40,9 +40,9 @@ SKETCH_LONGS = -(-MINIMA // 64)
 ESTIMATE_MARGIN = 0.2
 # Sketches, and bytes of full sets, on either side of a block that one task compares.
 BLOCK_SKETCHES = 2000
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 3_000_000
 # Shingles that are compared at a time.
-COLUMNS = 2048
+COLUMNS = 1024
 # Links that a task gathers before it hands them on.
 FLUSH = 100_000
 Columns = dict[str, np.ndarray]
