@@ -95,3 +95,11 @@ def test_a_repeated_key_is_no_fault(spark, decode, message):
     frame = spark.createDataFrame([(0, 1, twice)], "kafka_partition int, kafka_offset long, value string")
     row = decode(frame.withColumn("kafka_ts", F.lit(dt.datetime(2026, 4, 1)))).first()
     assert row.reason is None and row.symbol == "S"
+
+
+def test_streams_read_repeated_keys(spark, tmp_path):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    rows = [(0, i, dt.datetime(2026, 4, 1), text) for i, text in enumerate([TRADE, TRADE.replace("{", '{"note":1,"note":2,', 1)])]
+    wire = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string")
+    wire.write.parquet(str(tmp_path / "trade_wire.parquet"))
+    assert live.trade_stream_ingest(spark, str(tmp_path), folder=str(tmp_path / "run")).count() == 2

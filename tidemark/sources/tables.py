@@ -25,6 +25,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     picked up, and so are later drops beside it named ``<name>-<part>.parquet``;
     other tables in ``root`` are never read.
     """
+    # A stream keeps the settings of its start, so messages with a repeated key must be allowed by then.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
