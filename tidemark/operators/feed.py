@@ -179,25 +179,34 @@ def trade_order_type(statuses: DataFrame, trades: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- level-2 books
 
 
-def l2_messages(parsed: DataFrame) -> DataFrame:
-    """Snapshot and l2update messages with their snapshot ``epoch`` (0 before the first)."""
-    msgs = parsed.filter(
+PAIRS = "array<array<string>>"
+
+
+def l2_changes(parsed: DataFrame) -> DataFrame:
+    """Snapshot and l2update messages with their typed levels and no message text."""
+    g = F.col("_f")
+    return parsed.filter(
         (F.col("source") == "ws") & F.col("kind").isin("snapshot", "l2update") & F.col("product_id").isNotNull()
+    ).select(
+        "product_id", "recv_id", "kind", "receipt_ts",
+        F.coalesce(iso_time(g["time"]), F.col("receipt_ts")).alias("event_ts"),
+        *(F.try_variant_get(g[name], "$", PAIRS).alias(name) for name in ("bids", "asks", "changes")),
     )
+
+
+def with_snapshot_epoch(changes: DataFrame) -> DataFrame:
+    """Level-two messages with their snapshot ``epoch`` (0 before the first)."""
     return running(
-        msgs, ["product_id"], ["recv_id"], (F.col("kind") == "snapshot").cast("long"), _recv_bucket(), "sum", True, "epoch"
+        changes, ["product_id"], ["recv_id"], (F.col("kind") == "snapshot").cast("long"), _recv_bucket(), "sum", True, "epoch"
     )
 
 
 def l2_level_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Level events of messages from the first snapshot on: side, decimal price, size."""
-    g = F.col("_f")
-    pairs = "array<array<string>>"
 
     def snap_side(field: str, side: str) -> Column:
-        arr = F.try_variant_get(g[field], "$", pairs)
         return F.transform(
-            F.coalesce(arr, F.array().cast(pairs)),
+            F.coalesce(F.col(field), F.array().cast(PAIRS)),
             lambda x, i: F.struct(
                 F.lit(side).alias("side"),
                 F.get(x, 0).try_cast("decimal(38,18)").alias("price"),
@@ -207,9 +216,8 @@ def l2_level_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             ),
         )
 
-    changes = F.coalesce(F.try_variant_get(g["changes"], "$", pairs), F.array().cast(pairs))
     upd = F.transform(
-        changes,
+        F.coalesce(F.col("changes"), F.array().cast(PAIRS)),
         lambda x, i: F.struct(
             F.when(F.get(x, 0) == "buy", F.lit("bid")).when(F.get(x, 0) == "sell", F.lit("ask")).alias("side"),
             F.get(x, 1).try_cast("decimal(38,18)").alias("price"),
@@ -226,32 +234,38 @@ def l2_level_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _visible_levels(msgs: DataFrame, unit: Column, unit_name: str) -> DataFrame:
-    """Levels visible at each emission unit (a second or a message) per product.
-
-    Returns ``product_id, <unit_name>, side, price, size``. Emission units are
-    ranked per product (``k``); each event covers ranks from its own to the
-    next event of its level, or to the next snapshot.
-    """
+def with_unit_rank(msgs: DataFrame, unit: Column, unit_name: str) -> DataFrame:
+    """Messages with their emission unit (a second or a message) and its rank ``k`` per product, written out once."""
     staged = msgs.withColumn(unit_name, unit)
     units = staged.select("product_id", unit_name).distinct()
     ranked = positions(units, ["product_id"], [F.col(unit_name)], _unit_bucket(unit_name), "k")
-    staged = materialize(staged.join(ranked, ["product_id", unit_name]))
-    ranked = staged.select("product_id", unit_name, "k").distinct()
+    return materialize(staged.join(ranked, ["product_id", unit_name]))
+
+
+def level_spans(staged: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+    """``product_id, side, price, size`` with the ranks from ``k`` to before ``end`` at which the level stands.
+
+    A level set by a message stands until the next event of that level, or to
+    the next snapshot. ``opening`` gives more level events that the messages
+    follow, in the columns of ``l2_level_events`` with ``k``.
+    """
     max_k = staged.groupBy("product_id").agg((F.max("k") + 1).alias("_end_all"))
     snap_k = staged.filter(F.col("kind") == "snapshot").groupBy("product_id", "epoch").agg(F.min("k").alias("_k"))
     epoch_end = snap_k.select("product_id", (F.col("epoch") - 1).alias("epoch"), F.col("_k").alias("_end_epoch"))
     events = l2_level_events(staged, ("k",))
+    if opening is not None:
+        events = events.unionByName(opening)
     lw = Window.partitionBy("product_id", "epoch", "side", "price").orderBy("recv_id", "idx")
     events = events.withColumn("_next_k", F.lead("k").over(lw))
     events = events.join(epoch_end, ["product_id", "epoch"], "left").join(max_k, ["product_id"])
     end = F.coalesce(F.col("_next_k"), F.col("_end_epoch"), F.col("_end_all"))
-    alive = events.filter(~F.col("removal") & (end > F.col("k")))
-    spread = alive.select(
-        "product_id", "side", "price", "size",
-        F.explode(F.sequence(F.col("k"), end - 1)).alias("k"),
-    )
-    return spread.join(ranked, ["product_id", "k"]).drop("k")
+    return events.filter(~F.col("removal") & (end > F.col("k"))).select("product_id", "side", "price", "size", "k", end.alias("end"))
+
+
+def visible_levels(spans: DataFrame, staged: DataFrame, unit_name: str) -> DataFrame:
+    """Levels standing at each emission unit: ``product_id, <unit_name>, side, price, size``."""
+    spread = spans.select("product_id", "side", "price", "size", F.explode(F.sequence(F.col("k"), F.col("end") - 1)).alias("k"))
+    return spread.join(staged.select("product_id", unit_name, "k").distinct(), ["product_id", "k"]).drop("k")
 
 
 def _unit_bucket(unit_name: str) -> Column:
@@ -268,34 +282,29 @@ def _rank_levels(levels: DataFrame, unit_name: str, max_levels: int) -> DataFram
     return levels.withColumn("level", F.row_number().over(w).cast("int")).filter(F.col("level") <= max_levels)
 
 
-def l2_book_rebuild(parsed: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Book after the last snapshot or update of every product and receipt second."""
-    msgs = l2_messages(parsed)
-    visible = _visible_levels(msgs, second_bin("receipt_ts"), "ts_bin")
-    ranked = _rank_levels(visible, "ts_bin", max_levels)
-    return ranked.select(
+def second_books(levels: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
+    """The best levels of each product and second, numbered from the best."""
+    return _rank_levels(levels, "ts_bin", max_levels).select(
         "product_id", "ts_bin", "side", "level",
         F.col("price").cast("double").alias("price"),
         F.col("size").cast("double").alias("size"),
     )
 
 
-def book_publish_messages(parsed: DataFrame, venue: str, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """The rebuilt book after every level-two message, as a book-topic JSON message."""
-    msgs = l2_messages(parsed).filter(F.col("epoch") > 0)
-    visible = _visible_levels(msgs, F.col("recv_id"), "recv_id")
-    ranked = _rank_levels(visible, "recv_id", max_levels)
+def l2_book_rebuild(parsed: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
+    """Book after the last snapshot or update of every product and receipt second."""
+    staged = with_unit_rank(with_snapshot_epoch(l2_changes(parsed)), second_bin("receipt_ts"), "ts_bin")
+    return second_books(visible_levels(level_spans(staged), staged, "ts_bin"), max_levels)
+
+
+def book_messages(levels: DataFrame, heads: DataFrame, venue: str, max_levels: int = MAX_LEVELS) -> DataFrame:
+    """``recv_id, product_id, value``: a book-topic message for each row of ``heads``, with the levels that stand there."""
+    ranked = _rank_levels(levels, "recv_id", max_levels)
     books = ranked.groupBy("product_id", "recv_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("side") == "bid", F.struct("level", "price", "size")))).alias("_b"),
         F.array_sort(F.collect_list(F.when(F.col("side") == "ask", F.struct("level", "price", "size")))).alias("_a"),
     )
-    g = F.col("_f")
-    heads = msgs.select(
-        "recv_id", "product_id",
-        F.coalesce(iso_time(g["time"]), F.col("receipt_ts")).alias("_ts"),
-        "receipt_ts",
-    )
-    joined = heads.join(books, ["product_id", "recv_id"], "left")
+    joined = heads.select("recv_id", "product_id", "event_ts", "receipt_ts").join(books, ["product_id", "recv_id"], "left")
 
     def side_map(c: str) -> Column:
         arr = F.coalesce(F.col(c), F.array().cast("array<struct<level:int,price:decimal(38,18),size:decimal(38,18)>>"))
@@ -307,13 +316,20 @@ def book_publish_messages(parsed: DataFrame, venue: str, max_levels: int = MAX_L
         F.struct(
             F.lit(venue).alias("exchange"),
             F.col("product_id").alias("symbol"),
-            ns_from_ts("_ts").alias("ts"),
+            ns_from_ts("event_ts").alias("ts"),
             ns_from_ts("receipt_ts").alias("receipt_ts"),
             side_map("_b").alias("bid"),
             side_map("_a").alias("ask"),
         )
     )
-    return joined.select("recv_id", value.alias("value"))
+    return joined.select("recv_id", "product_id", value.alias("value"))
+
+
+def book_publish_messages(parsed: DataFrame, venue: str, max_levels: int = MAX_LEVELS) -> DataFrame:
+    """The rebuilt book after every level-two message, as a book-topic JSON message."""
+    msgs = with_snapshot_epoch(l2_changes(parsed)).filter(F.col("epoch") > 0)
+    staged = with_unit_rank(msgs, F.col("recv_id"), "recv_id")
+    return book_messages(visible_levels(level_spans(staged), staged, "recv_id"), staged, venue, max_levels).drop("product_id")
 
 
 def _price_text(d: Column) -> Column:

@@ -36,6 +36,7 @@ from tidemark.streaming.ingest import (
     start_trade_ingest,
     unseen_records,
 )
+from tidemark.streaming.level_books import LevelBooks
 from tidemark.streaming.sinks import VersionedTable, read_append, read_latest, run_until_drained, write_batch
 
 
@@ -332,14 +333,18 @@ def live_sequence_check(spark: SparkSession, root: str, folder: str | None = Non
     return checked.select("recv_id", "product_id", "type", "sequence", "status")
 
 
+def _level_books(spark, root, job, folder, max_files, venue=None) -> DataFrame:
+    paths = _paths(spark, job, folder)
+    books = LevelBooks(spark, paths.derived, venue)
+    query = parse_feed(_src(spark, root, "feed_msgs", max_files)).writeStream.foreachBatch(books.apply)
+    run_until_drained(query.option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    return books.result()
+
+
 def live_l2_rebuild_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Price-level books per product maintained in the state store; each second's book."""
+    """Price-level books of the feed stream, kept level by level; each second's book."""
 
-    books = _feed_query(
-        spark, root, "live_l2_rebuild_stream", folder, max_files, FS.l2_stream, FS.L2_OUT, FD.l2_book_rebuild,
-        newest_by=["product_id", "ts_bin"],
-    )
-    return books.filter(F.col("level") > 0).select("product_id", "ts_bin", "side", "level", "price", "size")
+    return _level_books(spark, root, "live_l2_rebuild_stream", folder, max_files)
 
 
 def live_l3_rebuild_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -371,11 +376,7 @@ def feed_book_publish(spark: SparkSession, root: str, folder: str | None = None,
                       venue: str = D.FEED_VENUE) -> DataFrame:
     """The rebuilt L2 book after every level-two message, as book-topic messages in a folder sink."""
 
-    published = _feed_query(
-        spark, root, "feed_book_publish", folder, max_files, lambda parsed: FS.book_publish_stream(parsed, venue),
-        FS.PUBLISH_OUT, lambda parsed: FD.book_publish_messages(parsed, venue),
-    )
-    return published.select("recv_id", "value")
+    return _level_books(spark, root, "feed_book_publish", folder, max_files, venue)
 
 
 # ---------------------------------------------------------------- publishing and freezing

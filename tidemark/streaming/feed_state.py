@@ -1,7 +1,7 @@
 """Keyed state per product for the venue feed as a stream.
 
-A book is inherently sequential per product, so the streaming form keeps
-the product's state (last sequence, price levels, resting orders) in the
+An order-by-order book is inherently sequential per product, so the streaming
+form keeps the product's state (last sequence, resting orders) in the
 state store and applies each micro-batch's messages in recv_id order inside
 ``applyInPandasWithState``. Messages are decoded on the JVM side first;
 the Python step only walks the already typed rows of one product.
@@ -24,7 +24,6 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -32,10 +31,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tidemark.functions.timebins import second_bin
-
-MAX_LEVELS = 2_000
-
 
 def _dec(x) -> Decimal | None:
     if x is None:
@@ -47,12 +42,6 @@ def _dec(x) -> Decimal | None:
     return d if d.is_finite() else None
 
 
-def _key(d: Decimal) -> str:
-    """Canonical text of a decimal price, so '10.5' and '10.50' are one level."""
-    t = format(d.normalize(), "f")
-    return "0" if t in ("-0", "") else t
-
-
 NEWEST = StructField("newest", LongType())
 LATE = StructField("late", BooleanType())
 
@@ -136,200 +125,11 @@ def sequence_stream(parsed: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- level-2 books
-
-L2_STATE = StructType(
-    [
-        StructField("started", BooleanType()),
-        StructField("bid_p", ArrayType(StringType())),
-        StructField("bid_s", ArrayType(StringType())),
-        StructField("ask_p", ArrayType(StringType())),
-        StructField("ask_s", ArrayType(StringType())),
-        NEWEST,
-    ]
-)
-L2_OUT = StructType(
-    [
-        StructField("product_id", StringType()),
-        StructField("ts_bin", TimestampType()),
-        StructField("recv_id", LongType()),
-        StructField("side", StringType()),
-        StructField("level", IntegerType()),
-        StructField("price", DoubleType()),
-        StructField("size", DoubleType()),
-        StructField("price_text", StringType()),
-        LATE,
-    ]
-)
-
-
-def _levels(book: dict, side: str, limit: int) -> list[tuple[str, Decimal]]:
-    items = sorted(book[side].items(), key=lambda kv: kv[1][0], reverse=(side == "bid"))
-    return [(k, v[1], v[0]) for k, v in items[:limit]]
-
-
-def _apply_l2(book: dict | None, kind: str, bids, asks, changes) -> dict | None:
-    if kind == "snapshot":
-        new = {"bid": {}, "ask": {}}
-        for side, levels in (("bid", bids), ("ask", asks)):
-            for lv in levels if levels is not None else []:
-                p, s = _dec(lv[0] if len(lv) > 0 else None), _dec(lv[1] if len(lv) > 1 else None)
-                if p is not None and s is not None:
-                    new[side][_key(p)] = (p, s)
-        return new
-    if book is None:
-        return None
-    for ch in changes if changes is not None else []:
-        side = {"buy": "bid", "sell": "ask"}.get(ch[0] if len(ch) > 0 else None)
-        p, s = _dec(ch[1] if len(ch) > 1 else None), _dec(ch[2] if len(ch) > 2 else None)
-        if side is None or p is None or s is None:
-            continue
-        if s > 0:
-            book[side][_key(p)] = (p, s)
-        elif s == 0:
-            book[side].pop(_key(p), None)
-    return book
-
-
-def _emit(product: str, ts_bin, recv_id: int, book: dict | None, limit: int, rows: list) -> None:
-    # A level-0 row marks every emission, so an empty book still replaces an earlier version.
-    rows.append((product, ts_bin, recv_id, None, 0, None, None, None))
-    if book is None:
-        return
-    for side in ("bid", "ask"):
-        for i, (k, size, price) in enumerate(_levels(book, side, limit)):
-            rows.append((product, ts_bin, recv_id, side, i + 1, float(price), float(size), k))
-
-
-def _make_l2_step(per_message: bool, limit: int):
-    def step(key, pdfs, state):
-        product = key[0]
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("recv_id", kind="stable")
-        book = newest = None
-        if state.exists:
-            started, bp, bs, ap, as_, newest = state.get
-            if started:
-                book = {
-                    "bid": {p: (Decimal(p), Decimal(s)) for p, s in zip(bp, bs)},
-                    "ask": {p: (Decimal(p), Decimal(s)) for p, s in zip(ap, as_)},
-                }
-        late, newest = _arrival(pdf, newest)
-        rows: list = []
-        recs = pdf.to_dict("records")
-        for i, r in enumerate(recs):
-            book = _apply_l2(book, r["kind"], r["bids"], r["asks"], r["changes"])
-            last_in_second = i + 1 == len(recs) or recs[i + 1]["ts_bin"] != r["ts_bin"]
-            if per_message:
-                if book is not None:
-                    _emit(product, r["ts_bin"], int(r["recv_id"]), book, limit, rows)
-            elif last_in_second:
-                _emit(product, r["ts_bin"], int(r["recv_id"]), book, limit, rows)
-        if book is None:
-            state.update((False, [], [], [], [], newest))
-        else:
-            state.update(
-                (
-                    True,
-                    list(book["bid"]), [str(v[1]) for v in book["bid"].values()],
-                    list(book["ask"]), [str(v[1]) for v in book["ask"].values()],
-                    newest,
-                )
-            )
-        yield pd.DataFrame(rows, columns=L2_OUT.fieldNames()[:-1]).assign(late=late)
-
-    return step
-
-
 PUBLISH_OUT = StructType(
     [StructField("product_id", StringType()), StructField("recv_id", LongType()), StructField("value", StringType()), LATE]
 )
 
 
-def _make_publish_step(venue: str, limit: int):
-    import json
-
-    def step(key, pdfs, state):
-        product = key[0]
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("recv_id", kind="stable")
-        book = newest = None
-        if state.exists:
-            started, bp, bs, ap, as_, newest = state.get
-            if started:
-                book = {
-                    "bid": {p: (Decimal(p), Decimal(s)) for p, s in zip(bp, bs)},
-                    "ask": {p: (Decimal(p), Decimal(s)) for p, s in zip(ap, as_)},
-                }
-        late, newest = _arrival(pdf, newest)
-        out = []
-        for r in pdf.to_dict("records"):
-            book = _apply_l2(book, r["kind"], r["bids"], r["asks"], r["changes"])
-            if book is None:
-                continue
-            msg = {
-                "exchange": venue,
-                "symbol": product,
-                "ts": int(r["ts_ns"]),
-                "receipt_ts": int(r["receipt_ns"]),
-                "bid": {k: float(size) for k, size, _p in _levels(book, "bid", limit)},
-                "ask": {k: float(size) for k, size, _p in _levels(book, "ask", limit)},
-            }
-            out.append((product, int(r["recv_id"]), json.dumps(msg), late))
-        if book is None:
-            state.update((False, [], [], [], [], newest))
-        else:
-            state.update(
-                (
-                    True,
-                    list(book["bid"]), [str(v[1]) for v in book["bid"].values()],
-                    list(book["ask"]), [str(v[1]) for v in book["ask"].values()],
-                    newest,
-                )
-            )
-        yield pd.DataFrame(out, columns=PUBLISH_OUT.fieldNames())
-
-    return step
-
-
-def book_publish_stream(parsed: DataFrame, venue: str, limit: int = MAX_LEVELS) -> DataFrame:
-    """The rebuilt book after every level-two message, as book-topic JSON, per product in order."""
-    from tidemark.functions.timebins import ns_from_ts
-    from tidemark.sources.feed import iso_time
-
-    pairs = "array<array<string>>"
-    g = F.col("_f")
-    msgs = parsed.filter(
-        (F.col("source") == "ws") & F.col("kind").isin("snapshot", "l2update") & F.col("product_id").isNotNull()
-    ).select(
-        "product_id", "recv_id", "kind",
-        ns_from_ts(F.coalesce(iso_time(g["time"]), F.col("receipt_ts"))).alias("ts_ns"),
-        ns_from_ts("receipt_ts").alias("receipt_ns"),
-        F.try_variant_get(g["bids"], "$", pairs).alias("bids"),
-        F.try_variant_get(g["asks"], "$", pairs).alias("asks"),
-        F.try_variant_get(g["changes"], "$", pairs).alias("changes"),
-    )
-    return msgs.groupBy("product_id").applyInPandasWithState(
-        _make_publish_step(venue, limit), PUBLISH_OUT, L2_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def l2_stream(parsed: DataFrame, per_message: bool = False, limit: int = MAX_LEVELS) -> DataFrame:
-    """Streaming L2 books per product: after each receipt second, or after each message."""
-    pairs = "array<array<string>>"
-    g = F.col("_f")
-    msgs = parsed.filter(
-        (F.col("source") == "ws") & F.col("kind").isin("snapshot", "l2update") & F.col("product_id").isNotNull()
-    ).select(
-        "product_id", "recv_id", "kind",
-        second_bin("receipt_ts").alias("ts_bin"),
-        F.try_variant_get(g["bids"], "$", pairs).alias("bids"),
-        F.try_variant_get(g["asks"], "$", pairs).alias("asks"),
-        F.try_variant_get(g["changes"], "$", pairs).alias("changes"),
-    )
-    return msgs.groupBy("product_id").applyInPandasWithState(
-        _make_l2_step(per_message, limit), L2_OUT, L2_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 # ---------------------------------------------------------------- level-3 books
 
 L3_STATE = StructType(
