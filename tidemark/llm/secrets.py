@@ -1,7 +1,7 @@
 """Secrets in text by a trigram index and regular expressions.
 
-Each rule is a regular expression with the literal trigrams that every match
-must contain, as alternatives of trigrams that occur together. The index lists,
+Each rule is a regular expression. From its parsed form follow the trigrams that
+every match must contain, as alternatives of trigrams that occur together. The index lists,
 for each of those trigrams, the documents that hold it; intersecting the lists
 gives the documents worth searching, and only these are matched against the
 rule. A rule without mandatory trigrams is matched against every text.
@@ -9,7 +9,9 @@ rule. A rule without mandatory trigrams is matched against every text.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from re import _parser as syntax
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,36 +19,68 @@ from pyspark.sql import functions as F
 SPANS = "array<struct<start:int, kind:string, rank:int, end:int>>"
 
 
+# A part of a pattern that would give more alternatives than this is taken as unknown text.
+MOST_ALTERNATIVES = 16
+UNKNOWN = "\0"
+
+
+def _texts(parsed) -> set[str]:
+    """Lower-case texts, one of which every match of a parsed pattern is; ``UNKNOWN`` stands for any text."""
+    texts = {""}
+    for kind, value in parsed:
+        if kind is syntax.LITERAL and value < 128:
+            part = {chr(value).lower()}
+        elif kind is syntax.IN and all(k is syntax.LITERAL and c < 128 for k, c in value):
+            part = {chr(c).lower() for _, c in value}
+        elif kind is syntax.SUBPATTERN:
+            part = _texts(value[-1])
+        elif kind is syntax.BRANCH:
+            part = set().union(*map(_texts, value[1]))
+        elif kind is syntax.MAX_REPEAT and value[:2] == (0, 1):
+            part = {""} | _texts(value[2])
+        elif kind is syntax.MAX_REPEAT and value[0] > 0:
+            part = {text + UNKNOWN for text in _texts(value[2])}
+        elif kind is syntax.AT:
+            part = {""}
+        else:
+            part = {UNKNOWN}
+        if len(texts) * len(part) > MOST_ALTERNATIVES:
+            part = {UNKNOWN}
+        texts = {before + after for before in texts for after in part}
+        if len(texts) > MOST_ALTERNATIVES:
+            return {UNKNOWN}
+    return texts
+
+
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret: its pattern, the group whose length counts and the least length.
 
-    ``literals`` are alternatives, in lower case; a match contains all the
-    words of at least one of them. Without them the rule has no index query.
+    A pattern that Python cannot parse gets no index query. Character classes may not be nested.
     """
 
     kind: str
     pattern: str
     group: int
     least: int
-    literals: tuple[tuple[str, ...], ...] = ()
 
     def queries(self) -> list[list[str]]:
-        """The index query: alternatives of trigrams that must all occur."""
-        return [sorted({word[i : i + 3] for word in words for i in range(len(word) - 2)}) for words in self.literals]
+        """The index query: alternatives of trigrams that must all occur; none if a match may hold no known trigram."""
+        try:
+            texts = _texts(syntax.parse(self.pattern))
+        except re.error:
+            return []
+        found = {frozenset(text[i : i + 3] for i in range(len(text) - 2) if UNKNOWN not in text[i : i + 3]) for text in texts}
+        return sorted(sorted(query) for query in found if not any(other < query for other in found)) if all(found) else []
 
 
 RULES = (
-    Rule(
-        "assign",
-        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        2, 6, (("password",), ("passwd",), ("secret",), ("token",), ("api", "key")),
-    ),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 20, (("akia",),)),
+    Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     # A run of hexadecimal digits holds no fixed text.
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1, (("-----begin ", "private key-----"),)),
-    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40, (("ghp_",), ("gho_",), ("ghu_",), ("ghs_",), ("ghr_",))),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1),
+    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
 )
 
 
@@ -75,6 +109,8 @@ def matches(text: Column, rule: Rule, rank: int) -> Column:
 def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id`` and ``ranks``: the indexed rules whose trigrams a document holds."""
     queries = [(rank, alternative) for rank, rule in enumerate(rules) for alternative in rule.queries()]
+    if not queries:
+        return docs.select("doc_id", F.array().cast("array<int>").alias("ranks")).filter(F.lit(False))
     trigrams = sorted({t for _, query in queries for t in query})
     lower = F.lower("text")
     present = F.filter(
@@ -101,17 +137,18 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     A NULL or empty text has no secrets. Rows that repeat a ``doc_id`` or have
     none are searched one by one like all others; every other column is kept.
     """
-    indexed = candidates(docs.select("doc_id", "text"), rules).select(F.col("doc_id").alias("_id"), F.col("ranks").alias("_ranks"))
-    joined = docs.join(indexed, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    text = F.coalesce("text", F.lit(""))
+    indexed = candidates(docs.select("doc_id", "text"), rules)
+    # The given columns stay inside one, so that none can clash with those of the index.
+    joined = docs.select(F.struct("*").alias("row")).join(indexed, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
+    text = F.coalesce("row.text", F.lit(""))
     spans = []
     for rank, rule in enumerate(rules):
-        worth = F.array_contains("_ranks", rank) if rule.literals else text.rlike(rule.pattern)
+        worth = F.array_contains("ranks", rank) if rule.queries() else text.rlike(rule.pattern)
         spans.append(F.when(F.coalesce(worth, F.lit(False)), matches(text, rule, rank)).otherwise(F.array().cast(SPANS)))
     ordered = F.array_sort(F.concat(*spans), lambda a, b: F.when(
         (a["start"] < b["start"]) | ((a["start"] == b["start"]) & (a["rank"] < b["rank"])), -1
     ).otherwise(F.when((a["start"] == b["start"]) & (a["rank"] == b["rank"]), 0).otherwise(1)))
-    return joined.withColumn("secrets", ordered).drop("_id", "_ranks")
+    return joined.select(*(F.col("row")[name].alias(name) for name in docs.columns if name != "secrets"), ordered.alias("secrets"))
 
 
 def masked(text: str | Column, secrets: str | Column) -> Column:
