@@ -12,6 +12,8 @@ from tests.landing import link_tables
 from tidemark.plans import live, topics
 from tidemark.sources import wire as W
 from tidemark.storage import history as H
+from tidemark.streaming.ingest import RANGE, SEEN, unseen_records
+from tidemark.streaming.sinks import read_versions
 
 
 def _replayed(src: str, name: str, dest: str) -> None:
@@ -103,3 +105,19 @@ def test_streams_read_repeated_keys(spark, tmp_path):
     wire = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string")
     wire.write.parquet(str(tmp_path / "trade_wire.parquet"))
     assert live.trade_stream_ingest(spark, str(tmp_path), folder=str(tmp_path / "run")).count() == 2
+
+
+def test_taken_records_are_remembered_as_few_ranges(spark, tmp_path):
+    path = str(tmp_path / "seen")
+
+    def taken(offsets, batch_id):
+        records = offsets.selectExpr("CAST(id % 2 AS INT) AS kafka_partition", "id div 2 AS kafka_offset")
+        return unseen_records(records, path, batch_id).count()
+
+    assert taken(spark.range(1_000_000), 0) == 1_000_000
+    assert read_versions(spark, path, SEEN).count() == 2 * 500_000 // RANGE
+    late = spark.range(1_000_010, 1_000_020)
+    assert taken(late.union(late), 1) == 10
+    # A replay over old, late and still unknown offsets gives only the unknown ones, also when the batch is tried again.
+    assert [taken(spark.range(999_990, 1_000_030), 2) for _ in range(2)] == [20, 20]
+    assert taken(spark.range(1_000_030), 3) == 0

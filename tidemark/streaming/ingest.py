@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,26 +48,50 @@ class IngestPaths:
         return f"{self.root}/_checkpoint"
 
 
-SEEN = StructType([INGESTED_TRADE[c] for c in W.TOPIC_KEY])
+# Widest run of offsets stored as one range; ranges never cross a multiple of it.
+RANGE = 100_000
+SEEN = (
+    StructType().add("kafka_partition", INGESTED_TRADE["kafka_partition"].dataType)
+    .add("block", "long").add("first", "long").add("last", "long")
+)
+
+
+def offset_ranges(keys: DataFrame) -> DataFrame:
+    """Distinct topic keys as runs of successive offsets: ``kafka_partition, block, first, last``."""
+    blocks = keys.select("kafka_partition", "kafka_offset", F.expr(f"kafka_offset div {RANGE}").alias("block"))
+    place = F.row_number().over(Window.partitionBy("kafka_partition", "block").orderBy("kafka_offset"))
+    return (
+        blocks.withColumn("run", F.col("kafka_offset") - place)
+        .groupBy("kafka_partition", "block", "run")
+        .agg(F.min("kafka_offset").alias("first"), F.max("kafka_offset").alias("last"))
+        .drop("run")
+    )
 
 
 def unseen_records(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Records of a micro-batch that no earlier batch held, each once.
 
-    The keys of all batches are kept in ``path``. Only keys within the batch's
-    own offset range are compared, so files of other ranges are skipped by
-    their statistics. A retried batch gives the same rows again.
+    The keys of all batches are kept in ``path`` as ranges of offsets, so
+    records that come in order leave one range per block and batch, and late
+    ones a range of their own. Only ranges within the batch's own offsets are
+    compared. A retried batch gives the same rows again.
     """
     once = batch.dropDuplicates(W.TOPIC_KEY)
     low, high = once.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
     if low is None:
         return once
-    spark = batch.sparkSession
-    earlier = read_versions(spark, path, SEEN).filter(
-        (F.col(BATCH) < batch_id) & F.col("kafka_offset").between(low, high)
+    earlier = read_versions(batch.sparkSession, path, SEEN).filter(
+        (F.col(BATCH) < batch_id) & (F.col("last") >= low) & (F.col("first") <= high)
+    )
+    record, seen = once.alias("record"), earlier.alias("seen")
+    fresh = record.join(
+        seen,
+        (F.col("record.kafka_partition") == F.col("seen.kafka_partition"))
+        & (F.expr(f"record.kafka_offset div {RANGE}") == F.col("seen.block"))
+        & F.col("record.kafka_offset").between(F.col("seen.first"), F.col("seen.last")),
+        "left_anti",
     )
-    fresh = once.join(earlier.select(*W.TOPIC_KEY), W.TOPIC_KEY, "left_anti")
-    write_batch(fresh.select(*W.TOPIC_KEY), path, batch_id, sort_by=["kafka_offset"])
+    write_batch(offset_ranges(fresh), path, batch_id)
     return fresh
 
 
