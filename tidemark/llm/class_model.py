@@ -7,16 +7,18 @@ explain theirs best, as the exchange algorithm does one word at a time, until th
 likelihood no longer rises. A sweep needs only the table of class pairs, so words
 stay where they are and nothing but that table reaches the driver.
 
-The class of a previous word is looked up inside the task, which holds the
-frequent words; after any other word it is the class of its ending. The first
-clustering knows endings only; the second starts from the classes that the first
-one found.
+The first clustering knows a previous word by its ending only; the second knows
+every one by the class that the first found. Tasks hold the classes of frequent
+words; those of all other words are joined to the places where they occur. Only a
+word that training never saw keeps the class of its ending.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -30,49 +32,90 @@ from tidemark.session import materialize
 
 CLASSES = 32
 SWEEPS = 6
-# Words whose class each task holds at most.
+# Words whose class each task holds at most; the others are joined.
 FREQUENT = 100_000
 # Stands for the end of a text; no word holds white space.
 END = b"\n"
-FLUSH = 300_000
+# Tokens that a task counts at a time.
+FLUSH = 2_000_000
 
 
 class Predecessors(dict):
-    """Word -> its class as a predecessor: known for frequent words, by the last two letters for all others."""
+    """Word -> its class as a predecessor; a word without one has the class of its last two letters."""
 
     def __missing__(self, word: bytes) -> int:
         return crc32(word[-2:]) % CLASSES
 
 
-def count_words(docs: DataFrame, before: Predecessors) -> DataFrame:
-    """``word``, ``n`` and ``contexts``, how often each class came before it, over all texts and their ends.
+def numbered_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Each token and the one before it, as places in the list of different words, for many texts at a time.
 
-    A context is one number, the count times ``CLASSES`` plus the class.
+    Every text ends with the end token, which so comes before the first word of the next.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(before)
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        class_of = shared.value
-        counts: Counter = Counter()
-
-        def rows() -> pa.RecordBatch:
-            words, classes = zip(*counts) if counts else ((), ())
-            columns = [pa.array(words, pa.binary()), pa.array(classes, pa.int32()), pa.array(counts.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, names=["word", "c", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                words = [*text_words(text.as_py()), END]
-                counts.update(zip(words, map(class_of.__getitem__, [END, *words])))
-                if len(counts) > FLUSH:
-                    yield rows()
-                    counts.clear()
-        yield rows()
-
-    pairs = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(partial, "word binary, c int, n bigint")
+    numbers: defaultdict = defaultdict()
+    numbers.default_factory = numbers.__len__
+    held, size = [], 0
+    for batch in batches:
+        for text in batch.column(0):
+            words = [*text_words(text.as_py()), END]
+            held.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+            size += len(words)
+            if size > FLUSH:
+                tokens = np.concatenate(held)
+                yield tokens, np.roll(tokens, 1), list(numbers)
+                numbers.clear()
+                held, size = [], 0
+    if held:
+        tokens = np.concatenate(held)
+        yield tokens, np.roll(tokens, 1), list(numbers)
+
+
+def pair_counts(tokens: np.ndarray, others: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different pairs of a token and a number below ``size``, and how often each occurs."""
+    pairs, counts = np.unique(tokens * size + others, return_counts=True)
+    return *np.divmod(pairs, size), counts
+
+
+def count_words(docs: DataFrame, classes: DataFrame | None = None, frequent: int = FREQUENT) -> DataFrame:
+    """``word``, ``n``, ``before`` and ``contexts``, how often each class came before it, over all texts and their ends.
+
+    A context is one number, the count times ``CLASSES`` plus the class. The class
+    of a previous word, and ``before`` of the word itself, is the ``c`` that
+    ``classes`` has for it; without ``classes`` that of its ending, and NULL.
+    """
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
+    known = None if classes is None else {bytes(r.word): r.c for r in frequent_words(classes, frequent).collect()}
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def classes_of(words: list[bytes]) -> np.ndarray:
+        """Class of each word, -1 where this task does not hold it."""
+        held = map(Predecessors().__getitem__, words) if shared.value is None else map(shared.value.get, words, repeat(-1))
+        return np.fromiter(held, np.int64, len(words))
+
+    def after_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, previous, words in numbered_tokens(batches):
+            c = classes_of(words)[previous]
+            at, c, n = pair_counts(tokens[c >= 0], c[c >= 0], CLASSES)
+            columns = [pa.array(words, pa.binary()).take(pa.array(at)), pa.array(c.astype(np.int32)), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "c", "n"])
+
+    def after_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, previous, words in numbered_tokens(batches):
+            other = classes_of(words)[previous] < 0
+            at, before, n = pair_counts(tokens[other], previous[other], len(words))
+            names = pa.array(words, pa.binary())
+            columns = [names.take(pa.array(at)), names.take(pa.array(before)), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, names=["next", "word", "n"])
+
+    pairs = texts.mapInArrow(after_held, "word binary, c int, n bigint").withColumn("before", F.lit(None).cast("int"))
+    if classes is not None:
+        others = texts.mapInArrow(after_others, "next binary, word binary, n bigint").join(classes.select("word", "c"), "word")
+        pairs = pairs.unionByName(others.select(F.col("next").alias("word"), "c", "n"), allowMissingColumns=True)
+        pairs = pairs.unionByName(classes.select("word", F.col("c").alias("before")), allowMissingColumns=True)
     # Dealt by word alone, both groupings need one shuffle; each task has already added up its own pairs.
-    pairs = pairs.repartition("word").groupBy("word", "c").agg(F.sum("n").alias("n"))
-    return pairs.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.col("n") * CLASSES + F.col("c")).alias("contexts"))
+    pairs = pairs.repartition("word").groupBy("word", "c").agg(F.sum("n").alias("n"), F.max("before").alias("before"))
+    contexts = F.collect_list(F.col("n") * CLASSES + F.col("c")).alias("contexts")
+    return pairs.groupBy("word").agg(F.sum("n").alias("n"), F.max("before").alias("before"), contexts)
 
 
 def context_table(contexts: pa.ListArray) -> np.ndarray:
@@ -137,15 +180,15 @@ def frequent_words(words: DataFrame, most: int) -> DataFrame:
 
 
 def with_classes(words: DataFrame, table: np.ndarray | None) -> DataFrame:
-    """``word``, ``n`` and its class ``c``."""
+    """``word``, ``n``, ``before`` and its class ``c``."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             classes = chosen_classes(batch.column("word"), context_table(batch.column("contexts")), table)
-            columns = [batch.column("word"), batch.column("n"), pa.array(classes.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "c"])
+            columns = [*batch.columns[:3], pa.array(classes.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "before", "c"])
 
-    return words.select("word", "n", "contexts").mapInArrow(choose, "word binary, n bigint, c int")
+    return words.select("word", "n", "before", "contexts").mapInArrow(choose, "word binary, n bigint, before int, c int")
 
 
 MEASURES = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
@@ -162,10 +205,8 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent: int = FREQUENT)
     Without training texts every token is unknown. Repeated ids are scored row by
     row; other columns are kept, but for those named like the added ones.
     """
-    first = materialize(count_words(training, Predecessors()))
-    top = frequent_words(first, frequent)
-    before = Predecessors((bytes(r.word), r.c) for r in with_classes(top, cluster(first)).collect())
-    counted = materialize(count_words(training, before))
+    first = materialize(count_words(training))
+    counted = materialize(count_words(training, materialize(with_classes(first, cluster(first))), frequent))
     choice = cluster(counted)
     words = materialize(with_classes(counted, choice))
     pairs, different = class_pairs(counted, choice)
@@ -175,52 +216,64 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent: int = FREQUENT)
     moves = np.log10((pairs + 0.5) / (pairs + 0.5).sum(axis=1, keepdims=True))
     # log10 of a word's share of its class is log10(n + 0.5) less this.
     moves -= np.log10(pairs.sum(axis=0) + 0.5 * (different + 1))
-    unseen = np.log10(0.5 * (10**moves).sum(axis=1))
+    # The last column is for words that training never saw.
+    moves = np.column_stack([moves, np.log10(0.5 * (10**moves).sum(axis=1))])
 
-    known = [(bytes(r.word), r.c, r.n) for r in frequent_words(words, frequent).collect()]
+    known = frequent_words(words, frequent).collect()
+    # The last entry is for words that tasks do not hold.
     tables = docs.sparkSession.sparkContext.broadcast((
-        before, {word: i for i, (word, _, _) in enumerate(known)},
-        np.array([c for _, c, _ in known], np.int64), np.log10(np.array([n for _, _, n in known], float) + 0.5),
+        {bytes(r.word): i for i, r in enumerate(known)},
+        np.array([*(r.before for r in known), 0], np.uint8), np.array([*(r.c for r in known), CLASSES], np.uint8),
+        np.array([*(math.log10(r.n + 0.5) for r in known), 0.0]),
     ))
 
     def measure(texts: pd.Series) -> pd.DataFrame:
-        class_of, numbers, classes, logs = tables.value
+        numbers, befores, classes, logs = tables.value
+        ending = Predecessors()
         rows = []
         for text in texts:
             tokens = [*text_words(text), END]
-            after = np.fromiter(map(class_of.__getitem__, [END, *tokens[:-1]]), np.int64, len(tokens))
-            ids = np.fromiter((numbers.get(word, -1) for word in tokens), np.int64, len(tokens))
-            often = ids >= 0
-            own = logs[ids[often]].sum()
-            context = moves[after[often], classes[ids[often]]].sum()
-            rare = [tokens[i] for i in np.flatnonzero(~often)]
-            rows.append((len(tokens), len(tokens) - len(rare), own, context, rare, after[~often]))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_often", "own", "context", "word", "after"])
-
-    schema = "n_tokens bigint, n_often bigint, own double, context double, word array<binary>, after array<bigint>"
+            ids = np.fromiter(map(numbers.get, tokens, repeat(-1)), np.int64, len(tokens))
+            places = np.flatnonzero(ids < 0)
+            others = [tokens[i] for i in places]
+            before = befores[ids]
+            before[places] = [ending[word] for word in others]
+            rows.append((len(tokens), len(tokens) - len(others), logs[ids].sum(), before.tobytes(), classes[ids].tobytes(), others))
+        return pd.DataFrame(rows, columns=["n_tokens", "n_held", "own", "before", "c", "others"])
+
+    schema = "n_tokens bigint, n_held bigint, own double, before binary, c binary, others array<binary>"
     kept = [name for name in docs.columns if name not in (*MEASURES, "text")]
     texts = materialize(docs.select(
         F.monotonically_increasing_id().alias("row"), F.struct(F.lit(0).alias("none"), *kept).alias("kept"),
         F.pandas_udf(measure, schema)(F.col("text").cast("binary")).alias("m"),
     ))
 
-    def looked_up(values: np.ndarray, at):
-        return F.get(F.array(*map(F.lit, values.ravel().tolist())), at.cast("int"))
-
-    in_class = looked_up(moves, F.col("after") * CLASSES + F.col("c")) + F.log10(F.col("n") + 0.5)
-    rare = (
-        texts.select("row", F.explode(F.arrays_zip("m.word", "m.after")).alias("r")).select("row", "r.*").join(words, "word", "left")
-        .groupBy("row").agg(
-            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("own"), F.count("n").alias("n_known"),
-            F.sum(F.coalesce(in_class, looked_up(unseen, F.col("after")))).alias("score"),
+    def class_moves(befores: pd.Series, classes: pd.Series, joined: pd.Series) -> pd.Series:
+        """Log10 probability of each text's classes, once the joined words have theirs."""
+        sums = []
+        for before, c, found in zip(befores, classes, joined):
+            before, c = np.frombuffer(before, np.uint8).copy(), np.frombuffer(c, np.uint8).copy()
+            if found is not None:
+                at, both = np.divmod(found, CLASSES * CLASSES)
+                places = np.flatnonzero(c == CLASSES)[at]
+                before[places], c[places] = np.divmod(both, CLASSES)
+            # The end token, last of all, also comes before the first word.
+            sums.append(moves[np.roll(before, 1), c].sum())
+        return pd.Series(sums, dtype=float)
+
+    others = (
+        texts.select("row", F.posexplode("m.others").alias("at", "word")).join(words, "word").groupBy("row").agg(
+            F.sum(F.log10(F.col("n") + 0.5)).alias("own"), F.count("n").alias("n_known"),
+            F.collect_list((F.col("at").cast("bigint") * CLASSES + F.col("before")) * CLASSES + F.col("c")).alias("found"),
         )
     )
-    own = F.col("m.own") + F.coalesce(F.col("r.own"), F.lit(0.0))
-    return texts.alias("t").join(rare.alias("r"), "row", "left").select(
+    n_known = F.col("m.n_held") + F.coalesce("o.n_known", F.lit(0))
+    own = F.col("m.own") + F.coalesce("o.own", F.lit(0.0))
+    return texts.alias("t").join(others.alias("o"), "row", "left").select(
         *(F.col("kept")[name].alias(name) for name in kept),
         F.col("m.n_tokens").alias("n_tokens"),
-        (F.col("m.n_often") + F.coalesce("r.n_known", F.lit(0))).alias("n_known"),
+        n_known.alias("n_known"),
         F.lit(int(total)).cast("bigint").alias("train_tokens"),
-        (own - F.col("m.n_tokens") * base_scale).alias("base_score"),
-        (F.col("m.own") + F.col("m.context") + F.coalesce("r.score", F.lit(0.0))).alias("score"),
+        (own + (F.col("m.n_tokens") - n_known) * math.log10(0.5) - F.col("m.n_tokens") * base_scale).alias("base_score"),
+        (own + F.pandas_udf(class_moves, "double")("m.before", "m.c", "o.found")).alias("score"),
     )
