@@ -9,7 +9,7 @@ import pytest
 from tidemark.llm import near_dups
 from tidemark.llm.exact_dups import exact_duplicates
 from tidemark.llm.line_runs import drop_repeated_runs
-from tidemark.llm.near_dups import near_duplicates
+from tidemark.llm.near_dups import connected_components, near_duplicates
 
 SCHEMA = "doc_id bigint, text string, label int, kept string, size int, node int"
 SPACES = str.maketrans("", "", " \t\n\v\f\r")
@@ -167,3 +167,16 @@ def test_runs_are_found_whatever_held_their_lines_before(spark):
                         gone |= set(range(a, a + n))
         want[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
     assert {r.doc_id: r.text for r in drop_repeated_runs(frame(spark, rows)).collect()} == want
+
+
+def test_components_of_few_links_leave_few_parts(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 50), (50, 45)], "a bigint, b bigint").repartition(16)
+    coalesced = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesced)
+    spark.conf.set(coalesced, "false")
+    try:
+        labels = connected_components(links)
+        assert labels.rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set(coalesced, before)
+    assert {r.node: r.label for r in labels.collect()} == dict.fromkeys(range(21), 0) | dict.fromkeys((40, 45, 50), 40)

@@ -45,6 +45,8 @@ BLOCK_BYTES = 3_000_000
 COLUMNS = 1024
 # Links that a task gathers before it hands them on.
 FLUSH = 100_000
+# Links between documents for each task that follows them.
+TASK_LINKS = 100_000
 Columns = dict[str, np.ndarray]
 
 _rng = np.random.default_rng(20)
@@ -234,21 +236,30 @@ def block_links(rows: DataFrame, key: str, weight: Column, limit: int, columns:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Smallest reachable node for every node of ``links`` (columns ``a``, ``b``).
+    """Smallest reachable node for every node of ``links`` (columns ``a``, ``b``), which each pass reads again.
 
     Labels spread over links and then jump to their own label's label, so long
-    chains settle in a logarithmic number of passes.
+    chains settle in a logarithmic number of passes. Tasks are as many as the
+    links call for: however many parts these come in, a few of them leave few
+    files, and their labels go to each task whole.
     """
-    both = materialize(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("label")))
+    tasks = 1 + links.count() // TASK_LINKS
+    both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l"))
+    both = both.select("l.*").coalesce(tasks)
+
+    def held(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if tasks == 1 else table
+
+    first = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
+    labels = materialize(first.select("node", F.least("node", "m").alias("label")).coalesce(tasks))
     while True:
         spread = (
-            both.join(labels.select(F.col("node").alias("b"), "label"), "b")
+            both.join(held(labels.select(F.col("node").alias("b"), "label")), "b")
             .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
         )
-        nearer = labels.join(spread, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("via"))
-        jumped = nearer.join(labels.select(F.col("node").alias("via"), F.col("label").alias("far")), "via", "left")
-        step = materialize(jumped.select("node", "old", F.least("via", F.coalesce("far", "via")).alias("label")))
+        nearer = spread.join(held(labels), "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("via"))
+        jumped = nearer.join(held(labels.select(F.col("node").alias("via"), F.col("label").alias("far"))), "via", "left")
+        step = materialize(jumped.select("node", "old", F.least("via", F.coalesce("far", "via")).alias("label")).coalesce(tasks))
         labels = step.select("node", "label")
         if step.filter(F.col("old") != F.col("label")).isEmpty():
             return labels
