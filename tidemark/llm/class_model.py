@@ -16,7 +16,6 @@ word that training never saw keeps the class of its ending.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 from zlib import crc32
@@ -24,6 +23,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +36,9 @@ SWEEPS = 6
 FREQUENT = 100_000
 # Stands for the end of a text; no word holds white space.
 END = b"\n"
-# Tokens that a task counts at a time.
-FLUSH = 2_000_000
+# Tokens that a task counts at a time, and texts that it splits at a time.
+FLUSH = 4_000_000
+TEXTS = 2000
 
 
 class Predecessors(dict):
@@ -47,27 +48,41 @@ class Predecessors(dict):
         return crc32(word[-2:]) % CLASSES
 
 
-def numbered_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+def split_texts(texts: pa.BinaryArray) -> Iterator[pa.ListArray]:
+    """The tokens of each text, some texts at a time; the end token is an empty string here."""
+    for start in range(0, len(texts), TEXTS):
+        part = pc.fill_null(texts.slice(start, TEXTS), b"").view(pa.string())
+        part = pc.ascii_trim_whitespace(pc.ascii_lower(part))
+        # White space after the last word leaves an empty string behind it, as an empty text does by itself.
+        closed = pc.binary_join_element_wise(part, "", " ")
+        yield pc.ascii_split_whitespace(pc.if_else(pc.equal(part, ""), part, closed))
+
+
+def numbered(parts: list[pa.Array]) -> tuple[np.ndarray, pa.BinaryArray]:
+    """Each token as its place in the list of different words, and that list."""
+    encoded = pa.chunked_array(parts, pa.string()).dictionary_encode().combine_chunks()
+    words = encoded.dictionary
+    words = pc.if_else(pc.equal(words, ""), END.decode(), words)
+    return encoded.indices.to_numpy().astype(np.int64), words.view(pa.binary())
+
+
+def numbered_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.BinaryArray]]:
     """Each token and the one before it, as places in the list of different words, for many texts at a time.
 
     Every text ends with the end token, which so comes before the first word of the next.
     """
-    numbers: defaultdict = defaultdict()
-    numbers.default_factory = numbers.__len__
     held, size = [], 0
     for batch in batches:
-        for text in batch.column(0):
-            words = [*text_words(text.as_py()), END]
-            held.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-            size += len(words)
+        for lists in split_texts(batch.column(0)):
+            held.append(lists.flatten())
+            size += len(held[-1])
             if size > FLUSH:
-                tokens = np.concatenate(held)
-                yield tokens, np.roll(tokens, 1), list(numbers)
-                numbers.clear()
+                tokens, words = numbered(held)
+                yield tokens, np.roll(tokens, 1), words
                 held, size = [], 0
     if held:
-        tokens = np.concatenate(held)
-        yield tokens, np.roll(tokens, 1), list(numbers)
+        tokens, words = numbered(held)
+        yield tokens, np.roll(tokens, 1), words
 
 
 def pair_counts(tokens: np.ndarray, others: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,8 +102,9 @@ def count_words(docs: DataFrame, classes: DataFrame | None = None, frequent: int
     known = None if classes is None else {bytes(r.word): r.c for r in frequent_words(classes, frequent).collect()}
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
-    def classes_of(words: list[bytes]) -> np.ndarray:
+    def classes_of(words: pa.BinaryArray) -> np.ndarray:
         """Class of each word, -1 where this task does not hold it."""
+        words = words.to_pylist()
         held = map(Predecessors().__getitem__, words) if shared.value is None else map(shared.value.get, words, repeat(-1))
         return np.fromiter(held, np.int64, len(words))
 
@@ -96,15 +112,14 @@ def count_words(docs: DataFrame, classes: DataFrame | None = None, frequent: int
         for tokens, previous, words in numbered_tokens(batches):
             c = classes_of(words)[previous]
             at, c, n = pair_counts(tokens[c >= 0], c[c >= 0], CLASSES)
-            columns = [pa.array(words, pa.binary()).take(pa.array(at)), pa.array(c.astype(np.int32)), pa.array(n)]
+            columns = [words.take(pa.array(at)), pa.array(c.astype(np.int32)), pa.array(n)]
             yield pa.RecordBatch.from_arrays(columns, names=["word", "c", "n"])
 
     def after_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, previous, words in numbered_tokens(batches):
             other = classes_of(words)[previous] < 0
             at, before, n = pair_counts(tokens[other], previous[other], len(words))
-            names = pa.array(words, pa.binary())
-            columns = [names.take(pa.array(at)), names.take(pa.array(before)), pa.array(n)]
+            columns = [words.take(pa.array(at)), words.take(pa.array(before)), pa.array(n)]
             yield pa.RecordBatch.from_arrays(columns, names=["next", "word", "n"])
 
     pairs = texts.mapInArrow(after_held, "word binary, c int, n bigint").withColumn("before", F.lit(None).cast("int"))
