@@ -3,9 +3,10 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -52,6 +53,28 @@ def test_word_tokenizer_equals_the_library(folder):
         assert own.encode(text, 2).tolist() == [*own.tokenizer.encode(text, add_special_tokens=False).ids, 2], text
 
 
+def test_a_special_token_in_capitals_is_plain_text(folder):
+    with open(f"{folder}/word_bpe_49k.json", "rb") as file:
+        own = WordTokenizer(file.read())
+    for text in ("<|ENDOFTEXT|> A", "A<|endoftext|>B", "a\U000323b6b"):
+        assert own.encode(text, 2).tolist() == [*own.tokenizer.encode(text, add_special_tokens=False).ids, 2], text
+
+
+def test_frequent_words_are_encoded_once(folder):
+    with open(f"{folder}/word_bpe_49k.json", "rb") as file:
+        own = WordTokenizer(file.read(), limit=100)
+    encoded, pieces = Counter(), own.pieces
+    own.pieces = lambda word: encoded.update([word]) or pieces(word)
+    letters = "abcdefghij"
+    for first in letters:
+        texts = [f"Common, {first}{second}{third} common" for second in letters for third in letters]
+        coded = own.encode_all(pa.array([*texts, None]), 2)
+        for text, ids in zip([*texts, ""], coded, strict=True):
+            assert ids.tolist() == [*own.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    assert len(encoded) > 1000 and encoded["common"] == 1
+    assert len(own) < 300
+
+
 def test_piece_counts_equal_greedy_word_pieces(pieces):
     counter, library = piece_counter(pieces), SentencePieceProcessor(model_proto=pieces)
     names = [library.id_to_piece(i) for i in range(259, library.vocab_size())]

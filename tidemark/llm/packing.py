@@ -14,19 +14,23 @@ from __future__ import annotations
 
 import json
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
+from operator import attrgetter
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidemark.llm.sentence_pieces import read_model
 from tidemark.session import materialize
@@ -41,74 +45,78 @@ PIECES = (
 SCHEMA = pa.schema([(c.split()[0], pa.int64() if c.endswith("bigint") else pa.binary()) for c in PIECES.split(", ")])
 
 
-# Loose accents, a letter that gets one in lower case, unusual white space, control characters, special tokens:
-# left to the tokenizer as they are.
-ODD = regex.compile(r"[\p{M}\p{Z}\p{C}İ]|<\|")
+# Loose accents and special tokens. Lower-casing A-Z first could change how the ones combine or make one of the
+# others; what holds them is left to the tokenizer as it is.
+ODD = r"\pM|<\|"
+# Longer stretches without white space are not remembered.
+LONGEST = 64
+ID = attrgetter("id")
+
+
+class ByteLetters(dict):
+    """For ``str.translate``: the letters that stand for a character's bytes in the vocabulary."""
+
+    def __missing__(self, char: int) -> str:
+        letters = self[char] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(char))[0][0]
+        return letters
 
 
 class WordTokenizer(dict):
     """Token ids of whole texts, remembering what it has encoded.
 
     For tokenizers that drop white space, lower-case, split words by a pattern
-    and mark each word's last token: words are then independent. As a dict it
-    maps the bytes between white space to packed ids; ``words`` does the same
-    for single words. Both hold up to ``limit`` entries.
+    and spell them in bytes: words are then independent. As a dict it maps words,
+    and whatever stands between white space, to packed ids. Beyond ``limit``
+    entries it only keeps those of the latest texts, which hold the frequent words.
     """
 
-    def __init__(self, model: bytes, limit: int = 400_000):
+    def __init__(self, model: bytes, limit: int = 600_000):
         super().__init__()
         self.limit = limit
         self.tokenizer = Tokenizer.from_str(model.decode())
+        self.pieces = self.tokenizer.model.tokenize
+        self.normalize = self.tokenizer.normalizer.normalize_str
         self.pattern = regex.compile(json.loads(model)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        vocabulary = self.tokenizer.get_vocab()
-        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
-
-    def _learn_words(self, words: list[str]) -> None:
-        coded = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
-        ids = np.array(coded.ids, np.uint32)
-        stops = np.flatnonzero(self.last[ids]) + 1
-        if len(stops) != len(words):  # lower-casing has split a word
-            for word in words:
-                self.words[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
-            return
-        packed, start = ids.tobytes(), 0
-        for word, stop in zip(words, (stops * 4).tolist()):
-            self.words[word] = packed[start:stop]
-            start = stop
-
-    def _learn(self, chunks: set[bytes]) -> None:
-        split = {}
-        for chunk in chunks:
-            text = chunk.decode()
-            if chunk != chunk.lower() or ODD.search(text) or not is_normalized("NFC", text):
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                self[chunk] = np.array(ids, np.uint32).tobytes()
-            else:
-                split[chunk] = self.pattern.findall(text)
-        if len(self.words) > self.limit:
-            self.words.clear()
-        missing = list({word for words in split.values() for word in words}.difference(self.words))
-        if missing:
-            self._learn_words(missing)
-        known = self.words
-        for chunk, words in split.items():
-            self[chunk] = known[words[0]] if len(words) == 1 else b"".join([known[word] for word in words])
+        self.odd = regex.compile(ODD)
+        self.letters = ByteLetters()
+
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk.isalpha() and chunk == chunk.lower() and is_normalized("NFC", chunk):
+            value = self._word(chunk)
+        elif not (text := self.normalize(chunk)).isprintable() or self.odd.search(text):
+            value = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.uint32).tobytes()
+        else:
+            words = self.pattern.findall(text)
+            value = self._word(text) if words == [text] else b"".join([self[word] for word in words])
+        if len(chunk) <= LONGEST:
+            self[chunk] = value
+        return value
+
+    def _word(self, word: str) -> bytes:
+        return array("I", map(ID, self.pieces(word.translate(self.letters)))).tobytes()
+
+    def encode_all(self, texts: pa.Array, last: int) -> list[np.ndarray]:
+        """All ids of each text, then the id ``last``. Every distinct word is looked up once."""
+        if not len(texts):
+            return []
+        texts = pc.fill_null(texts, "")
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, ODD), texts, pc.ascii_lower(texts)))
+        coded = split.flatten().dictionary_encode()
+        chunks = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = [self[chunk] for chunk in chunks]
+        if len(self) > self.limit:
+            self.clear()
+            self.update((chunk, ids) for chunk, ids in zip(chunks, packed) if len(chunk) <= LONGEST)
+        packed.append(np.array([last], np.uint32).tobytes())
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        order = np.insert(coded.indices.to_numpy(), ends, len(chunks))
+        _, offsets, ids = pa.array(packed, pa.large_binary()).take(pa.array(order)).buffers()
+        stops = np.frombuffer(offsets, np.int64)[ends + np.arange(1, len(ends) + 1)] // 4
+        return np.split(np.frombuffer(ids, np.uint32, stops[-1]), stops[:-1])
 
     def encode(self, text: str | None, last: int) -> np.ndarray:
         """All ids of a text, then the id ``last``."""
-        raw = (text or "").encode()
-        lower = raw.lower()
-        # Lower-casing first saves entries, but could change how loose accents combine.
-        chunks = (lower if raw.isascii() or is_normalized("NFC", lower.decode()) else raw).split()
-        missing = {chunk for chunk in chunks if chunk not in self}
-        if missing:
-            if len(self) + len(missing) > self.limit:
-                self.clear()
-                missing = set(chunks)
-            self._learn(missing)
-        return np.frombuffer(b"".join([*map(self.__getitem__, chunks), np.array([last], np.uint32).tobytes()]), np.uint32)
+        return self.encode_all(pa.array([text], pa.string()), last)[0]
 
 
 @lru_cache(maxsize=2)
@@ -156,6 +164,13 @@ def _fill(pieces: Iterator[tuple], first_id: int, capacity: int, close: bool) ->
         used[at] += piece[2]
 
 
+def _parts(batch: pa.RecordBatch, size: int = 2**24) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about ``size`` bytes of text, so that encoding needs little memory at a time."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64) // size
+    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]):
+        yield batch.slice(start, stop - start)
+
+
 def _batches(rows: Iterator[tuple], size: int = 20_000) -> Iterator[pa.RecordBatch]:
     while batch := list(islice(rows, size)):
         yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*batch), SCHEMA.types)], schema=SCHEMA)
@@ -177,9 +192,8 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = word_tokenizer(model.value)
         width = np.uint16 if encoder.tokenizer.get_vocab_size() <= 2**16 else np.uint32
-        for batch in batches:
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                ids = encoder.encode(text, end_id)
+        for batch in (part for whole in batches for part in _parts(whole)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(batch.column("text"), end_id)):
                 start = 0
                 for length in cuts(len(ids), capacity):
                     part = ids[start : start + length]
